@@ -1,0 +1,40 @@
+"""Joins against tables whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a lookup side is broadcast to every task.  Above it
+# the join shuffles both sides, and adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap on a large
+    table.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+    bound: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``big`` with a lookup table, broadcasting it only when proven small.
+
+    ``bound`` is a table whose row count bounds ``small`` (for example the raw
+    dimension a lookup was built from); counting it avoids running the lookup
+    plan twice.  Beyond the bound the join is left to the planner, which
+    shuffles both sides.
+    """
+    probe = small if bound is None else bound
+    if fits(probe, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
