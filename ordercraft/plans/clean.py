@@ -30,5 +30,11 @@ def clean(merged: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
 
 
 def newest_first(df: DataFrame) -> DataFrame:
-    """Publishing order: order_date descending, ties by order_id ascending."""
-    return df.orderBy(F.desc_nulls_last("order_date"), F.asc("order_id"))
+    """Publishing order: order_date descending, ties by order_id ascending.
+
+    The one order without an ID (null) sorts after every text ID.
+    """
+    return df.orderBy(*PUBLISH_ORDER)
+
+
+PUBLISH_ORDER = (F.desc_nulls_last("order_date"), F.asc_nulls_last("order_id"))
