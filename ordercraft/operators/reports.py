@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordercraft.config import DEFAULT_LABELS, Labels
 from ordercraft.functions.dates import day_of, month_end, period_predicate
 from ordercraft.functions.status import percent
-from ordercraft.plans.clean import PUBLISH_ORDER, newest_first
+from ordercraft.plans.clean import newest_first, publish_order
 
 ALL = "all"
 
@@ -151,7 +151,7 @@ def latest_orders(final: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` newest orders in publishing order with their 1-based rank."""
     top = newest_first(final).limit(n)
     # The window sees at most n rows: the limit has already gathered them.
-    w = Window.partitionBy(F.lit(1)).orderBy(*PUBLISH_ORDER)
+    w = Window.partitionBy(F.lit(1)).orderBy(*publish_order())
     return top.select(F.row_number().over(w).cast("int").alias("row_rank"), *final.columns)
 
 

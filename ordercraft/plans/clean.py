@@ -34,7 +34,9 @@ def newest_first(df: DataFrame) -> DataFrame:
 
     The one order without an ID (null) sorts after every text ID.
     """
-    return df.orderBy(*PUBLISH_ORDER)
+    return df.orderBy(*publish_order())
 
 
-PUBLISH_ORDER = (F.desc_nulls_last("order_date"), F.asc_nulls_last("order_id"))
+def publish_order() -> list:
+    """Sort keys of the publishing order."""
+    return [F.desc_nulls_last("order_date"), F.asc_nulls_last("order_id")]
