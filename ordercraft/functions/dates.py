@@ -16,14 +16,10 @@ _OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 # Accepted full-text date patterns, tried in this order:
 #   yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, yyyy-MM-dd'T'HH:mm:ss, M/d/yyyy.
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?$"
+_ISO = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2})?$"
 _US = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
 
 
-def _int(text: Column) -> Column:
-    return F.when(text == "", F.lit(None)).otherwise(text).cast("int")
-
-
 def parse_timestamp(col: Column | str, data_type=None) -> Column:
     """Parse a date text into ``timestamp_ntz``; anything unparseable is null.
 
@@ -31,37 +27,16 @@ def parse_timestamp(col: Column | str, data_type=None) -> Column:
     and month-first ``M/d/yyyy`` after removing outer whitespace.  Impossible
     calendar dates (``2026-02-30``), day-first texts, day serial numbers and
     words are null.  Timestamp columns are only cast.
+
+    A pattern test gates a text-to-``timestamp_ntz`` cast, which checks the
+    calendar and never involves the session time zone.
     """
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(data_type, (TimestampNTZType, TimestampType, DateType)):
         return c.cast("timestamp_ntz")
     s = F.regexp_replace(c.cast("string"), _OUTER_SPACE, "")
-    iso_ok = s.rlike(_ISO)
-    hour = F.coalesce(_int(F.regexp_extract(s, _ISO, 4)), F.lit(0))
-    minute = F.coalesce(_int(F.regexp_extract(s, _ISO, 5)), F.lit(0))
-    second = F.coalesce(_int(F.regexp_extract(s, _ISO, 6)), F.lit(0))
-    iso = F.when(
-        iso_ok & (second < 60),
-        F.try_make_timestamp_ntz(
-            _int(F.regexp_extract(s, _ISO, 1)),
-            _int(F.regexp_extract(s, _ISO, 2)),
-            _int(F.regexp_extract(s, _ISO, 3)),
-            hour,
-            minute,
-            second,
-        ),
-    )
-    us = F.when(
-        s.rlike(_US),
-        F.try_make_timestamp_ntz(
-            _int(F.regexp_extract(s, _US, 3)),
-            _int(F.regexp_extract(s, _US, 1)),
-            _int(F.regexp_extract(s, _US, 2)),
-            F.lit(0),
-            F.lit(0),
-            F.lit(0),
-        ),
-    )
+    iso = F.when(s.rlike(_ISO), s.try_cast("timestamp_ntz"))
+    us = F.when(s.rlike(_US), F.regexp_replace(s, _US, "$3-$1-$2").try_cast("timestamp_ntz"))
     return F.coalesce(iso, us)
 
 

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import DoubleType, FloatType
 
 from ordercraft.config import NULL_TOKENS
 
 # Outer Unicode whitespace: blanks, tabs, no-break spaces (Java's (?U) \s).
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
-# A trailing decimal point followed only by zeros, as spreadsheets add to IDs.
-_TRAILING_ZEROS = r"\.0+$"
+# Outer whitespace plus a trailing decimal point followed only by zeros (as
+# spreadsheets add to IDs), removed in one pass: trimming first and then
+# removing the zeros gives the same text.
+_KEY_NOISE = r"(?U)^\s+|\.0+\s*$|\s+$"
 
 
 def _as_text(col: Column | str, data_type=None) -> Column:
@@ -19,8 +21,6 @@ def _as_text(col: Column | str, data_type=None) -> Column:
     if isinstance(data_type, (DoubleType, FloatType)):
         # Whole floating values print without exponent or fraction; NaN is no key.
         return F.when(F.isnan(c), F.lit(None)).otherwise(c.cast("decimal(38,0)").cast("string"))
-    if isinstance(data_type, NumericType):
-        return c.cast("string")
     return c.cast("string")
 
 
@@ -39,11 +39,11 @@ def normalize_key(col: Column | str, data_type=None, anywhere: bool = False) ->
         text = F.replace(text, F.lit(".0"), F.lit(""))
         trimmed = F.regexp_replace(text, _OUTER_SPACE, "")
     else:
-        trimmed = F.regexp_replace(F.regexp_replace(text, _OUTER_SPACE, ""), _TRAILING_ZEROS, "")
-    return F.when((trimmed == "") | trimmed.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(trimmed)
+        trimmed = F.regexp_replace(text, _KEY_NOISE, "")
+    return F.when(trimmed.isin("", *NULL_TOKENS), F.lit(None).cast("string")).otherwise(trimmed)
 
 
 def clean_cell(col: Column | str) -> Column:
     """A workbook text cell as stored, with empty text and null tokens as null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when((c == "") | c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    return F.when(c.isin("", *NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
