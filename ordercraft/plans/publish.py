@@ -117,7 +117,7 @@ def read_export_text(spark: SparkSession, path: str) -> DataFrame:
 
 def csv_stage_roundtrip(spark: SparkSession, clean_orders: DataFrame, table: str) -> DataFrame:
     """Write the clean orders as a CSV stage version and read it back typed."""
-    from ordercraft.sources.csv import csv_options, read_options
+    from ordercraft.sources.csv import csv_options
 
     path = write_stage(clean_orders, table, fmt="csv", options=csv_options())
-    return spark.read.schema(FINAL).options(**read_options()).csv(path)
+    return read_csv(spark, path, FINAL)
