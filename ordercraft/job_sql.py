@@ -398,3 +398,8 @@ SELECT * FROM (VALUES
       GROUP BY norm_key HAVING count(*) > 1)))
 ) t(issue, cases)
 """)
+INCREMENTAL_SHEET_UPSERT_SQL = CONSOLIDATE_ORDERS_SQL
+STREAM_SHEET_CONSOLIDATION_SQL = CONSOLIDATE_ORDERS_SQL
+STREAM_MONTHLY_VOLUME_SQL = MONTHLY_VOLUME_SQL
+STREAM_KPIS_SQL = KPIS_SQL
+STREAM_SHEET_QUARANTINE_SQL = REJECTED_SHEET_FILES_SQL

@@ -389,3 +389,82 @@ def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_dir(spark)
     return identity_clusters(read_raw(spark, folder, "customer_ref"))
+
+
+# --- incremental and streaming -----------------------------------------------
+
+# Landing cut-off of the initial build and the boundary between the two
+# merged batches; the result does not depend on them.
+UPSERT_CUTOFF = "2026-01-01 00:00:00"
+UPSERT_SPLIT = "2026-07-01 00:00:00"
+
+
+def incremental_sheet_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Build from files landed up to a cut-off, then merge later files in two batches.
+
+    The second batch is merged twice to show that replays change nothing.
+    """
+    from ordercraft.plans import incremental as I
+
+    feeds = load_feeds(spark, folder)
+    table = work_dir(spark, "upsert", folder)
+    I.build(spark, feeds, table, cutoff=UPSERT_CUTOFF)
+    landed = F.col("loaded_at")
+    cut, split = F.lit(UPSERT_CUTOFF).cast("timestamp_ntz"), F.lit(UPSERT_SPLIT).cast("timestamp_ntz")
+    first = feeds.sheet_files.where((landed > cut) & (landed <= split))
+    second = feeds.sheet_files.where(landed > split)
+    I.upsert_files(spark, feeds, table, first)
+    I.upsert_files(spark, feeds, table, second)
+    I.upsert_files(spark, feeds, table, second)
+    return I.read_consolidated(spark, table)
+
+
+def _stream_consolidation(spark: SparkSession, folder: str, job: str, hooks_for=None):
+    from ordercraft.plans import incremental as I
+    from ordercraft.streaming import consolidation as S
+
+    feeds = load_feeds(spark, folder)
+    root = work_dir(spark, job, folder)
+    hooks = hooks_for(root) if hooks_for else []
+    rows = S.read_rows_stream(spark, folder, file_filter="sheet_rows.parquet")
+    S.start_consolidation(spark, feeds, rows, f"{root}/table", f"{root}/checkpoint", hooks=hooks).awaitTermination()
+    return root, I.read_consolidated(spark, f"{root}/table")
+
+
+def stream_sheet_consolidation(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidate while workbook rows stream in; restarts resume from the checkpoint."""
+    return _stream_consolidation(spark, folder, "stream-consolidation")[1]
+
+
+def _stream_report(spark: SparkSession, folder: str, job: str, report) -> DataFrame:
+    from ordercraft.sources.stages import current_version, read_stage, write_stage
+    from ordercraft.streaming import consolidation as S
+
+    root, merged = _stream_consolidation(
+        spark, folder, job, lambda r: [S.report_hook(f"{r}/report", report)]
+    )
+    if current_version(spark, f"{root}/report") is None:
+        write_stage(report(clean(merged)), f"{root}/report")
+    return read_stage(spark, f"{root}/report")
+
+
+def stream_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly volume per status kept current while workbook rows stream in."""
+    return _stream_report(spark, folder, "stream-monthly-volume", reports.monthly_volume)
+
+
+def stream_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline KPIs kept current while workbook rows stream in."""
+    return _stream_report(spark, folder, "stream-kpis", reports.kpis)
+
+
+def stream_sheet_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine landing files without order-ID or customer column, as they stream in."""
+    from ordercraft.streaming import consolidation as S
+
+    root = work_dir(spark, "stream-quarantine", folder)
+    files = S.read_files_stream(spark, folder, file_filter="sheet_files.parquet")
+    rows = S.read_rows_stream(spark, folder, file_filter="sheet_rows.parquet")
+    for q in S.start_quarantine(spark, files, rows, f"{root}/quarantine", f"{root}/counts", f"{root}/checkpoint"):
+        q.awaitTermination()
+    return S.read_quarantine(spark, f"{root}/quarantine", f"{root}/counts")
