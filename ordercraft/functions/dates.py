@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+from ordercraft.functions.keys import strip_space
+
 
 # Accepted full-text date patterns, tried in this order:
 #   yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, yyyy-MM-dd'T'HH:mm:ss, M/d/yyyy.
@@ -34,7 +35,7 @@ def parse_timestamp(col: Column | str, data_type=None) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(data_type, (TimestampNTZType, TimestampType, DateType)):
         return c.cast("timestamp_ntz")
-    s = F.regexp_replace(c.cast("string"), _OUTER_SPACE, "")
+    s = strip_space(c.cast("string"))
     iso = F.when(s.rlike(_ISO), s.try_cast("timestamp_ntz"))
     us = F.when(s.rlike(_US), F.regexp_replace(s, _US, "$3-$1-$2").try_cast("timestamp_ntz"))
     return F.coalesce(iso, us)

@@ -8,12 +8,22 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from ordercraft.config import NULL_TOKENS
 
-# Outer Unicode whitespace: blanks, tabs, no-break spaces (Java's (?U) \s).
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
-# Outer whitespace plus a trailing decimal point followed only by zeros (as
-# spreadsheets add to IDs), removed in one pass: trimming first and then
-# removing the zeros gives the same text.
-_KEY_NOISE = r"(?U)^\s+|\.0+\s*$|\s+$"
+# Unicode white space (the White_Space property): tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham
+# space mark, en quad to hair space, line separator, paragraph separator,
+# narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# A trailing decimal point followed only by zeros, as spreadsheets add to IDs.
+_TRAILING_ZEROS = r"\.0+$"
+
+
+def strip_space(col: Column) -> Column:
+    """Remove outer Unicode white space (no regular expression involved)."""
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def _as_text(col: Column | str, data_type=None) -> Column:
@@ -36,10 +46,11 @@ def normalize_key(col: Column | str, data_type=None, anywhere: bool = False) ->
     """
     text = _as_text(col, data_type)
     if anywhere:
-        text = F.replace(text, F.lit(".0"), F.lit(""))
-        trimmed = F.regexp_replace(text, _OUTER_SPACE, "")
+        trimmed = strip_space(F.replace(text, F.lit(".0"), F.lit("")))
     else:
-        trimmed = F.regexp_replace(text, _KEY_NOISE, "")
+        t = strip_space(text)
+        # Most keys have no trailing ".0"; the pattern runs only on those that may.
+        trimmed = F.when(t.endswith("0") & t.contains("."), F.regexp_replace(t, _TRAILING_ZEROS, "")).otherwise(t)
     return F.when(trimmed.isin("", *NULL_TOKENS), F.lit(None).cast("string")).otherwise(trimmed)
 
 

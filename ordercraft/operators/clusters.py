@@ -14,9 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.functions.keys import normalize_key
-
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+from ordercraft.functions.keys import normalize_key, strip_space
 
 
 def _spread(nodes: DataFrame, group: str) -> DataFrame:
@@ -35,7 +33,7 @@ def identity_clusters(customers: DataFrame, max_rounds: int = 100, checkpoint: b
     nodes = customers.select(
         F.col("customer_id").alias("raw_key"),
         normalize_key("customer_id").alias("norm_key"),
-        F.regexp_replace("company_name", _OUTER_SPACE, "").alias("tname"),
+        strip_space(F.col("company_name")).alias("tname"),
         F.col("customer_id").alias("label"),
     )
     if checkpoint:
