@@ -4,19 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Row bound under which a lookup side is broadcast to every task.  Above it
-# the join shuffles both sides, and adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+# Bounds under which a lookup side is broadcast to every task: rows, and bytes
+# of its text plus eight bytes per other value.  Above them the join shuffles
+# both sides, and adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 5_000_000
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` of data.
 
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    table.
+    Reads at most ``max_rows + 1`` rows in one small job, so the check stays
+    cheap on a large table.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    size = F.lit(0)
+    for f in df.schema.fields:
+        if isinstance(f.dataType, StringType):
+            size = size + F.coalesce(F.octet_length(f.name), F.lit(0))
+        else:
+            size = size + F.lit(8)
+    row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
 def join_small(
@@ -26,6 +36,7 @@ def join_small(
     how: str = "left",
     max_rows: int = BROADCAST_MAX_ROWS,
     bound: DataFrame | None = None,
+    max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Join ``big`` with a lookup table, broadcasting it only when proven small.
 
@@ -35,6 +46,6 @@ def join_small(
     shuffles both sides.
     """
     probe = small if bound is None else bound
-    if fits(probe, max_rows):
+    if fits(probe, max_rows, max_bytes):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -356,3 +356,33 @@ def kpis_filter_grid(final: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataF
         percent("c.delivered", "c.total_orders").alias("delivered_pct"),
         "c.last_year",
     )
+
+
+def report(
+    final: DataFrame,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+    status: str | None = None,
+    n: int = 10,
+    persist: bool = False,
+) -> dict[str, DataFrame]:
+    """Every dashboard dataset for one filter choice, sharing one filtered input.
+
+    With ``persist`` the filtered rows are kept in executor memory (spilling
+    to disk) while the caller reads several of the datasets.
+    """
+    from pyspark import StorageLevel
+
+    filtered = filter_orders(final, start, end, status)
+    if persist:
+        filtered = filtered.persist(StorageLevel.MEMORY_AND_DISK)
+    return {
+        "rows": filtered,
+        "kpis": kpis(filtered),
+        "status_share": status_share(filtered),
+        "monthly_volume": monthly_volume(filtered),
+        "top_customers": top_customers(filtered, n),
+        "top_customers_by_status": top_customers_by_status(filtered, n),
+        "employee_volume": employee_volume(filtered),
+        "volume_cells": volume_cells(filtered),
+    }

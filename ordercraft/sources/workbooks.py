@@ -142,3 +142,30 @@ def conformed_sheet(
 ) -> DataFrame:
     """Workbook rows of accepted files conformed to the canonical schema."""
     return conform_rows(named_rows(sheet_files, sheet_rows, aliases, distinct=distinct))
+
+
+def conform_named_sheet(df: DataFrame, aliases: dict[str, str] = HEADER_ALIASES) -> DataFrame:
+    """A sheet whose columns are named by its header row, as named raw text columns.
+
+    Alias spellings are renamed to the canonical columns; when two aliases
+    fill one column the ``... ID`` spelling wins and the short one fills its
+    nulls; absent optional columns are null; other columns are dropped.  A
+    sheet without an order-ID or customer column raises, listing the columns
+    found, before any job runs.
+    """
+    by_target: dict[str, list[str]] = {}
+    for name in df.columns:
+        target = aliases.get(name)
+        if target is not None:
+            by_target.setdefault(target, []).append(name)
+    missing = [c for c in REQUIRED_SHEET_COLUMNS if c not in by_target]
+    if missing:
+        raise ValueError(f"sheet lacks required column(s) {missing}; columns found: {df.columns}")
+    cols = []
+    for target in SHEET_COLUMNS:
+        names = sorted(by_target.get(target, []), key=lambda n: (n in SECONDARY_HEADERS, df.columns.index(n)))
+        if not names:
+            cols.append(F.lit(None).cast("string").alias(target))
+        else:
+            cols.append(F.coalesce(*[F.col(f"`{n}`").cast("string") for n in names]).alias(target))
+    return df.select(*cols)

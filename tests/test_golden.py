@@ -114,3 +114,11 @@ def test_status_share_and_values(final):
 def test_clean_is_idempotent(final):
     again = clean(final)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, final.collect()), key=repr)
+
+
+def test_report_set(final):
+    out = R.report(final, "2024-03-01", "2024-03-31", persist=True)
+    assert out["kpis"].first().total_orders == 4
+    assert out["rows"].count() == 4
+    assert out["top_customers"].count() == 3
+    out["rows"].unpersist()
