@@ -1,20 +1,27 @@
 """Incremental consolidation: merge newly landed workbooks into a stored table.
 
-The stored consolidated table keeps each order's ranking columns (source
-priority, loaded_at, file_id, row_no) next to the merged columns, so an
-incoming row replaces the stored row of its order only when it ranks
-higher under the consolidation ranking.  Because the ranking is a total
-order on rows, merging is associative and idempotent: any cut-off, any
-batching and any replayed batch give the table a full consolidation gives.
-
-Every merge writes a new committed version of the table (see
-``sources.stages``) plus a new version of the log of merged files.
+The stored table is a base version plus change sets.  Every merge (a batch of
+files, or a streaming micro-batch) writes only its own best-ranked rows as a
+new change set, so its cost follows the batch, not the table.  Readers merge
+the base with the change sets written after it, keeping per order ID the
+best row under the consolidation ranking; ``compact`` folds the change sets
+into a new base.
+
+The ranking is a total order on rows, so merging is associative and
+idempotent: any cut-off, any batching, a replayed batch, or a change set
+left half-written by a stopped run (every row in it is a valid candidate)
+all read back as the table a full consolidation gives.
+
+Layout under the table folder (each a versioned stage, see
+``sources.stages``): ``base``, ``changes`` and ``files`` (the IDs of merged
+workbooks).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
 from ordercraft.config import HEADER_ALIASES
 from ordercraft.operators.dedupe import keep_first
@@ -25,81 +32,129 @@ from ordercraft.plans.consolidate import (
     rank_order,
     sheet_candidates,
 )
-from ordercraft.sources.stages import current_version, read_stage, write_stage
-from ordercraft.sources.tables import MERGED_COLUMNS, OrderFeeds
+from ordercraft.sources.stages import committed_versions, current_version, read_stage, write_stage
+from ordercraft.sources.tables import MERGED, MERGED_COLUMNS, OrderFeeds
 from ordercraft.sources.workbooks import conformed_sheet
 
 STORED_COLUMNS = (*MERGED_COLUMNS, *RANK_COLUMNS)
-_LOG = "_merged_files"
+STORED = StructType(
+    MERGED.fields
+    + [
+        StructField("_priority", IntegerType()),
+        StructField("loaded_at", TimestampNTZType()),
+        StructField("file_id", LongType()),
+        StructField("row_no", IntegerType()),
+    ]
+)
+FILE_LOG = StructType([StructField("file_id", LongType())])
+
+
+def _part(table: str, name: str) -> str:
+    return f"{table.rstrip('/')}/{name}"
+
+
+def _name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def _log_table(table: str) -> str:
-    return f"{table.rstrip('/')}{_LOG}"
+def _stored(df: DataFrame) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in STORED.fields])
 
 
 def ranked_sheet_rows(feeds: OrderFeeds, files: DataFrame, aliases: dict[str, str] = HEADER_ALIASES) -> DataFrame:
     """Named, ranked candidate rows of the workbook ``files`` (best per order)."""
     cands = sheet_candidates(conformed_sheet(files, feeds.sheet_rows, aliases, distinct=False))
     best = keep_first(cands, ["order_id"], rank_order())
-    return add_names_to_winners(best, feeds).select(*STORED_COLUMNS)
+    return _stored(add_names_to_winners(best, feeds))
 
 
 def merge_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Keep, per order ID, the better ranked of the stored and incoming rows."""
-    return keep_first(stored.select(*STORED_COLUMNS).unionByName(incoming.select(*STORED_COLUMNS)), ["order_id"], rank_order())
+    return keep_first(_stored(stored).unionByName(_stored(incoming)), ["order_id"], rank_order())
+
+
+def _versions_after(spark: SparkSession, table: str, part: str, base_version: str) -> list[str]:
+    return [p for p in committed_versions(spark, _part(table, part)) if _name(p) > _name(base_version)]
+
+
+def read_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The stored rows with their ranking columns, one per order ID."""
+    base_version = current_version(spark, _part(table, "base"))
+    if base_version is None:
+        raise FileNotFoundError(f"no stored consolidated table at {table}")
+    base = spark.read.schema(STORED).parquet(base_version)
+    changes = _versions_after(spark, table, "changes", base_version)
+    if not changes:
+        return base
+    return merge_rows(base, spark.read.schema(STORED).parquet(*changes))
+
+
+def read_consolidated(spark: SparkSession, table: str) -> DataFrame:
+    """The stored table with the consolidation's eight columns."""
+    return read_rows(spark, table).select(*MERGED_COLUMNS)
+
+
+def exists(spark: SparkSession, table: str) -> bool:
+    return current_version(spark, _part(table, "base")) is not None
 
 
 def build(spark: SparkSession, feeds: OrderFeeds, table: str, cutoff=None, with_files: bool = True) -> str:
     """Create the stored table from the history and files landed up to ``cutoff``.
 
     With ``with_files=False`` only the history is stored (a streaming start).
+    A new base hides every earlier change set.
     """
     # order_history holds one row per order ID, so it needs no ranking of its own.
-    history = add_names_to_winners(conform_history(feeds.history), feeds).select(*STORED_COLUMNS)
+    history = _stored(add_names_to_winners(conform_history(feeds.history), feeds))
     files = feeds.sheet_files
     if cutoff is not None:
         files = files.where(F.col("loaded_at") <= F.lit(str(cutoff)).cast("timestamp_ntz"))
     if not with_files:
         files = files.limit(0)
-    merged = merge_rows(history, ranked_sheet_rows(feeds, files))
-    version = write_stage(merged, table)
-    write_stage(files.select("file_id"), _log_table(table))
+    version = write_stage(merge_rows(history, ranked_sheet_rows(feeds, files)), _part(table, "base"))
+    write_stage(files.select("file_id"), _part(table, "files"))
     return version
 
 
 def merged_files(spark: SparkSession, table: str) -> DataFrame:
-    """File IDs already merged into ``table``."""
-    if current_version(spark, _log_table(table)) is None:
-        return spark.createDataFrame([], "file_id bigint")
-    return read_stage(spark, _log_table(table))
+    """File IDs merged into ``table`` since its base was built or compacted."""
+    base_version = current_version(spark, _part(table, "base"))
+    logs = _versions_after(spark, table, "files", base_version) if base_version else []
+    if not logs:
+        return spark.createDataFrame([], FILE_LOG)
+    return spark.read.schema(FILE_LOG).parquet(*logs)
 
 
 def upsert_files(spark: SparkSession, feeds: OrderFeeds, table: str, files: DataFrame) -> str | None:
-    """Merge the workbook ``files`` into the stored table; files already merged are skipped.
+    """Merge the workbook ``files``; files merged before are skipped.
 
-    Returns the new version folder, or None when every file was merged before.
+    Writes one change set holding the batch's best row per order ID, and
+    logs the batch's file IDs.  Returns the change set folder, or None when
+    every file was merged before.
     """
-    done = merged_files(spark, table)
-    fresh = files.join(done, "file_id", "left_anti")
+    fresh = files.join(merged_files(spark, table), "file_id", "left_anti")
     if fresh.limit(1).count() == 0:
         return None
-    stored = read_stage(spark, table)
-    version = write_stage(merge_rows(stored, ranked_sheet_rows(feeds, fresh)), table)
-    write_stage(done.unionByName(fresh.select("file_id")).distinct(), _log_table(table))
+    version = write_stage(ranked_sheet_rows(feeds, fresh), _part(table, "changes"))
+    write_stage(fresh.select("file_id"), _part(table, "files"))
     return version
 
 
 def upsert_rows(spark: SparkSession, table: str, incoming: DataFrame) -> str:
-    """Merge already ranked and named rows into the stored table (idempotent)."""
-    return write_stage(merge_rows(read_stage(spark, table), incoming), table)
+    """Write already ranked and named rows as a change set (idempotent)."""
+    return write_stage(_stored(incoming), _part(table, "changes"))
 
 
-def read_consolidated(spark: SparkSession, table: str) -> DataFrame:
-    """The stored table with the consolidation's eight columns."""
-    return read_stage(spark, table).select(*MERGED_COLUMNS)
+def compact(spark: SparkSession, table: str) -> str:
+    """Fold the change sets into a new base (and carry the file log over)."""
+    rows = read_rows(spark, table)
+    files = merged_files(spark, table)
+    version = write_stage(rows, _part(table, "base"))
+    write_stage(files, _part(table, "files"))
+    return version
 
 
 def replace_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str], prefer) -> str:
-    """Upsert ``incoming`` into ``table`` keeping, per key, the row first under ``prefer``."""
+    """Upsert ``incoming`` into a small keyed table, keeping per key the row first under ``prefer``."""
     current = read_stage(spark, table) if current_version(spark, table) else incoming.limit(0)
     return write_stage(keep_first(current.unionByName(incoming), keys, prefer), table)

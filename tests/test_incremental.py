@@ -28,3 +28,21 @@ def test_upsert_matches_consolidation(spark, data_dir, scratch_dir, cutoff, spli
             I.upsert_files(spark, feeds, table, batch)
             assert I.upsert_files(spark, feeds, table, batch) is None
     assert _sorted(I.read_consolidated(spark, table)) == _sorted(consolidate(feeds))
+
+
+def test_compaction_and_replayed_changes(spark, data_dir, scratch_dir):
+    feeds = load_feeds(spark, f"{data_dir}/odd")
+    table = f"{scratch_dir}/t"
+    I.build(spark, feeds, table, cutoff="2000-01-01")
+    files = feeds.sheet_files.orderBy("file_id").collect()
+    for i, f in enumerate(files):
+        batch = feeds.sheet_files.where(F.col("file_id") == f.file_id)
+        I.upsert_files(spark, feeds, table, batch)
+        # A change set written twice (a replayed micro-batch) changes nothing.
+        I.upsert_rows(spark, table, I.ranked_sheet_rows(feeds, batch))
+        if i == 1:
+            I.compact(spark, table)
+            assert I.upsert_files(spark, feeds, table, batch) is None
+    assert _sorted(I.read_consolidated(spark, table)) == _sorted(consolidate(feeds))
+    I.compact(spark, table)
+    assert _sorted(I.read_consolidated(spark, table)) == _sorted(consolidate(feeds))
