@@ -190,12 +190,7 @@ CLEAN_ORDERS_SQL = _q(f"SELECT {_FINAL_COLS} FROM final")
 OPTIONAL_FEED_MISSING_SQL = ENRICHED_HISTORY_SQL
 PUBLISH_BY_YEAR_SQL = _q(f"SELECT {_FINAL_COLS}, CAST(year(order_date) AS INTEGER) AS order_year FROM final")
 FILTERED_ORDERS_SQL = _q(f"SELECT {_FINAL_COLS} FROM final WHERE {_in_period('2025-01-01', '2025-12-31')} AND status = 'Livré'")
-EXPORT_ORDERS_SQL = _q(f"""
-SELECT order_id, customer_id, company_name, employee_id, employee_name,
-  strftime(order_date, '%Y-%m-%d %H:%M:%S') AS order_date, strftime(shipped_date, '%Y-%m-%d %H:%M:%S') AS shipped_date,
-  source, status
-FROM final WHERE {_in_period('2025-01-01', '2025-12-31')} AND status = 'Livré'
-""")
+EXPORT_ORDERS_SQL = FILTERED_ORDERS_SQL
 LATEST_ORDERS_SQL = _q(f"""
 SELECT CAST(row_number() OVER (ORDER BY order_date DESC, order_id) AS INTEGER) AS row_rank, {_FINAL_COLS}
 FROM final ORDER BY order_date DESC, order_id LIMIT 100

@@ -162,11 +162,11 @@ def publish_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered 2025 orders exported as CSV and read back as text, newest first."""
+    """Delivered 2025 orders exported as CSV, newest first, and read back with the declared types."""
     table = work_dir(spark, "export", folder)
     filtered = reports.filter_orders(_final(spark, folder), FILTER_START, FILTER_END, FILTER_STATUS)
     path = P.export_csv(filtered, table)
-    return P.read_export_text(spark, path)
+    return P.read_export(spark, path)
 
 
 def stage_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,6 +107,11 @@ def export_csv(filtered: DataFrame, table: str) -> str:
     return write_stage(newest_first(filtered), table, fmt="csv", options=csv_options(EXPORT_TIMESTAMP))
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read an export back with the nine declared column types."""
+    return read_csv(spark, path, FINAL, timestamp_format=EXPORT_TIMESTAMP)
+
+
 def read_export_text(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back as text columns (every value as written)."""
     from pyspark.sql.types import StringType, StructField, StructType

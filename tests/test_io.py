@@ -88,3 +88,10 @@ def test_publish_by_year_prunes_years(spark, scratch_dir):
         r.order_id for r in P.read_by_year(spark, table, "2024-03-01", "2024-03-31").collect()
     )
     assert full.where(F.col("order_year") == 2024).count() == 7
+
+
+def test_export_reads_back_typed(spark, scratch_dir):
+    rows = [r for r in AWKWARD if r[5].microsecond == 0]
+    df = spark.createDataFrame(rows, FINAL)
+    back = P.read_export(spark, P.export_csv(df, f"{scratch_dir}/typed"))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
