@@ -26,7 +26,7 @@ from ordercraft.plans import publish as P
 from ordercraft.plans.clean import clean, newest_first
 from ordercraft.session import checkpoint_dir, work_dir
 from ordercraft.sources import workbooks as W
-from ordercraft.sources.history import read_history_ranges
+from ordercraft.sources.history import read_history
 from ordercraft.sources.tables import MERGED_COLUMNS, load_feeds, read_raw
 
 # Parameters of the parameterised jobs.
@@ -52,8 +52,12 @@ def _sheet_named(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order_history row once, read in parallel key ranges, as stored."""
-    return read_history_ranges(spark, folder)
+    """Every order_history row once, as stored, with the declared schema.
+
+    The Parquet export is split across tasks by file and row group; a database
+    source is read in parallel key ranges by ``sources.history.read_history_jdbc``.
+    """
+    return read_history(spark, folder)
 
 
 def sheet_header_map(spark: SparkSession, folder: str) -> DataFrame:

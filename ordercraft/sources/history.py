@@ -1,11 +1,10 @@
-"""Order history extraction in parallel key ranges.
+"""Order history extraction with the declared schema.
 
 A database table is read as ``n`` contiguous ranges of its integer key, one
 task per range.  The first range is open below (and takes null keys), the
 last is open above, so no row is lost or read twice whatever the bounds.
-The same ranges apply to a Parquet export of the table, where each range
-becomes a filter pushed into the scan (row groups outside it are skipped
-when the file is clustered by key).
+A Parquet export of the table needs no ranges: Spark already splits the scan
+by file and row group, and one scan reads every byte once.
 """
 
 from __future__ import annotations
@@ -63,14 +62,6 @@ def _declared(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in HISTORY_COLUMNS])
 
 
-def read_history_ranges(spark: SparkSession, folder: str, num_ranges: int | None = None) -> DataFrame:
-    """Read the Parquet export of the order table in parallel key ranges."""
-    df = read_raw(spark, folder, "order_history").select(*HISTORY_COLUMNS)
-    n = num_ranges or spark.sparkContext.defaultParallelism
-    bounds = df.agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).first()
-    preds = key_range_predicates("order_id", bounds["lo"], bounds["hi"], n)
-    parts = [df.where(p) for p in preds]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return _declared(out)
+def read_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the Parquet export of the order table: one parallel scan, declared types."""
+    return _declared(read_raw(spark, folder, "order_history").select(*HISTORY_COLUMNS))

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from ordercraft.sources.history import key_range_predicates, read_history_ranges
+from ordercraft.sources.history import key_range_predicates, read_history
 from ordercraft.sources.tables import read_raw
 
 
@@ -15,7 +15,7 @@ def test_key_ranges_cover_every_key_once(spark):
 
 def test_history_extract_reads_whole_table(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    got = read_history_ranges(spark, folder, num_ranges=5)
+    got = read_history(spark, folder)
     want = read_raw(spark, folder, "order_history").select(got.columns)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
