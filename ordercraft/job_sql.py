@@ -398,3 +398,16 @@ STREAM_SHEET_CONSOLIDATION_SQL = CONSOLIDATE_ORDERS_SQL
 STREAM_MONTHLY_VOLUME_SQL = MONTHLY_VOLUME_SQL
 STREAM_KPIS_SQL = KPIS_SQL
 STREAM_SHEET_QUARANTINE_SQL = REJECTED_SHEET_FILES_SQL
+LATE_SHIPMENTS_SQL = _q("""
+SELECT last_day(order_date) AS month_end, count(*) AS delivered,
+  count(*) FILTER (WHERE date_diff('day', CAST(order_date AS DATE), CAST(shipped_date AS DATE)) > 7) AS late,
+  count(*) FILTER (WHERE date_diff('day', CAST(order_date AS DATE), CAST(shipped_date AS DATE)) > 7) * 100.0 / count(*) AS late_pct,
+  avg(date_diff('day', CAST(order_date AS DATE), CAST(shipped_date AS DATE))) AS avg_days,
+  CAST(max(date_diff('day', CAST(order_date AS DATE), CAST(shipped_date AS DATE))) AS INTEGER) AS max_days
+FROM final WHERE status = 'Livré' GROUP BY 1
+""")
+EMPLOYEE_CUSTOMER_PAIRS_SQL = _q("""
+SELECT employee_name, company_name, count(*) AS orders, count(*) FILTER (WHERE status = 'Livré') AS delivered,
+  count(*) FILTER (WHERE status = 'Livré') * 100.0 / count(*) AS delivered_pct
+FROM final GROUP BY ALL
+""")

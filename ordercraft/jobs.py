@@ -288,6 +288,16 @@ def shipped_before_ordered(spark: SparkSession, folder: str) -> DataFrame:
     return reports.shipped_before_ordered(_final(spark, folder))
 
 
+def late_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders per month and those shipped more than 7 days after ordering."""
+    return reports.late_shipments(_final(spark, folder), 7)
+
+
+def employee_customer_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and delivery rate per employee name and customer name pair."""
+    return reports.employee_customer_pairs(_final(spark, folder))
+
+
 def kpis_filter_grid(spark: SparkSession, folder: str) -> DataFrame:
     return reports.kpis_filter_grid(_final(spark, folder))
 

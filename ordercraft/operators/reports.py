@@ -386,3 +386,29 @@ def report(
         "employee_volume": employee_volume(filtered),
         "volume_cells": volume_cells(filtered),
     }
+
+
+def late_shipments(filtered: DataFrame, days: int = 7, labels: Labels = DEFAULT_LABELS) -> DataFrame:
+    """Per order month, delivered orders and those shipped more than ``days`` days late.
+
+    The delay is whole calendar days from the order day to the shipped day;
+    shipments dated before the order count as not late.
+    """
+    delay = F.datediff(day_of("shipped_date"), day_of("order_date"))
+    g = (
+        filtered.where(F.col("status") == F.lit(labels.delivered))
+        .groupBy(month_end("order_date").alias("month_end"))
+        .agg(
+            F.count(F.lit(1)).alias("delivered"),
+            F.count_if(delay > days).cast("bigint").alias("late"),
+            F.avg(delay).alias("avg_days"),
+            F.max(delay).cast("int").alias("max_days"),
+        )
+    )
+    return g.select("month_end", "delivered", "late", percent("late", "delivered").alias("late_pct"), "avg_days", "max_days")
+
+
+def employee_customer_pairs(filtered: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
+    """Orders and deliveries per (employee name, customer name) pair that occurs."""
+    g = filtered.groupBy("employee_name", "company_name").agg(*_rate_columns(labels))
+    return g.select("employee_name", "company_name", "orders", "delivered", percent("delivered", "orders").alias("delivered_pct"))
