@@ -97,18 +97,22 @@ def parsed_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer names by normalised key; colliding legacy keys keep the smallest raw key's name."""
     return _customer_lookup(read_raw(spark, folder, "customer_ref"))
 
 
 def employee_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee full names by ID text."""
     return _employee_lookup(read_raw(spark, folder, "staff_ref"))
 
 
 def enriched_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Database order history with customer and employee names looked up (no fallback)."""
     return C.enriched_history(load_feeds(spark, folder, with_sheets=False))
 
 
 def enriched_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct workbook rows with names; the ship name stands in for unknown customers."""
     return C.enriched_sheet(load_feeds(spark, folder))
 
 
@@ -151,7 +155,8 @@ def optional_feed_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidation with the workbook feed unavailable: history alone, reported."""
     missing = work_dir(spark, "absent-feed", folder)
     feeds, report = C.open_feeds(spark, folder, sheets_folder=missing)
-    assert "workbooks" in report.skipped
+    if "workbooks" not in report.skipped:
+        raise RuntimeError("the workbook feed was expected to be unavailable")
     return C.consolidate(feeds)
 
 
@@ -179,6 +184,7 @@ def stage_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 newest final orders in publishing order, with their rank."""
     return reports.latest_orders(_final(spark, folder), 100)
 
 
@@ -186,10 +192,12 @@ def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last order day of the final table, with dd/MM/yyyy labels."""
     return reports.date_bounds(_final(spark, folder))
 
 
 def status_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery statuses present in the final table, sorted."""
     return reports.status_values(_final(spark, folder))
 
 
@@ -199,6 +207,7 @@ def filtered_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline KPIs over the whole period: total, delivered, undelivered, rate, last year."""
     return reports.kpis(_final(spark, folder))
 
 
@@ -208,42 +217,52 @@ def kpis_empty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def status_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per delivery status and each status's share of the total."""
     return reports.status_share(_final(spark, folder))
 
 
 def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per month (labelled by its last day) and delivery status."""
     return reports.monthly_volume(_final(spark, folder))
 
 
 def orders_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per customer name, the full ranking behind the top ten."""
     return reports.orders_per_customer(_final(spark, folder))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customer names with most orders, ties by name."""
     return reports.top_customers(_final(spark, folder), 10)
 
 
 def top_customers_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of the ten top customer names split by delivery status."""
     return reports.top_customers_by_status(_final(spark, folder), 10)
 
 
 def employee_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per employee name and delivery status."""
     return reports.employee_volume(_final(spark, folder))
 
 
 def volume_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per exact order time, customer name, employee name and status."""
     return reports.volume_cells(_final(spark, folder))
 
 
 def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, delivered, undelivered and delivery rate per month."""
     return reports.monthly_kpis(_final(spark, folder))
 
 
 def yearly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, delivered, delivery rate and distinct customer names per order year."""
     return reports.yearly_kpis(_final(spark, folder))
 
 
 def monthly_status_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered, undelivered and total orders side by side per month."""
     return reports.monthly_status_pivot(_final(spark, folder))
 
 
@@ -253,38 +272,47 @@ def period_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customer names with most orders in each order year, with their place."""
     return reports.top_customers_per_year(_final(spark, folder), 10)
 
 
 def employee_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per month, employee name and delivery status."""
     return reports.employee_monthly_volume(_final(spark, folder))
 
 
 def top_customers_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly orders of the ten top customer names, for trend lines."""
     return reports.top_customers_monthly_volume(_final(spark, folder), 10)
 
 
 def kpis_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, deliveries, rate and first and last day per source (database or workbook)."""
     return reports.kpis_by_source(_final(spark, folder))
 
 
 def customer_delivery_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, deliveries, rate and first and last order per customer name."""
     return reports.customer_delivery_rates(_final(spark, folder))
 
 
 def employee_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, deliveries, rate, customers served and latest order per employee name."""
     return reports.employee_kpis(_final(spark, folder))
 
 
 def customer_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer key: orders, first and last day, active months, latest name."""
     return reports.customer_activity_span(_final(spark, folder))
 
 
 def namesake_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Names shared by several customer keys, whose orders name-based reports merge."""
     return reports.namesake_customers(_final(spark, folder))
 
 
 def shipped_before_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders shipped before they were ordered, with the day gap."""
     return reports.shipped_before_ordered(_final(spark, folder))
 
 
@@ -299,6 +327,7 @@ def employee_customer_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpis_filter_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """KPIs for every order year and status choice, precomputed for dashboards."""
     return reports.kpis_filter_grid(_final(spark, folder))
 
 
@@ -306,16 +335,19 @@ def kpis_filter_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read and rows kept per source."""
     feeds = load_feeds(spark, folder)
     read_sheet = W.named_rows(feeds.sheet_files, feeds.sheet_rows)
     return audit.source_counts(spark, feeds.history, read_sheet, C.consolidate(feeds))
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows into cleaning, rows kept and rows dropped for lack of an order date."""
     return audit.cleaning_audit(_merged(spark, folder))
 
 
 def file_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed workbook: stored rows, distinct rows, accepted flag and rows kept."""
     feeds = load_feeds(spark, folder)
     rejected = W.rejected_files(feeds.sheet_files, feeds.sheet_rows)
     return audit.file_ingest_counts(feeds.sheet_files, feeds.sheet_rows, rejected, C.consolidate_ranked(feeds))
@@ -326,34 +358,41 @@ def _distinct_candidates(feeds) -> DataFrame:
 
 
 def duplicate_order_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Order IDs with competing rows, the rows per source and the winner."""
     return audit.duplicate_order_report(_distinct_candidates(load_feeds(spark, folder)))
 
 
 def overridden_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook rows that lost to a row with different content, and what differs."""
     feeds = load_feeds(spark, folder)
     cands = _distinct_candidates(feeds)
     return audit.overridden_sheet_rows(cands.where(F.col("source") == SOURCE_SHEET), C.winners(cands))
 
 
 def unmatched_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer keys of merged orders that match no customer, with order counts."""
     feeds = load_feeds(spark, folder)
     return audit.unmatched_customer_keys(C.consolidate(feeds), _customer_lookup(feeds.customers), bound=feeds.customers)
 
 
 def unmatched_employee_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Employee keys of merged orders that match no employee, with order counts."""
     feeds = load_feeds(spark, folder)
     return audit.unmatched_employee_keys(C.consolidate(feeds), _employee_lookup(feeds.staff), bound=feeds.staff)
 
 
 def customer_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimension customer keys that collide once normalised, and which row the lookup keeps."""
     return _collisions(read_raw(spark, folder, "customer_ref"))
 
 
 def unparseable_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook date texts that do not parse, counted per file and column."""
     return audit.unparseable_dates(_sheet_named(spark, folder))
 
 
 def ship_name_fallback_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Final workbook orders whose customer name came from the ship name."""
     feeds = load_feeds(spark, folder)
     final = clean(C.consolidate(feeds))
     return audit.ship_name_fallback_rows(final, _customer_lookup(feeds.customers), bound=feeds.customers)
@@ -393,14 +432,17 @@ def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customer keys per month (HyperLogLog++)."""
     return sketches.approx_distinct_customers_monthly(_final(spark, folder))
 
 
 def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer names with at least 1% of orders and estimated counts, in one sketch pass."""
     return sketches.approx_top_customers(_final(spark, folder))
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer keys grouped transitively by shared normalised key or trimmed name."""
     checkpoint_dir(spark)
     return identity_clusters(read_raw(spark, folder, "customer_ref"))
 
