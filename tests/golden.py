@@ -1,4 +1,7 @@
-"""The twelve hand-written orders of the golden case, in the raw table formats."""
+"""The twelve hand-written orders of the golden case, in the raw table formats.
+
+All names, keys and dates here are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -4,6 +4,7 @@ from ordercraft.sources.workbooks import conform_named_sheet
 
 
 def test_named_sheet_aliases_and_clashes(spark):
+    # Made-up sheet with both customer spellings and an unused column.
     df = spark.createDataFrame(
         [("1", "A", None, "x", "2024-01-01"), ("2", None, "B", "y", None)],
         "`Order ID` string, `Customer ID` string, Customer string, Notes string, `Order Date` string",

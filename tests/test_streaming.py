@@ -49,6 +49,8 @@ def test_stream_consolidation_survives_restarts(spark, data_dir, scratch_dir):
 
 def test_stream_quarantine(spark, data_dir, scratch_dir):
     feeds = load_feeds(spark, f"{data_dir}/odd")
+    # Made-up landed files: one without an order-ID column, one whose customer
+    # column is spelled "Client", and one accepted file with no rows.
     bad = spark.createDataFrame(
         [
             (900, "orders_no_id.xlsx", "Sheet1", ["Customer", "Order Date"], None),

@@ -11,6 +11,8 @@ from tests.xlsx_writer import write_xlsx
 
 
 def test_cells_strings_dates_and_gaps(spark, scratch_dir):
+    # Made-up workbooks: shared and inline strings, a skipped cell, an empty
+    # row, date serials in both date systems and a file that is not a workbook.
     land = f"{scratch_dir}/landing"
     os.makedirs(land)
     write_xlsx(
