@@ -68,7 +68,10 @@ def rejected_files(sheet_files: DataFrame, sheet_rows: DataFrame, aliases: dict[
     ``data_rows`` counts the file's stored rows, repeats included.
     """
     rejected = file_layouts(sheet_files, aliases).where(F.col("reason").isNotNull())
-    counts = sheet_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("data_rows"))
+    # Only the rows of rejected files are counted: a semi join on their IDs
+    # (at most one per landed file) runs before the aggregation.
+    rows = join_small(sheet_rows.select("file_id"), rejected.select("file_id"), "file_id", how="left_semi", bound=sheet_files)
+    counts = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("data_rows"))
     return (
         rejected.join(counts, "file_id", "left")
         .select(
