@@ -492,26 +492,24 @@ def stream_sheet_consolidation(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_consolidation(spark, folder, "stream-consolidation")[1]
 
 
-def _stream_report(spark: SparkSession, folder: str, job: str, report) -> DataFrame:
-    from ordercraft.sources.stages import current_version, read_stage, write_stage
-    from ordercraft.streaming import consolidation as S
+def _stream_cells(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    from ordercraft.streaming import cells as CE
 
-    root, merged = _stream_consolidation(
-        spark, folder, job, lambda r: [S.report_hook(f"{r}/report", report)]
-    )
-    if current_version(spark, f"{root}/report") is None:
-        write_stage(report(clean(merged)), f"{root}/report")
-    return read_stage(spark, f"{root}/report")
+    root, _ = _stream_consolidation(spark, folder, job)
+    CE.start_cell_counts(spark, f"{root}/table", f"{root}/counts", f"{root}/counts-checkpoint").awaitTermination()
+    return CE.read_counts(spark, f"{root}/counts")
 
 
 def stream_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly volume per status kept current while workbook rows stream in."""
-    return _stream_report(spark, folder, "stream-monthly-volume", reports.monthly_volume)
+    """Monthly volume per status kept current, per changed order, while workbook rows stream in."""
+    return _stream_cells(spark, folder, "stream-monthly-volume")
 
 
 def stream_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Headline KPIs kept current while workbook rows stream in."""
-    return _stream_report(spark, folder, "stream-kpis", reports.kpis)
+    """Headline KPIs kept current from the streaming monthly counts."""
+    from ordercraft.streaming import cells as CE
+
+    return CE.kpis_from_counts(_stream_cells(spark, folder, "stream-kpis"))
 
 
 def stream_sheet_quarantine(spark: SparkSession, folder: str) -> DataFrame:

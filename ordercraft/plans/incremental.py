@@ -77,6 +77,11 @@ def _versions_after(spark: SparkSession, table: str, part: str, base_version: st
     return [p for p in committed_versions(spark, _part(table, part)) if _name(p) > _name(base_version)]
 
 
+def changes_path(table: str) -> str:
+    """Folder holding the change sets of ``table``."""
+    return _part(table, "changes")
+
+
 def read_rows(spark: SparkSession, table: str) -> DataFrame:
     """The stored rows with their ranking columns, one per order ID."""
     base_version = current_version(spark, _part(table, "base"))
@@ -98,11 +103,20 @@ def exists(spark: SparkSession, table: str) -> bool:
     return current_version(spark, _part(table, "base")) is not None
 
 
-def build(spark: SparkSession, feeds: OrderFeeds, table: str, cutoff=None, with_files: bool = True) -> str:
+def build(
+    spark: SparkSession,
+    feeds: OrderFeeds,
+    table: str,
+    cutoff=None,
+    with_files: bool = True,
+    as_changes: bool = False,
+) -> str:
     """Create the stored table from the history and files landed up to ``cutoff``.
 
     With ``with_files=False`` only the history is stored (a streaming start).
-    A new base hides every earlier change set.
+    A new base hides every earlier change set.  With ``as_changes`` the rows
+    go into an empty base's first change set instead, so streams reading the
+    change sets see every stored row once.
     """
     # order_history holds one row per order ID, so it needs no ranking of its own.
     history = _stored(add_names_to_winners(conform_history(feeds.history), feeds))
@@ -111,7 +125,12 @@ def build(spark: SparkSession, feeds: OrderFeeds, table: str, cutoff=None, with_
         files = files.where(F.col("loaded_at") <= F.lit(str(cutoff)).cast("timestamp_ntz"))
     if not with_files:
         files = files.limit(0)
-    version = write_stage(merge_rows(history, ranked_sheet_rows(feeds, files)), _part(table, "base"))
+    rows = merge_rows(history, ranked_sheet_rows(feeds, files))
+    if as_changes:
+        version = write_stage(rows.limit(0), _part(table, "base"))
+        write_stage(rows, _part(table, "changes"))
+    else:
+        version = write_stage(rows, _part(table, "base"))
     write_stage(files.select("file_id"), _part(table, "files"))
     return version
 

@@ -8,9 +8,9 @@ consolidated table (see ``plans.incremental``).  The upsert is idempotent and
 the ranking total, so rows arriving late, twice or in any order, and a batch
 replayed after a restart, all leave the table a one-off consolidation gives.
 
-Report hooks recompute small tables (monthly volume, KPIs) from the stored
-table after each upsert and write them as new versions, so they follow the
-current winner of every order and a replay cannot double count.
+Monthly counts and KPIs follow the change sets incrementally (see
+``streaming.cells``).  Report hooks can also recompute any small report from
+the stored table after each upsert, at the cost of reading the whole table.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def start_consolidation(
     has landed and stops.
     """
     if not I.exists(spark, table):
-        I.build(spark, feeds, table, with_files=False)
+        I.build(spark, feeds, table, with_files=False, as_changes=True)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         I.upsert_rows(spark, table, _as_stored(batch, feeds))

@@ -79,3 +79,20 @@ def test_stream_quarantine(spark, data_dir, scratch_dir):
         900: ("missing order column", 2),
         901: ("missing customer column", 1),
     }
+
+
+def test_cell_counts_follow_winners_across_restarts(spark, data_dir, scratch_dir):
+    from ordercraft.streaming import cells as CE
+
+    feeds = load_feeds(spark, f"{data_dir}/odd")
+    landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/table"
+    for path, part in _land_in_chunks(feeds, landing):
+        part.write.parquet(path)
+        S.start_consolidation(spark, feeds, S.read_rows_stream(spark, landing), table, f"{scratch_dir}/cp").awaitTermination()
+        CE.start_cell_counts(spark, table, f"{scratch_dir}/counts", f"{scratch_dir}/cp2").awaitTermination()
+    # Restarting the counting stream with nothing new changes nothing.
+    CE.start_cell_counts(spark, table, f"{scratch_dir}/counts", f"{scratch_dir}/cp2").awaitTermination()
+    final = clean(consolidate(feeds))
+    counts = CE.read_counts(spark, f"{scratch_dir}/counts")
+    assert _sorted(counts) == _sorted(R.monthly_volume(final))
+    assert _sorted(CE.kpis_from_counts(counts)) == _sorted(R.kpis(final))
