@@ -1,7 +1,9 @@
 """Dashboard reports over the final (clean) orders.
 
 Every report takes the filtered detail rows (``filter_orders``) and returns a
-small aggregate.  All of them are single aggregations with map-side partial
+small aggregate, ordered by its group keys (rankings by count, descending)
+where the output stays small; per-order and per-customer outputs are left
+unordered, since a global sort of them would be a shuffle of their own.  All of them are single aggregations with map-side partial
 aggregation, so a hot customer or employee name costs one row per task in
 the shuffle.  Top-k selections use ``orderBy().limit()``, which Spark runs as
 a per-task top-k followed by one small merge.
@@ -71,13 +73,15 @@ def status_share(filtered: DataFrame) -> DataFrame:
     counts = filtered.groupBy("status").agg(F.count(F.lit(1)).alias("volume"))
     # At most one row per status label: the window runs over a handful of rows.
     total = F.sum("volume").over(Window.partitionBy(F.lit(1)))
-    return counts.select("status", "volume", (F.col("volume") * 100.0 / total).alias("share_pct"))
+    return counts.select("status", "volume", (F.col("volume") * 100.0 / total).alias("share_pct")).orderBy("status")
 
 
 def monthly_volume(filtered: DataFrame) -> DataFrame:
     """Orders per (month, status), months labelled by their last day; no zero rows."""
-    return filtered.groupBy(month_end("order_date").alias("month_end"), "status").agg(
-        F.count(F.lit(1)).alias("volume")
+    return (
+        filtered.groupBy(month_end("order_date").alias("month_end"), "status")
+        .agg(F.count(F.lit(1)).alias("volume"))
+        .orderBy("month_end", "status")
     )
 
 
@@ -87,7 +91,8 @@ def count_by(filtered: DataFrame, *keys: str) -> DataFrame:
 
 
 def orders_per_customer(filtered: DataFrame) -> DataFrame:
-    return count_by(filtered, "company_name")
+    """Orders per customer name, most orders first, ties by name."""
+    return count_by(filtered, "company_name").orderBy(F.desc("volume"), F.asc("company_name"))
 
 
 def top_customers(filtered: DataFrame, n: int = 10) -> DataFrame:
@@ -105,23 +110,27 @@ def keep_top(filtered: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_customers_by_status(filtered: DataFrame, n: int = 10) -> DataFrame:
-    return count_by(keep_top(filtered, n), "company_name", "status")
+    return count_by(keep_top(filtered, n), "company_name", "status").orderBy("company_name", "status")
 
 
 def top_customers_monthly_volume(filtered: DataFrame, n: int = 10) -> DataFrame:
     top = keep_top(filtered, n)
-    return top.groupBy("company_name", month_end("order_date").alias("month_end")).agg(
-        F.count(F.lit(1)).alias("volume")
+    return (
+        top.groupBy("company_name", month_end("order_date").alias("month_end"))
+        .agg(F.count(F.lit(1)).alias("volume"))
+        .orderBy("company_name", "month_end")
     )
 
 
 def employee_volume(filtered: DataFrame) -> DataFrame:
-    return count_by(filtered, "employee_name", "status")
+    return count_by(filtered, "employee_name", "status").orderBy("employee_name", "status")
 
 
 def employee_monthly_volume(filtered: DataFrame) -> DataFrame:
-    return filtered.groupBy(month_end("order_date").alias("month_end"), "employee_name", "status").agg(
-        F.count(F.lit(1)).alias("volume")
+    return (
+        filtered.groupBy(month_end("order_date").alias("month_end"), "employee_name", "status")
+        .agg(F.count(F.lit(1)).alias("volume"))
+        .orderBy("month_end", "employee_name", "status")
     )
 
 
@@ -170,14 +179,14 @@ def monthly_kpis(filtered: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFr
         "delivered",
         (F.col("orders") - F.col("delivered")).alias("undelivered"),
         percent("delivered", "orders").alias("delivered_pct"),
-    )
+    ).orderBy("month_end")
 
 
 def yearly_kpis(filtered: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
     g = filtered.groupBy(F.year("order_date").alias("year")).agg(
         *_rate_columns(labels), F.count_distinct("company_name").alias("customers")
     )
-    return g.select("year", "orders", "delivered", percent("delivered", "orders").alias("delivered_pct"), "customers")
+    return g.select("year", "orders", "delivered", percent("delivered", "orders").alias("delivered_pct"), "customers").orderBy("year")
 
 
 def monthly_status_pivot(filtered: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
@@ -186,7 +195,7 @@ def monthly_status_pivot(filtered: DataFrame, labels: Labels = DEFAULT_LABELS) -
         _delivered(labels).cast("bigint").alias("delivered"),
         F.count_if(F.col("status") == F.lit(labels.undelivered)).cast("bigint").alias("undelivered"),
     )
-    return g.select("month_end", "delivered", "undelivered", (F.col("delivered") + F.col("undelivered")).alias("total"))
+    return g.select("month_end", "delivered", "undelivered", (F.col("delivered") + F.col("undelivered")).alias("total")).orderBy("month_end")
 
 
 def kpis_by_source(filtered: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
@@ -200,7 +209,7 @@ def kpis_by_source(filtered: DataFrame, labels: Labels = DEFAULT_LABELS) -> Data
         percent("delivered", "orders").alias("delivered_pct"),
         day_of("_lo").alias("first_day"),
         day_of("_hi").alias("last_day"),
-    )
+    ).orderBy("source")
 
 
 def customer_delivery_rates(filtered: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
@@ -309,7 +318,7 @@ def top_customers_per_year(filtered: DataFrame, n: int = 10) -> DataFrame:
     )
     w = Window.partitionBy("year").orderBy(F.desc("volume"), F.asc("company_name"))
     ranked = counts.withColumn("place", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("place") <= n).select("year", "place", "company_name", "volume")
+    return ranked.where(F.col("place") <= n).select("year", "place", "company_name", "volume").orderBy("year", "place")
 
 
 def kpis_filter_grid(final: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
@@ -355,7 +364,7 @@ def kpis_filter_grid(final: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataF
         (F.col("c.total_orders") - F.col("c.delivered")).alias("undelivered"),
         percent("c.delivered", "c.total_orders").alias("delivered_pct"),
         "c.last_year",
-    )
+    ).orderBy("year", "status_choice")
 
 
 def report(
