@@ -24,23 +24,25 @@ RECOMMENDED_CONF = {
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none and runs in local mode (tests, a laptop), a
-    fresh folder is created for it; on a cluster the setting is required,
-    since a machine-local folder would not survive the loss of an executor.
+    It is the configured folder itself: Spark's own checkpoint path is a new
+    random subfolder for every application, where a later session would not
+    find saved tables and progress.  When the session names none and runs in
+    local mode (tests, a laptop), a fresh folder is created for it; on a
+    cluster the setting is required, since a machine-local folder would not
+    survive the loss of an executor.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
+        return configured
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
-    folder = tempfile.mkdtemp(prefix="ordercraft-checkpoints-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="ordercraft-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, job: str, *parts: str) -> str:
