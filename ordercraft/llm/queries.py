@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm import bpe, language_id, mixing, records, trie_dedup
+from ordercraft.llm import bpe, language_id, mixing, records, toxicity, trie_dedup, vantage
 from ordercraft.llm.arrow import fresh_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -59,3 +59,17 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     samples = language_id.sample(docs.where(~held_out(4)))
     return language_id.predict(docs, samples).withColumn("held_out", held_out(4))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by exact search."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vantage.nearest(vectors, F.col("vec_id") % 100 == 0, fresh_dir(spark, "vector-shards"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is toxic, from a chain of low quality and toxicity."""
+    docs, names = _documents(spark, folder), ["low_quality", "toxic"]
+    labels = spark.read.parquet(f"{folder}/labels.parquet").withColumn("low_quality", 1 - F.col("quality"))
+    found = toxicity.score(docs, toxicity.train(docs, labels, names), names)
+    return found.select("doc_id", (F.col("p_toxic") >= 0.5).alias("toxic"), "p_toxic", "p_low_quality")
