@@ -33,7 +33,7 @@ class WordIds(dict):
         words = text.replace("\n", " ").split(" ")
         if len(self) >= self.limit:
             self.clear()
-        unknown = list(set(words).difference(self))
+        unknown = [w for w in set(words) if w not in self]
         for word, ids in zip(unknown, self.encode(unknown), strict=True):
             self[word] = np.array(ids, self.dtype).tobytes()
         return b"".join(map(self.__getitem__, words))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm import bpe, language_id, mixing, records, toxicity, trie_dedup, vantage
+from ordercraft.llm import bpe, katz, language_id, mixing, near_dup, records, toxicity, trie_dedup, vantage
 from ordercraft.llm.arrow import fresh_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -23,14 +23,14 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def _vocabulary() -> str:
+def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
 def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as framed token-id records and describe what the files hold."""
     target = fresh_dir(spark, "token-records")
-    records.write_records(_documents(spark, folder), _vocabulary(), target, END_ID)
+    records.write_records(_documents(spark, folder), vocabulary(), target, END_ID)
     return records.read_records(spark, target)
 
 
@@ -46,7 +46,7 @@ def exact_text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of ids and decoded text of each document."""
-    return bpe.encode_and_decode(_documents(spark, folder), _vocabulary())
+    return bpe.encode_and_decode(_documents(spark, folder), vocabulary())
 
 
 def held_out(parts: int, part: int = 2) -> F.Column:
@@ -73,3 +73,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder}/labels.parquet").withColumn("low_quality", 1 - F.col("quality"))
     found = toxicity.score(docs, toxicity.train(docs, labels, names), names)
     return found.select("doc_id", (F.col("p_toxic") >= 0.5).alias("toxic"), "p_toxic", "p_low_quality")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_dup.near_duplicates(_documents(spark, folder))
+
+
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document; a seventh of them is held out of the model."""
+    found = katz.score(_documents(spark, folder), ~held_out(7))
+    return found.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")

@@ -15,7 +15,6 @@ Null labels are left out.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +25,11 @@ from pyspark.sql import functions as F
 from ordercraft.llm.arrow import batches
 
 #: Labelled documents that the models learn from, at most about this many.
-SAMPLE_ROWS = 8000
+SAMPLE_ROWS = 6000
 FOLDS = 4
 #: A word is a feature if it tells a category apart by so many standard errors.
 LEAST_Z = 5.0
+MOST_TERMS = 500
 STEMS = (4, 6)
 TERMS = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
@@ -63,9 +63,9 @@ def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12) -> np
 class Chain:
     """Classifiers for ``names`` in turn, learnt from term sets and a 0/1 column for each name."""
 
-    def __init__(self, names: list[str], docs: list[set[str]], labels: np.ndarray):
+    def __init__(self, names: list[str], telling: list[str], docs: list[set[str]], labels: np.ndarray):
         self.names = names
-        self.terms = {t: i for i, t in enumerate(self._telling(docs, labels))}
+        self.terms = {t: i for i, t in enumerate(telling)}
         x = self.features(docs)
         fold = np.arange(len(docs)) % FOLDS
         self.weights = []
@@ -77,21 +77,6 @@ class Chain:
                     unseen[own] = _sigmoid(x[own] @ fit(x[~own], y[~own]))
             x = np.column_stack((unseen, x))
 
-    @staticmethod
-    def _telling(docs: list[set[str]], labels: np.ndarray) -> list[str]:
-        """Terms whose share of documents differs between a category and the rest."""
-        found = set()
-        everywhere = Counter(t for d in docs for t in d)
-        for y in labels.T:
-            inside = Counter(t for d, own in zip(docs, y, strict=True) if own for t in d)
-            n, m = y.sum(), len(y) - y.sum()
-            for t, k in everywhere.items():
-                share = k / len(y)
-                error = (share * (1 - share) * (1 / max(n, 1) + 1 / max(m, 1))) ** 0.5
-                if k >= 5 and error and abs(inside[t] / max(n, 1) - (k - inside[t]) / max(m, 1)) >= LEAST_Z * error:
-                    found.add(t)
-        return sorted(found)
-
     def features(self, docs: list[set[str]]) -> np.ndarray:
         x = np.zeros((len(docs), len(self.terms) + 1))
         x[:, -1] = 1
@@ -109,6 +94,34 @@ class Chain:
         return np.column_stack(found)
 
 
+def _with_terms(texts: DataFrame, only: frozenset[str] | None = None) -> DataFrame:
+    """``texts`` with the terms of each text, or those in ``only``, in place of it."""
+
+    def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts:
+            found = [terms(t.as_py()) if only is None else terms(t.as_py()) & only for t in batch.column("text")]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(["\n".join(sorted(f)) for f in found], pa.string()))
+
+    return texts.mapInArrow(read, texts.schema)
+
+
+def telling_terms(texts: DataFrame, names: list[str]) -> list[str]:
+    """The ``MOST_TERMS`` best terms whose share of documents differs between a category and the rest."""
+    docs = _with_terms(texts)
+    n = texts.agg(F.count("*").alias("_rows"), *[F.sum(c).alias(c) for c in names]).first()
+    counts = docs.select(F.explode(F.split("text", "\n")).alias("term"), *names).groupBy("term").agg(
+        F.count("*").alias("_rows"), *[F.sum(c).alias(c) for c in names]
+    )
+    share = F.col("_rows") / n["_rows"]
+    found = []
+    for c in names:
+        inside, outside = max(n[c] or 0, 1), max(n["_rows"] - (n[c] or 0), 1)
+        error = F.sqrt(share * (1 - share) * (1 / inside + 1 / outside))
+        found.append(F.coalesce(F.abs(F.col(c) / inside - (F.col("_rows") - F.col(c)) / outside) / F.nullif(error, F.lit(0)), F.lit(0.0)))
+    best = counts.where("_rows >= 5 and term != ''").select("term", F.greatest(*found, F.lit(0.0)).alias("z"))
+    return sorted(r["term"] for r in best.where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "term").limit(MOST_TERMS).collect())
+
+
 def train(docs: DataFrame, labels: DataFrame, names: list[str], rows: int = SAMPLE_ROWS) -> Chain | None:
     """Learn a chain for the 0/1 columns ``names`` of ``labels``, about ``rows`` documents at random."""
     known = labels.select("doc_id", *[F.col(n).cast("double").alias(n) for n in names]).dropna()
@@ -116,17 +129,11 @@ def train(docs: DataFrame, labels: DataFrame, names: list[str], rows: int = SAMP
     place = F.xxhash64(F.lit(5), "doc_id").bitwiseAND(F.lit((1 << 40) - 1)) / float(1 << 40)
     drawn = F.broadcast(known.where(place < share))  # no more than the sample's rows
     texts = docs.select("doc_id", "text").join(drawn, "doc_id")
-
-    def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts:
-            words = ["\n".join(sorted(terms(t.as_py()))) for t in batch.column("text")]
-            yield batch.set_column(1, "text", pa.array(words))
-
-    schema = texts.schema
-    sample = sorted(texts.mapInArrow(read, schema).collect())
+    telling = telling_terms(texts, names) if share else []
+    sample = sorted(_with_terms(texts, frozenset(telling)).collect())
     if not sample:
         return None
-    return Chain(names, [set(r["text"].split("\n")) - {""} for r in sample], np.array([r[2:] for r in sample]))
+    return Chain(names, telling, [set(r["text"].split("\n")) for r in sample], np.array([r[2:] for r in sample]))
 
 
 def score(docs: DataFrame, chain: Chain | None, names: list[str]) -> DataFrame:
