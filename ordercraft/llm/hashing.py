@@ -27,10 +27,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def running_sums(letters: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any span of ``letters`` follows."""
+    sums = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum(_BYTES[letters] * _power(len(letters) + 1)[0][: len(letters)], out=sums[1:])
+    return sums
+
+
+def from_sums(sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the spans ``first:last``; equal spans have equal hashes."""
+    return mixed((sums[last] - sums[first]) * _power(len(sums))[1][first])
+
+
+def window_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all spans of ``size`` letters, by their start."""
+    return mixed((sums[size:] - sums[:-size]) * _power(len(sums))[1][: len(sums) - size])
+
+
 def span_hashes(letters: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the spans ``letters[first:last]``; equal spans have equal hashes."""
-    n = len(letters)
-    up, down = _power(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTES[letters] * up[:n], out=sums[1:])
-    return mixed((sums[last] - sums[first]) * down[first])
+    """64-bit hashes of the spans ``letters[first:last]``."""
+    return from_sums(running_sums(letters), first, last)

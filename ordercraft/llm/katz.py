@@ -21,42 +21,28 @@ training text every word is unseen and has probability 1.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.llm.arrow import batches, fresh_dir, stored
+from ordercraft.llm.exchange import KEYS_PER_TASK, LARGEST, answer, pack, totals, unpack
 from ordercraft.llm.hashing import mixed, span_hashes
 
 CHUNK_TOKENS = 2_000_000
-KEYS_PER_TASK = 2_000_000
-#: Counts up to this one are discounted after Good and Turing, larger ones by half a count.
-LARGEST = 5
+#: Counts above ``LARGEST`` are discounted by this much, smaller ones after Good and Turing.
 HALF = 0.5
 END, START = np.uint64(1), np.uint64(2)
 
 _CHUNK = "chunk long, ids binary, known binary, lengths binary, words binary, tokens binary"
-_ASK = "chunk long, slice long, keys binary, amounts binary"
 _SCORED = (
     "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
 
 
-def pack(x: np.ndarray) -> bytes:
-    """Bytes of an array, first all lowest bytes, then the next: similar bytes compress together."""
-    return np.ascontiguousarray(x).view(np.uint8).reshape(x.size, x.itemsize).T.tobytes()
-
-
-def unpack(data: bytes, kind: str) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
 def words(text: str | None) -> np.ndarray:
     """Hashes of the words of a text, then the end token."""
     data = b" ".join((text or "").encode("utf-8", "replace").lower().split())
@@ -125,69 +111,6 @@ class Chunk:
         return keys[order], first[order], second[order], rank[place]
 
 
-def _edges(slices: int) -> np.ndarray:
-    return np.array([(i << 64) // slices for i in range(slices)], np.uint64)
-
-
-def _totals(chunks: DataFrame, ask: Callable[[Chunk], tuple[np.ndarray, np.ndarray]], slices: int, folder: str) -> np.ndarray:
-    """Sum the amounts that all chunks have for each key, and store them for every chunk.
-
-    ``ask`` gives a chunk's keys in order and a row of amounts for each kind.
-    Returns, of the first kind: number of keys above zero, their sum, and how
-    many have a total of 1, 2, ... ``LARGEST`` + 1.
-    """
-    edges = _edges(slices)
-
-    def deal(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows():
-            for batch in parts:
-                for row in batch.to_pylist():
-                    keys, amounts = ask(chunk := Chunk(row))
-                    cuts = np.append(np.searchsorted(keys, edges), len(keys)).tolist()
-                    for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                        if a < b:
-                            yield chunk.chunk, i, pack(keys[a:b]), pack(amounts[:, a:b].astype("<f8"))
-
-        yield from batches(rows(), _ASK, 16)
-
-    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_slice: dict[int, list[dict]] = {}
-        for batch in parts:
-            for row in batch.to_pylist():
-                by_slice.setdefault(row["slice"], []).append(row)
-
-        def rows():
-            for i in list(by_slice):
-                asked = by_slice.pop(i)
-                keys = [unpack(r["keys"], "<u8") for r in asked]
-                amounts = [unpack(r["amounts"], "<f8").reshape(-1, len(k)) for r, k in zip(asked, keys, strict=True)]
-                ends = np.cumsum([len(k) for k in keys])
-                found, owner, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-                totals = np.array([np.bincount(place, a, len(found)) for a in np.hstack(amounts)])
-                owned = np.zeros(len(place))
-                owned[owner] = 1  # one chunk of those that hold a key speaks for it
-                for r, a, b in zip(asked, ends - [len(k) for k in keys], ends, strict=True):
-                    yield r["chunk"], i, b"", pack(np.vstack((totals[:, place[a:b]], owned[a:b])))
-                seen = np.bincount(np.minimum(totals[0], LARGEST + 2).astype(int), minlength=LARGEST + 3)
-                yield -1, i, b"", pack(np.array([seen[1:].sum(), totals[0].sum(), *seen[1 : LARGEST + 2]], "<f8"))
-
-        yield from batches(rows(), _ASK, 16)
-
-    asked = chunks.mapInArrow(deal, _ASK).repartition(slices, "slice")
-    # The table is partitioned by chunk: a task that works on a chunk reads one folder.
-    asked.mapInArrow(add, _ASK).drop("keys").repartition(F.col("chunk")).write.partitionBy("chunk").parquet(folder)
-    sums = chunks.sparkSession.read.parquet(folder).where("chunk = -1").select("amounts").collect()
-    return np.sum([unpack(bytes(r["amounts"]), "<f8") for r in sums] or [np.zeros(LARGEST + 3)], axis=0)
-
-
-def _answer(folder: str, chunk: int, kinds: int) -> np.ndarray:
-    """Totals for the keys of a chunk, in their order: a row per kind, the last tells which it owns."""
-    store, name = fs.FileSystem.from_uri(f"{folder}/chunk={chunk}")
-    files = [f.path for f in store.get_file_info(fs.FileSelector(name)) if f.path.endswith(".parquet")]
-    rows = [r for f in sorted(files) for r in pq.ParquetFile(store.open_input_file(f)).read().to_pylist()]
-    return np.hstack([unpack(r["amounts"], "<f8").reshape(kinds + 1, -1) for r in sorted(rows, key=lambda r: r["slice"])])
-
-
 class Discounts:
     """Discounted counts from how many keys have each small count."""
 
@@ -220,43 +143,46 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
     few = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pair_slices, word_slices = (max(few, (volume[i] or 0) // (4, 8)[i] // KEYS_PER_TASK) for i in (0, 1))
 
-    def ask_words(c: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    def ask_words(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        c = Chunk(row)
         return c.words, np.bincount(c.tokens[c.trained], minlength=len(c.words))[None]
 
-    def ask_pairs(c: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    def ask_pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        c = Chunk(row)
         keys, _, _, place = c.pairs()
         return keys, np.bincount(place[c.trained], minlength=len(keys))[None]
 
-    one = Discounts(_totals(chunks, ask_words, word_slices, f"{folder}/words"))
-    two = Discounts(_totals(chunks, ask_pairs, pair_slices, f"{folder}/pairs"))
+    one = Discounts(totals(chunks, ask_words, word_slices, f"{folder}/words"))
+    two = Discounts(totals(chunks, ask_pairs, pair_slices, f"{folder}/pairs"))
     unseen = one.freed / one.total if one.total else 1.0
 
     def looked_up(c: Chunk):
         """Counts and probabilities of the chunk's words, its pairs, and their probabilities where seen."""
-        counts = _answer(f"{folder}/words", c.chunk, 1)[0]
+        counts = answer(f"{folder}/words", c.chunk, 1)[0]
         single = np.where(counts > 0, one(counts) / max(one.total, 1), unseen)
         _, first, second, place = c.pairs()
-        pairs, owned = _answer(f"{folder}/pairs", c.chunk, 1)
+        pairs, owned = answer(f"{folder}/pairs", c.chunk, 1)
         # A text starts as often as one ends.
         histories = counts.copy()
         histories[np.searchsorted(c.words, START)] = counts[np.searchsorted(c.words, END)]
         seen = np.where(pairs > 0, two(pairs) / np.maximum(histories[first], 1), 0)
         return counts, single, histories, first, second, place, seen, owned > 0
 
-    def ask_weights(c: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    def ask_weights(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        c = Chunk(row)
         _, single, _, first, second, _, seen, owned = looked_up(c)
         mine = owned & (seen > 0)
         n = len(c.words)
         return c.words, np.array([np.bincount(first[mine], p[mine], n) for p in (seen, single[second])])
 
-    _totals(chunks, ask_weights, word_slices, f"{folder}/weights")
+    totals(chunks, ask_weights, word_slices, f"{folder}/weights")
 
     def evaluate(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
             for row in batch.to_pylist():
                 c = Chunk(row)
                 counts, single, histories, first, second, place, seen, _ = looked_up(c)
-                given, covered, _ = _answer(f"{folder}/weights", c.chunk, 2)
+                given, covered, _ = answer(f"{folder}/weights", c.chunk, 2)
                 weight = np.where(histories > 0, np.maximum(1 - given, 1e-12) / np.maximum(1 - covered, 1e-12), 1)
                 pair = np.log10(np.where(seen > 0, seen, weight[first] * single[second]))
                 base = np.log10((counts + 1) / (one.total + one.types + 1))

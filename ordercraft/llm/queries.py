@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm import bpe, katz, language_id, mixing, near_dup, records, toxicity, trie_dedup, vantage
+from ordercraft.llm import bpe, katz, language_id, mixing, near_dup, records, repeats, toxicity, trie_dedup, vantage
 from ordercraft.llm.arrow import fresh_dir
 
 VOCABULARY = "word_bpe_49k.json"
@@ -84,3 +84,8 @@ def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document; a seventh of them is held out of the model."""
     found = katz.score(_documents(spark, folder), ~held_out(7))
     return found.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that occur earlier in the corpus."""
+    return repeats.remove_repeats(_documents(spark, folder))
