@@ -7,8 +7,8 @@ distribution: nearly all of a corpus is answered from a bounded cache.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -20,11 +20,37 @@ CACHED_WORDS = 600_000
 class WordIds(dict):
     """Maps a word to its ids as little-endian unsigned integers of ``dtype``.
 
-    ``encode`` gives the ids of a list of words, a list for each.
+    Most words are Latin letters, perhaps with a full stop or comma behind.
+    Their stems are encoded in lower case as one text, which is cheaper than
+    one by one, and cut where a token ends a word.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], dtype: str, limit: int = CACHED_WORDS):
-        self.encode, self.dtype, self.limit = encode, dtype, limit
+    def __init__(self, tokenizer: Tokenizer, word_end: str, dtype: str, limit: int = CACHED_WORDS):
+        self.tokenizer, self.dtype, self.limit = tokenizer, dtype, limit
+        self.ends = np.zeros(tokenizer.get_vocab_size(), bool)
+        for token, i in tokenizer.get_vocab().items():
+            self.ends[i] = token.endswith(word_end)
+
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        stems = {w: w.rstrip(".,") for w in words}
+        plain = {w: s.lower() for w, s in stems.items() if s.isascii() and s.isalpha()}
+        new = [s for s in set(plain.values()) if s not in self]
+        if new:
+            ids = np.array(self._encode([" ".join(new)])[0], self.dtype)
+            cuts = (np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize
+            data, at = ids.tobytes(), 0
+            for stem, cut in zip(new, cuts.tolist(), strict=True):
+                self[stem], at = data[at:cut], cut
+        others = list({w[len(stems[w]) :] for w in plain if w not in self}.union(w for w in words if w not in plain))
+        others = [w for w in others if w not in self]
+        for word, ids in zip(others, self._encode(others), strict=True):
+            self[word] = np.array(ids, self.dtype).tobytes()
+        for word, stem in plain.items():
+            if word not in self:
+                self[word] = self[stem] + self[word[len(stem) :]]
 
     def text(self, text: str | None) -> bytes:
         """The ids of a whole text; null counts as empty."""
@@ -33,9 +59,8 @@ class WordIds(dict):
         words = text.replace("\n", " ").split(" ")
         if len(self) >= self.limit:
             self.clear()
-        unknown = [w for w in set(words) if w not in self]
-        for word, ids in zip(unknown, self.encode(unknown), strict=True):
-            self[word] = np.array(ids, self.dtype).tobytes()
+        if unknown := [w for w in set(words) if w not in self]:
+            self._learn(unknown)
         return b"".join(map(self.__getitem__, words))
 
 
@@ -46,8 +71,4 @@ def word_ids(vocabulary: str, dtype: str) -> WordIds:
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    return WordIds(encode, dtype)
+    return WordIds(tokenizer, json.loads(vocabulary)["model"]["end_of_word_suffix"], dtype)
