@@ -482,7 +482,7 @@ def _stream_consolidation(spark: SparkSession, folder: str, job: str, hooks_for=
     feeds = load_feeds(spark, folder)
     root = work_dir(spark, job, folder)
     hooks = hooks_for(root) if hooks_for else []
-    rows = S.read_rows_stream(spark, folder, file_filter="sheet_rows.parquet")
+    rows = S.read_rows_stream(spark, f"{folder}/sheet_rows.parquet*")
     S.start_consolidation(spark, feeds, rows, f"{root}/table", f"{root}/checkpoint", hooks=hooks).awaitTermination()
     return root, I.read_consolidated(spark, f"{root}/table")
 
@@ -517,8 +517,8 @@ def stream_sheet_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     from ordercraft.streaming import consolidation as S
 
     root = work_dir(spark, "stream-quarantine", folder)
-    files = S.read_files_stream(spark, folder, file_filter="sheet_files.parquet")
-    rows = S.read_rows_stream(spark, folder, file_filter="sheet_rows.parquet")
+    files = S.read_files_stream(spark, f"{folder}/sheet_files.parquet*")
+    rows = S.read_rows_stream(spark, f"{folder}/sheet_rows.parquet*")
     for q in S.start_quarantine(spark, files, rows, f"{root}/quarantine", f"{root}/counts", f"{root}/checkpoint"):
         q.awaitTermination()
     return S.read_quarantine(spark, f"{root}/quarantine", f"{root}/counts")

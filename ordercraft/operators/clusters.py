@@ -1,57 +1,41 @@
 """Customer identity clusters: connected components of the customer dimension.
 
 Two dimension rows are linked when their normalised keys are equal or their
-trimmed company names are equal (and not null).  Components are found by
-min-label propagation: every row starts with its own raw key as label, and
-each round gives every row the smallest label of its key group, then of its
-name group.  Group minima are aggregations with map-side combining, so a
-name shared by a large share of rows costs one row per task before the
-shuffle.  Each round is checkpointed to cut the plan's lineage.
+trimmed company names are equal (and not null).  Every row is linked to a node
+for its key and one for its name, so a name shared by many rows costs a link
+per row and no pairs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordercraft.functions.keys import normalize_key, strip_space
+from ordercraft.operators.components import components
+from ordercraft.session import checkpoint_dir
 
 
-def _spread(nodes: DataFrame, group: str) -> DataFrame:
-    mins = nodes.where(F.col(group).isNotNull()).groupBy(group).agg(F.min("label").alias("_m"))
-    joined = nodes.join(mins, group, "left")
-    return joined.withColumn("label", F.least("label", F.coalesce("_m", "label"))).drop("_m")
-
-
-def identity_clusters(customers: DataFrame, max_rounds: int = 100, checkpoint: bool = True) -> DataFrame:
+def identity_clusters(customers: DataFrame) -> DataFrame:
     """One row per dimension row: ``raw_key, norm_key, cluster_id, cluster_size``.
 
     ``cluster_id`` is the smallest raw key (binary order) of the component.
-    Rounds repeat until no label changes; a round that changes nothing ends
-    the loop, so the count of rounds follows the longest chain of links.
     """
-    nodes = customers.select(
+    rows = customers.select(
         F.col("customer_id").alias("raw_key"),
         normalize_key("customer_id").alias("norm_key"),
-        strip_space(F.col("company_name")).alias("tname"),
-        F.col("customer_id").alias("label"),
+        strip_space(F.col("company_name")).alias("_name"),
     )
-    if checkpoint:
-        nodes = nodes.checkpoint()
-    for _ in range(max_rounds):
-        nxt = _spread(_spread(nodes, "norm_key"), "tname")
-        if checkpoint:
-            nxt = nxt.checkpoint()
-        moved = nxt.join(nodes.select("raw_key", F.col("label").alias("_old")), "raw_key").where(
-            F.col("label") != F.col("_old")
-        )
-        done = moved.limit(1).count() == 0
-        nodes = nxt
-        if done:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return nodes.join(sizes, "label").select(
-        "raw_key", "norm_key", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
+    row = F.concat(F.lit("row "), "raw_key").alias("a")
+    links = (
+        rows.select(row, F.concat(F.lit("key "), "norm_key").alias("b"))
+        .union(rows.select(row, F.concat(F.lit("name "), "_name").alias("b")))
+        .union(rows.select(row, row.alias("b")))
     )
+    folder = f"{checkpoint_dir(customers.sparkSession).rstrip('/')}/identity-clusters-{uuid.uuid4().hex}"
+    roots = components(links, folder).where("node like 'row %'")
+    placed = rows.join(roots, F.concat(F.lit("row "), "raw_key") == F.col("node"))
+    clusters = placed.groupBy("root").agg(F.min("raw_key").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    return placed.join(clusters, "root").select("raw_key", "norm_key", "cluster_id", "cluster_size")

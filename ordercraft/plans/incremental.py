@@ -100,7 +100,8 @@ def read_consolidated(spark: SparkSession, table: str) -> DataFrame:
 
 
 def exists(spark: SparkSession, table: str) -> bool:
-    return current_version(spark, _part(table, "base")) is not None
+    """Whether ``build`` has finished: the file log is the last thing it writes."""
+    return all(current_version(spark, _part(table, part)) is not None for part in ("base", "files"))
 
 
 def build(

@@ -35,7 +35,10 @@ Hook = Callable[[SparkSession, DataFrame, int], None]
 
 
 def read_rows_stream(spark: SparkSession, path: str, file_filter: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Workbook row records landing under ``path`` (Parquet), as a stream."""
+    """Workbook row records landing under ``path`` (Parquet), as a stream.
+
+    A pattern such as ``sheet_rows.parquet*`` takes the table as one file or as a folder of part files.
+    """
     reader = spark.readStream.schema(SHEET_ROWS)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)

@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ordercraft.operators.clusters import identity_clusters
+from ordercraft.operators.components import components
 from ordercraft.operators.sketches import approx_distinct_customers_monthly, approx_top_customers
 from ordercraft.plans.clean import clean
 from ordercraft.plans.consolidate import consolidate
@@ -73,3 +74,10 @@ def test_sketches_within_bounds(spark, data_dir):
     assert all(name in heavy for name, c in counts.items() if c >= 0.01 * n)
     assert all(counts[name] >= 0.005 * n for name in heavy)
     assert all(abs(heavy[name] - counts[name]) <= 0.005 * n for name in heavy)
+
+
+def test_long_chain_is_one_component(spark, scratch_dir):
+    links = spark.createDataFrame([(i, i + 1) for i in range(400)], "a long, b long")
+    rows = components(links, f"{scratch_dir}/rounds").collect()
+    assert len(rows) == 401 and {r.root for r in rows} == {0}
+    assert len(os.listdir(f"{scratch_dir}/rounds")) <= 16

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from ordercraft import jobs
 from ordercraft.operators import reports as R
 from ordercraft.plans import incremental as I
 from ordercraft.plans.clean import clean
@@ -96,3 +97,12 @@ def test_cell_counts_follow_winners_across_restarts(spark, data_dir, scratch_dir
     counts = CE.read_counts(spark, f"{scratch_dir}/counts")
     assert _sorted(counts) == _sorted(R.monthly_volume(final))
     assert _sorted(CE.kpis_from_counts(counts)) == _sorted(R.kpis(final))
+
+
+def test_streams_read_a_table_of_part_files(spark, data_dir, scratch_dir):
+    source = f"{data_dir}/sf0.001"
+    for table in ("customer_ref", "staff_ref", "order_history", "sheet_files", "sheet_rows"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    got = jobs.stream_sheet_consolidation(spark, scratch_dir)
+    want = jobs.consolidate_orders(spark, source)
+    assert got.groupBy("source").count().orderBy("source").collect() == want.groupBy("source").count().orderBy("source").collect()
