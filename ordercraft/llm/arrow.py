@@ -49,6 +49,12 @@ def _pack(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     )
 
 
+def single(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows of a batch one at a time, for rows so large that a list of them would double the memory."""
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ a key that fills a third of the corpus is one number per chunk.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.llm.arrow import batches
+from ordercraft.llm.arrow import batches, single
 
 KEYS_PER_TASK = 2_000_000
 #: Small totals that are counted one by one in the summary.
@@ -35,6 +36,30 @@ def unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def save_chunk(folder: str, content: dict[str, bytes]) -> int:
+    """Write a chunk's parts to a file of its own and return its number.
+
+    A repeated task writes new files; only the numbers it returns are used.
+    """
+    chunk = uuid.uuid4().int >> 65
+    store, name = fs.FileSystem.from_uri(f"{folder}/data")
+    store.create_dir(name, recursive=True)
+    with store.open_output_stream(f"{name}/{chunk}.parquet") as f:
+        pq.write_table(pa.table({k: pa.array([v], pa.large_binary()) for k, v in content.items()}), f, compression="zstd")
+    return chunk
+
+
+def load_chunk(folder: str, chunk: int) -> dict[str, bytes]:
+    store, name = fs.FileSystem.from_uri(f"{folder}/data/{chunk}.parquet")
+    with store.open_input_file(name) as f:
+        return pq.ParquetFile(f).read().to_pylist()[0]
+
+
+def spread(chunks: DataFrame) -> DataFrame:
+    """The chunks' numbers, a few to a task: their content never passes through Spark's rows."""
+    return chunks.select("chunk").repartitionByRange(max(1, chunks.count()), "chunk")
+
+
 def totals(chunks: DataFrame, ask: Callable[[dict], tuple[np.ndarray, np.ndarray]], slices: int, folder: str) -> np.ndarray:
     """Sum the amounts that all chunks have for each key, and store them for every chunk.
 
@@ -48,7 +73,7 @@ def totals(chunks: DataFrame, ask: Callable[[dict], tuple[np.ndarray, np.ndarray
     def deal(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in parts:
-                for row in batch.to_pylist():
+                for row in single(batch):
                     keys, amounts = ask(row)
                     cuts = np.append(np.searchsorted(keys, edges), len(keys)).tolist()
                     for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
@@ -60,7 +85,7 @@ def totals(chunks: DataFrame, ask: Callable[[dict], tuple[np.ndarray, np.ndarray
     def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_slice: dict[int, list[dict]] = {}
         for batch in parts:
-            for row in batch.to_pylist():
+            for row in single(batch):
                 by_slice.setdefault(row["slice"], []).append(row)
 
         def rows():
@@ -83,7 +108,8 @@ def totals(chunks: DataFrame, ask: Callable[[dict], tuple[np.ndarray, np.ndarray
     asked = chunks.mapInArrow(deal, _ASK).repartition(slices, "slice")
     # The table is partitioned by chunk: a task that works on a chunk reads one folder.
     asked.mapInArrow(add, _ASK).drop("keys").repartition(F.col("chunk")).write.partitionBy("chunk").parquet(folder)
-    sums = chunks.sparkSession.read.parquet(folder).where("chunk = -1").select("amounts").collect()
+    stored = chunks.sparkSession.read.schema("chunk long, slice long, amounts binary").parquet(folder)
+    sums = stored.where("chunk = -1").select("amounts").collect()
     return np.sum([unpack(bytes(r["amounts"]), "<f8") for r in sums] or [np.zeros(LARGEST + 3)], axis=0)
 
 

@@ -20,7 +20,6 @@ training text every word is unseen and has probability 1.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,16 +27,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.llm.arrow import batches, fresh_dir, stored
-from ordercraft.llm.exchange import KEYS_PER_TASK, LARGEST, answer, pack, totals, unpack
+from ordercraft.llm.arrow import batches, fresh_dir, single, stored
+from ordercraft.llm.exchange import KEYS_PER_TASK, LARGEST, answer, load_chunk, pack, save_chunk, spread, totals, unpack
 from ordercraft.llm.hashing import mixed, span_hashes
 
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 800_000
 #: Counts above ``LARGEST`` are discounted by this much, smaller ones after Good and Turing.
 HALF = 0.5
 END, START = np.uint64(1), np.uint64(2)
 
-_CHUNK = "chunk long, ids binary, known binary, lengths binary, words binary, tokens binary"
+_CHUNK = "chunk long, n_tokens long, n_words long"
 _SCORED = (
     "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -53,22 +52,22 @@ def words(text: str | None) -> np.ndarray:
     return np.append(span_hashes(letters, np.append(0, gaps + 1), np.append(gaps, len(data))), END)
 
 
-def _chunks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack documents (``doc_id, text, known``) into chunks."""
+def _chunks(parts: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Save documents (``doc_id, text, known``) as chunks and list them."""
 
     def rows():
         ids, known, texts, held = [], [], [], 0
 
         def packed():
             found, tokens = np.unique(np.concatenate([*texts, [START]]), return_inverse=True)
-            yield (
-                uuid.uuid4().int >> 65,
-                np.array([-1 if i is None else i for i in ids], "<i8").tobytes(),
-                np.array(known, np.uint8).tobytes(),
-                np.array([len(t) for t in texts], "<i8").tobytes(),
-                found.tobytes(),
-                pack(tokens[:-1].astype("<u4")),
-            )
+            content = {
+                "ids": np.array([-1 if i is None else i for i in ids], "<i8").tobytes(),
+                "known": np.array(known, np.uint8).tobytes(),
+                "lengths": np.array([len(t) for t in texts], "<i8").tobytes(),
+                "words": pack(found),
+                "tokens": pack(tokens[:-1].astype("<u4")),
+            }
+            yield save_chunk(folder, content), held, len(found)
 
         for batch in parts:
             for doc_id, text, trained in zip(*batch.columns, strict=True):
@@ -88,12 +87,12 @@ def _chunks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Chunk:
     """A chunk with its words and its distinct word pairs, both in order of their keys."""
 
-    def __init__(self, row: dict):
-        self.chunk = row["chunk"]
+    def __init__(self, folder: str, chunk: int):
+        self.chunk, row = chunk, load_chunk(folder, chunk)
         self.ids = np.frombuffer(row["ids"], "<i8")
         self.known = np.frombuffer(row["known"], np.uint8).astype(bool)
         self.lengths = np.frombuffer(row["lengths"], "<i8")
-        self.words = np.frombuffer(row["words"], np.uint64)
+        self.words = unpack(row["words"], "<u8")
         self.tokens = unpack(row["tokens"], "<u4").astype(np.int64)
         self.trained = np.repeat(self.known, self.lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
@@ -138,17 +137,18 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
     """
     folder = fresh_dir(docs.sparkSession, "backoff-model")
     rows = docs.select("doc_id", "text", is_training.alias("known"))
-    chunks = stored(rows.mapInArrow(_chunks, _CHUNK), f"{folder}/chunks")
-    volume = chunks.agg(F.sum(F.length("tokens")), F.sum(F.length("words"))).first()
+    chunks = stored(rows.mapInArrow(lambda parts: _chunks(parts, folder), _CHUNK), f"{folder}/chunks")
+    volume = chunks.agg(F.sum("n_tokens"), F.sum("n_words")).first()
     few = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pair_slices, word_slices = (max(few, (volume[i] or 0) // (4, 8)[i] // KEYS_PER_TASK) for i in (0, 1))
+    pair_slices, word_slices = (max(few, (n or 0) // KEYS_PER_TASK) for n in volume)
+    chunks = spread(chunks)
 
     def ask_words(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        c = Chunk(row)
+        c = Chunk(folder, row["chunk"])
         return c.words, np.bincount(c.tokens[c.trained], minlength=len(c.words))[None]
 
     def ask_pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        c = Chunk(row)
+        c = Chunk(folder, row["chunk"])
         keys, _, _, place = c.pairs()
         return keys, np.bincount(place[c.trained], minlength=len(keys))[None]
 
@@ -159,32 +159,33 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
     def looked_up(c: Chunk):
         """Counts and probabilities of the chunk's words, its pairs, and their probabilities where seen."""
         counts = answer(f"{folder}/words", c.chunk, 1)[0]
-        single = np.where(counts > 0, one(counts) / max(one.total, 1), unseen)
+        alone = np.where(counts > 0, one(counts) / max(one.total, 1), unseen)
         _, first, second, place = c.pairs()
         pairs, owned = answer(f"{folder}/pairs", c.chunk, 1)
         # A text starts as often as one ends.
         histories = counts.copy()
         histories[np.searchsorted(c.words, START)] = counts[np.searchsorted(c.words, END)]
         seen = np.where(pairs > 0, two(pairs) / np.maximum(histories[first], 1), 0)
-        return counts, single, histories, first, second, place, seen, owned > 0
+        return counts, alone, histories, first, second, place, seen, owned > 0
 
     def ask_weights(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        c = Chunk(row)
-        _, single, _, first, second, _, seen, owned = looked_up(c)
+        c = Chunk(folder, row["chunk"])
+        _, alone, _, first, second, _, seen, owned = looked_up(c)
         mine = owned & (seen > 0)
         n = len(c.words)
-        return c.words, np.array([np.bincount(first[mine], p[mine], n) for p in (seen, single[second])])
+        sums = np.array([np.bincount(first[mine], p[mine], n) for p in (seen, alone[second])])
+        return c.words, sums.astype("<f4")  # single precision halves what is sent
 
     totals(chunks, ask_weights, word_slices, f"{folder}/weights")
 
     def evaluate(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
-            for row in batch.to_pylist():
-                c = Chunk(row)
-                counts, single, histories, first, second, place, seen, _ = looked_up(c)
+            for row in single(batch):
+                c = Chunk(folder, row["chunk"])
+                counts, alone, histories, first, second, place, seen, _ = looked_up(c)
                 given, covered, _ = answer(f"{folder}/weights", c.chunk, 2)
                 weight = np.where(histories > 0, np.maximum(1 - given, 1e-12) / np.maximum(1 - covered, 1e-12), 1)
-                pair = np.log10(np.where(seen > 0, seen, weight[first] * single[second]))
+                pair = np.log10(np.where(seen > 0, seen, weight[first] * alone[second]))
                 base = np.log10((counts + 1) / (one.total + one.types + 1))
 
                 def summed(x: np.ndarray, starts=c.starts) -> list:

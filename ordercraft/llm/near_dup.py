@@ -12,10 +12,11 @@ Documents made mostly of frequent shingles lack rare ones; they also index
 pairs of frequent shingles.  Which shingles count as frequent decides only how
 much work there is, never which links are found.
 
-Small index lists give all their pairs.  In a large list, such as thousands
-of copies with small edits, every member is first compared with a few pivots;
-then only members of different components are compared with each other.  All
-candidates are verified on the whole sets.
+Small index lists give all their pairs, large ones, such as thousands of
+copies with small edits, only those with a few pivots.  Pairs are verified on
+the whole sets, in turns: first one for each document, then those whose ends
+are still in different components, at last all members of a large list that
+are.  A pair within a component could not change the result.
 
 Documents with equal sets are one node all along.  With fewer than five words
 the whole sequence is the one shingle.  Null texts and texts without words
@@ -76,11 +77,20 @@ def _spare(n: int) -> int:
     return n - -(-PERCENT * n // 100)
 
 
-def signatures(found: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
-    """Index keys of a set, and how many of them a similar set must share at least."""
+def place_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket and short form of index keys, as one number: what the index knows of a key."""
+    return (keys >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+
+
+def signatures(found: np.ndarray, frequent: np.ndarray, buckets: int) -> tuple[np.ndarray, int]:
+    """Index keys of a set, and how many of them a similar set must share at least.
+
+    ``frequent`` holds the places of frequent shingles in order.
+    """
     n, spare = len(found), _spare(len(found))
     if len(frequent):
-        common = frequent[np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)] == found
+        places = place_of(found, buckets)
+        common = frequent[np.minimum(np.searchsorted(frequent, places), len(frequent) - 1)] == places
         rare, often = found[~common], found[common]
     else:
         rare, often = found, found[:0]
@@ -123,7 +133,7 @@ def _scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield doc_id.as_py(), len(found), node, None, None
                 if node is not None and node not in nodes:
                     nodes.add(node)
-                    starts.append(found[: _spare(len(found)) + 1 + len(found) // 20])
+                    starts.append(found[: 2 * (_spare(len(found)) + 1 + len(found) // 20)])  # prefixes run on past frequent ones
                     held += len(starts[-1])
                     if held > 4_000_000:
                         yield from repeated()
@@ -161,7 +171,7 @@ def _index(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
                     if node is None or node in nodes:
                         continue
                     nodes.add(node)
-                    keys, need = signatures(found, shared.value)
+                    keys, need = signatures(found, shared.value, buckets)
                     entry = np.empty(len(keys), _ENTRY)
                     # A key cut to 32 bits may bring strangers together; the full sets tell them apart.
                     entry["sig"], entry["n"], entry["need"], entry["node"] = keys & np.uint64(0xFFFFFFFF), len(found), need, node
@@ -229,8 +239,10 @@ def _similar(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in parts:
         keep = []
         for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-            x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-            both = np.concatenate((x, y))
+            data = np.frombuffer(x.as_py() + y.as_py(), np.uint8).reshape(-1, 5)
+            both = np.zeros((len(data), 8), np.uint8)
+            both[:, 3:] = data
+            both = both.view(np.uint64).ravel()
             both.sort()
             shared = np.count_nonzero(both[1:] == both[:-1])
             keep.append(100 * shared >= PERCENT * (len(both) - shared))
@@ -251,10 +263,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         scanned.where("seen is not null").groupBy("shingle").agg(F.sum("seen").alias("seen")).where(F.col("seen") > LARGE)
     )
     frequent = [r["shingle"] for r in often.orderBy(F.desc("seen"), "shingle").limit(MOST_FREQUENT).collect()]
-    frequent = np.sort(np.array(frequent, np.int64).view(np.uint64))
     volume = members.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), volume // 4 // ENTRIES_PER_TASK)
-    found = stored(_index(docs, frequent, buckets), f"{folder}/candidates")
+    frequent = np.unique(place_of(np.array(frequent, np.int64).view(np.uint64), buckets))
+    # Tasks notice a shingle only if they meet it twice.  The first index shows the frequent ones they missed.
+    missed = _index(docs, frequent, buckets).where("need = 0").groupBy("a").count().orderBy(F.desc("count"), "a")
+    lists = np.array([r["a"] for r in missed.limit(MOST_FREQUENT).collect()], np.int64).view(np.uint64)
+    places = (lists & np.uint64((1 << 31) - 1)) << np.uint64(32) | lists >> np.uint64(31)
+    found = stored(_index(docs, np.union1d(frequent, places), buckets), f"{folder}/candidates")
     pairs = found.where("need > 0").groupBy("a", "b").agg(F.sum("common").alias("common"), F.min("need").alias("need"))
     pairs = stored(pairs.where("common >= need").select("a", "b"), f"{folder}/pairs")
     large = found.where("need = 0").select(F.col("a").alias("list"), F.col("b").alias("node"))
@@ -267,30 +283,42 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             for batch in parts:
                 for node, text in zip(*batch.columns, strict=True):
                     if node_of(each := shingles(text.as_py())) == node.as_py():  # ids may repeat with other texts
-                        yield node.as_py(), each.tobytes()
+                        # The upper 40 bits of a hash tell the shingles of two texts apart.
+                        yield node.as_py(), each.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
 
         yield from batches(rows(), "node long, shingles binary", 512)
 
     texts = docs.join(owners.hint("shuffle_hash"), "doc_id").select("node", "text")
-    sets = stored(texts.mapInArrow(as_set, "node long, shingles binary"), f"{folder}/sets").dropDuplicates(["node"])
-
-    def linked(some: DataFrame) -> DataFrame:
-        x = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-        y = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-        return some.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long")
-
-    links = stored(linked(pairs), f"{folder}/links")
-    roots = components(links, f"{folder}/components")
-    # Members of a large list that the pivots left in different components meet each other.
-    placed = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = placed.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = stored(placed.join(split.select("list"), "list"), f"{folder}/apart")
-    if not apart.isEmpty():
-        one, other = apart.toDF("list", "a", "root_a"), apart.toDF("list", "b", "root_b")
-        across = one.join(other, "list").where("root_a < root_b")
+    sets = stored(texts.mapInArrow(as_set, "node long, shingles binary"), f"{folder}/sets")
+
+    x = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+    y = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    links, roots = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, root long")
+
+    def apart(some: DataFrame) -> DataFrame:
+        """Pairs whose ends are in different components so far."""
+        for end in ("a", "b"):
+            found = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+            some = some.join(found, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+        return some.where("root_a != root_b").select("a", "b")
+
+    def members_apart() -> DataFrame:
+        """Pairs of a large list's members that the pivots left in different components."""
+        placed = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        split = placed.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        split = placed.join(split.select("list"), "list")
+        across = split.toDF("list", "a", "root_a").join(split.toDF("list", "b", "root_b"), "list").where("root_a < root_b")
         across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        more = stored(linked(across.join(pairs, ["a", "b"], "left_anti")), f"{folder}/more-links")
-        roots = components(links.union(more), f"{folder}/all-components")
+        return across.join(pairs, ["a", "b"], "left_anti")
+
+    first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    for turn, candidates in enumerate((lambda: first, lambda: apart(pairs), members_apart)):
+        some = stored(candidates(), f"{folder}/turn-{turn}")
+        if some.isEmpty():
+            continue
+        verified = some.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long")
+        links = links.union(stored(verified, f"{folder}/links-{turn}"))
+        roots = components(links, f"{folder}/components-{turn}")
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "root", "left").select(

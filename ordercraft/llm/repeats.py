@@ -23,7 +23,6 @@ at the same start.  Null ids come first.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,17 +32,17 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.llm.arrow import batches, fresh_dir, stored
-from ordercraft.llm.exchange import KEYS_PER_TASK, answer, pack, totals, unpack
+from ordercraft.llm.arrow import batches, fresh_dir, single, stored
+from ordercraft.llm.exchange import KEYS_PER_TASK, answer, load_chunk, pack, save_chunk, spread, totals, unpack
 from ordercraft.llm.hashing import from_sums, running_sums, window_hashes
 
 LENGTH = 100
 ANCHOR = 32
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 #: Bytes whose windows are looked at together; positions take 21 bits.
 PORTION = 1_000_000
 
-_CHUNK = "chunk long, ids binary, lengths binary, text binary"
+_CHUNK = "chunk long, n_bytes long"
 _FRAGMENTS = (
     "bucket long, chunk long, anchors binary, contents binary, ids binary, rows binary, starts binary,"
     " shifts binary, sizes binary, texts binary"
@@ -53,7 +52,9 @@ _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256
 _FIRST = -(1 << 63)
 
 
-def _chunks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(parts: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Save documents as chunks and list them."""
+
     def rows():
         ids, texts, held = [], [], 0
         for batch in parts:
@@ -62,17 +63,17 @@ def _chunks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 texts.append(text.as_py() or b"")
                 held += len(texts[-1])
                 if held >= CHUNK_BYTES or len(ids) >= 200_000:
-                    yield _packed(ids, texts)
+                    yield _saved(folder, ids, texts), held
                     ids, texts, held = [], [], 0
         if ids:
-            yield _packed(ids, texts)
+            yield _saved(folder, ids, texts), held
 
     yield from batches(rows(), _CHUNK, 1)
 
 
-def _packed(ids: list[int], texts: list[bytes]) -> tuple:
+def _saved(folder: str, ids: list[int], texts: list[bytes]) -> int:
     lengths = np.array([len(t) for t in texts], "<i8")
-    return uuid.uuid4().int >> 65, np.array(ids, "<i8").tobytes(), lengths.tobytes(), b"".join(texts)
+    return save_chunk(folder, {"ids": np.array(ids, "<i8").tobytes(), "lengths": lengths.tobytes(), "text": b"".join(texts)})
 
 
 def fragments(letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -106,8 +107,9 @@ def fragments(letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...
 class Chunk:
     """Whole texts of a chunk, with the fragments of all of them."""
 
-    def __init__(self, row: dict):
-        self.chunk, self.text = row["chunk"], row["text"]
+    def __init__(self, folder: str, chunk: int):
+        row = load_chunk(folder, chunk)
+        self.chunk, self.text = chunk, row["text"]
         self.ids, self.lengths = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["lengths"], "<i8")
         self.ends = np.cumsum(self.lengths)
         self.begins = self.ends - self.lengths
@@ -171,7 +173,7 @@ def _repeated(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans to remove, from the fragments of a bucket of anchors."""
     buckets: dict[int, list[dict]] = {}
     for batch in parts:
-        for row in batch.to_pylist():
+        for row in single(batch):
             buckets.setdefault(row["bucket"], []).append(row)
 
     def rows():
@@ -230,13 +232,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = fresh_dir(spark, "repeats")
     rows = docs.select("doc_id", F.col("text").cast("binary"))
-    chunks = stored(rows.mapInArrow(_chunks, _CHUNK), f"{folder}/chunks")
-    volume = chunks.agg(F.sum(F.length("text"))).first()[0] or 0
+    chunks = stored(rows.mapInArrow(lambda parts: _chunks(parts, folder), _CHUNK), f"{folder}/chunks")
+    volume = chunks.agg(F.sum("n_bytes")).first()[0] or 0
     # A fragment has about 35 windows of its own.
     slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), volume // 35 // KEYS_PER_TASK)
+    chunks = spread(chunks)
 
     def ask_anchors(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        found, seen = np.unique(Chunk(row).fragments()[0], return_counts=True)
+        found, seen = np.unique(Chunk(folder, row["chunk"]).fragments()[0], return_counts=True)
         return found, seen[None]
 
     totals(chunks, ask_anchors, slices, f"{folder}/anchors")
@@ -251,7 +254,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return [c[often] for c in found]
 
     def ask_contents(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        found, seen = np.unique(shared(Chunk(row))[1], return_counts=True)
+        found, seen = np.unique(shared(Chunk(folder, row["chunk"]))[1], return_counts=True)
         return found, seen[None]
 
     totals(chunks, ask_contents, slices, f"{folder}/contents")
@@ -259,8 +262,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def deal(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in parts:
-                for row in batch.to_pylist():
-                    c = Chunk(row)
+                for row in single(batch):
+                    c = Chunk(folder, row["chunk"])
                     anchor, content, first, size, shift = shared(c)
                     if not len(anchor):
                         continue
@@ -294,8 +297,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
-            for row in batch.to_pylist():
-                c = Chunk(row)
+            for row in single(batch):
+                c = Chunk(folder, row["chunk"])
                 edges = np.zeros(len(c.text) + 1, np.int32)
                 store, name = fs.FileSystem.from_uri(f"{folder}/spans/chunk={c.chunk}")
                 for f in store.get_file_info(fs.FileSelector(name, allow_not_found=True)):
