@@ -1,5 +1,6 @@
 """Identity clusters against a brute-force union-find; sketches within bounds."""
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
