@@ -15,8 +15,10 @@ much work there is, never which links are found.
 Small index lists give all their pairs, large ones, such as thousands of
 copies with small edits, only those with a few pivots.  Pairs are verified on
 the whole sets, in turns: first one for each document, then those whose ends
-are still in different components, at last all members of a large list that
-are.  A pair within a component could not change the result.
+are still in different components, at last members of a large list that are.
+A pair within a component could not change the result.  Members of a list are
+compared inside tasks, in blocks, by short marks that give a lower bound on
+the difference of two sets: only pairs that may be similar leave the task.
 
 Documents with equal sets are one node all along.  With fewer than five words
 the whole sequence is the one shingle.  Null texts and texts without words
@@ -48,10 +50,15 @@ MOST_FREQUENT = 200_000
 #: those up to SINGLE index them singly, so that sets of similar size always have one way in common.
 CLASSES, PAIRED, SINGLE = 64, 90, 128
 ENTRIES_PER_TASK = 1_000_000
+#: Members of a large list that are compared with as many others at a time.
+BLOCK = 4096
+#: Bits of a set's mark.
+MARK = 1024
 
 _ENTRY = np.dtype([("sig", "<u4"), ("n", "<u4"), ("need", "<u4"), ("node", "<i8")])
 _SCAN = "doc_id long, n_shingles long, node long, shingle long, seen long"
 _CANDIDATE = "a long, b long, common long, need long"
+_SET = "node long, shingles binary, n long, mark binary"
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -77,6 +84,15 @@ def _spare(n: int) -> int:
     return n - -(-PERCENT * n // 100)
 
 
+def mark_of(found: np.ndarray) -> bytes:
+    """For each bit, whether an odd number of shingles falls on it.
+
+    Marks of two sets differ in at most as many bits as the sets in shingles.
+    """
+    seen = np.bincount((found >> np.uint64(24)).astype(np.int64) % MARK, minlength=MARK)
+    return np.packbits(seen & 1).tobytes()
+
+
 def place_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket and short form of index keys, as one number: what the index knows of a key."""
     return (keys >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
@@ -235,6 +251,28 @@ def _counted(entries: np.ndarray, a: np.ndarray, b: np.ndarray, need: np.ndarray
         yield p, q, k, least
 
 
+def _differ(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """In how many bits marks differ, row by row."""
+    return np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+
+
+def _may_link(n: np.ndarray, m: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """Whether sets of ``n`` and ``m`` shingles, ``apart`` of which only one has, can be similar."""
+    return (100 - PERCENT) * (n + m) >= (100 + PERCENT) * apart
+
+
+def _marks(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+
+
+def _possible(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in parts:
+        if batch.num_rows:
+            apart = _differ(_marks(batch["mark_a"]), _marks(batch["mark_b"]))
+            keep = _may_link(batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), apart)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+
 def _similar(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in parts:
         keep = []
@@ -249,6 +287,38 @@ def _similar(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _compare(closest: bool):
+    """Pairs of a block of list members that are in different components and may be similar.
+
+    With ``closest`` each member gives its closest partner only.
+    """
+
+    def pairs(block: pa.Table) -> pa.Table:
+        node, root, n, own, i, j = (block[c].to_numpy() for c in ("node", "root", "n", "own", "i", "j"))
+        marks = _marks(block["mark"])
+        names, sizes = np.unique(root, return_counts=True)
+        main = root == names[sizes.argmax()]  # its members need no comparison with each other
+        a, b = [], []
+
+        def search(some: np.ndarray, others: np.ndarray) -> None:
+            for x in some.tolist():
+                apart = _differ(marks[others], marks[x])
+                fit = np.flatnonzero(_may_link(n[others], n[x], apart) & (root[others] != root[x]))
+                if closest and len(fit):
+                    fit = fit[[np.argmin(apart[fit])]]
+                a.append(np.full(len(fit), node[x]))
+                b.append(node[others[fit]])
+
+        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        search(left[~main[left]], right)
+        if i[0] != j[0]:
+            search(right[~main[right]], left[main[left]])
+        a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (a, b))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return pairs
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -284,12 +354,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 for node, text in zip(*batch.columns, strict=True):
                     if node_of(each := shingles(text.as_py())) == node.as_py():  # ids may repeat with other texts
                         # The upper 40 bits of a hash tell the shingles of two texts apart.
-                        yield node.as_py(), each.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+                        yield node.as_py(), each.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes(), len(each), mark_of(each)
 
-        yield from batches(rows(), "node long, shingles binary", 512)
+        yield from batches(rows(), _SET, 512)
 
     texts = docs.join(owners.hint("shuffle_hash"), "doc_id").select("node", "text")
-    sets = stored(texts.mapInArrow(as_set, "node long, shingles binary"), f"{folder}/sets")
+    sets = stored(texts.mapInArrow(as_set, _SET), f"{folder}/sets")
 
     x = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
@@ -302,22 +372,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             some = some.join(found, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
         return some.where("root_a != root_b").select("a", "b")
 
-    def members_apart() -> DataFrame:
-        """Pairs of a large list's members that the pivots left in different components."""
+    def members_apart(closest: bool) -> DataFrame:
+        """Pairs of a large list's members that the turns before left in different components."""
         placed = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = placed.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        split = placed.join(split.select("list"), "list")
-        across = split.toDF("list", "a", "root_a").join(split.toDF("list", "b", "root_b"), "list").where("root_a < root_b")
-        across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        return across.join(pairs, ["a", "b"], "left_anti")
+        split = placed.groupBy("list").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")
+        )
+        split = placed.join(split.where("low < high"), "list").join(sets.select("node", "n", "mark"), "node")
+        split = split.withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
+        split = split.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        split = split.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
+        found = split.select("list", "i", "j", "own", "node", "root", "n", "mark").groupBy("list", "i", "j")
+        return found.applyInArrow(_compare(closest), "a long, b long").distinct().join(pairs, ["a", "b"], "left_anti")
 
     first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    for turn, candidates in enumerate((lambda: first, lambda: apart(pairs), members_apart)):
+    closest, rest = (lambda: members_apart(True)), (lambda: members_apart(False))
+    for turn, candidates in enumerate((lambda: first, lambda: apart(pairs), closest, closest, rest)):
         some = stored(candidates(), f"{folder}/turn-{turn}")
         if some.isEmpty():
             continue
+        for end in ("a", "b"):
+            marks = sets.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("mark").alias(f"mark_{end}"))
+            some = some.join(marks, end)
+        some = some.mapInArrow(_possible, "a long, b long")
         verified = some.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long")
-        links = links.union(stored(verified, f"{folder}/links-{turn}"))
+        verified = stored(verified, f"{folder}/links-{turn}")
+        if verified.isEmpty():
+            continue
+        links = links.union(verified)
         roots = components(links, f"{folder}/components-{turn}")
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))

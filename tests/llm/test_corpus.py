@@ -116,6 +116,28 @@ def test_near_duplicates(docs, rows, empty):
     assert near_dup.near_duplicates(empty).count() == 0
 
 
+def test_sparsely_linked_copies(spark, monkeypatch):
+    """Many edited copies of one text, few of them similar enough: no link may be missed, in any block."""
+    monkeypatch.setattr(near_dup, "BLOCK", 40)
+    rng = random.Random(8)
+    text = [f"w{i}" for i in range(150)]
+    made_up = []
+    for k in range(220):
+        words = text.copy()
+        for _ in range(2):
+            words[rng.randrange(150)] = f"edit{k}"
+        made_up.append((k, " ".join(words)))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(146)} for _, t in made_up]
+    root = list(range(len(sets)))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if 100 * len(x & sets[j]) >= 80 * len(x | sets[j]) and root[i] != root[j]:
+                root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+    assert 1 < len(set(root)) < len(root)
+    found = near_dup.near_duplicates(spark.createDataFrame(made_up, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+
+
 def test_repeated_passages(docs, rows, empty):
     first, want = {}, {}
     texts = {i: (t or "").encode() for i, t, *_ in rows}
