@@ -124,7 +124,7 @@ def test_sparsely_linked_copies(spark, monkeypatch):
     made_up = []
     for k in range(220):
         words = text.copy()
-        for _ in range(2):
+        for _ in range(3):
             words[rng.randrange(150)] = f"edit{k}"
         made_up.append((k, " ".join(words)))
     sets = [{tuple(t.split()[i : i + 5]) for i in range(146)} for _, t in made_up]
