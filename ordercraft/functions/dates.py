@@ -72,3 +72,10 @@ def period_predicate(
         upper = c < F.date_add(F.lit(str(end)).cast("date"), 1).cast("timestamp_ntz")
         cond = upper if cond is None else cond & upper
     return cond
+
+
+def epoch_micros(column: Column | str) -> Column:
+    """Microseconds of a zone-free timestamp since 1970, whatever the session's time zone."""
+    c = F.col(column) if isinstance(column, str) else column
+    seconds = F.datediff(c, F.lit("1970-01-01").cast("date")).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")

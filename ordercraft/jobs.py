@@ -120,13 +120,27 @@ def enriched_sheet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consolidate_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """History and workbooks merged to one row per order ID, written as the merged stage."""
-    return _write_and_read(spark, _merged(spark, folder), "merged", folder)
+    """History and workbooks merged to one row per order ID, written as the merged stage.
+
+    Beside it go the stages ``merged-sources``, rows read and kept per source,
+    and ``merged-rejected``, the workbooks left out with their headers.
+    """
+    feeds = load_feeds(spark, folder)
+    merged = _write_and_read(spark, C.consolidate(feeds), "merged", folder)
+    read = W.named_rows(feeds.sheet_files, feeds.sheet_rows)
+    _write_and_read(spark, audit.source_counts(spark, feeds.history, read, merged), "merged-sources", folder)
+    _write_and_read(spark, W.rejected_files(feeds.sheet_files, feeds.sheet_rows), "merged-rejected", folder)
+    return merged
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged orders with status and default names, undated orders dropped."""
-    return _write_and_read(spark, _final(spark, folder), "clean", folder)
+    """Merged orders with status and default names, undated orders dropped.
+
+    Rows in, kept and dropped go to the stage ``clean-counts``.
+    """
+    merged = _write_and_read(spark, _merged(spark, folder), "clean-input", folder)
+    _write_and_read(spark, audit.cleaning_audit(merged), "clean-counts", folder)
+    return _write_and_read(spark, clean(merged), "clean", folder)
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, stage: str, folder: str) -> DataFrame:
@@ -372,13 +386,13 @@ def overridden_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Customer keys of merged orders that match no customer, with order counts."""
     feeds = load_feeds(spark, folder)
-    return audit.unmatched_customer_keys(C.consolidate(feeds), _customer_lookup(feeds.customers), bound=feeds.customers)
+    return audit.unmatched_customer_keys(C.consolidate(feeds), _customer_lookup(feeds.customers))
 
 
 def unmatched_employee_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Employee keys of merged orders that match no employee, with order counts."""
     feeds = load_feeds(spark, folder)
-    return audit.unmatched_employee_keys(C.consolidate(feeds), _employee_lookup(feeds.staff), bound=feeds.staff)
+    return audit.unmatched_employee_keys(C.consolidate(feeds), _employee_lookup(feeds.staff))
 
 
 def customer_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,7 +409,7 @@ def ship_name_fallback_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Final workbook orders whose customer name came from the ship name."""
     feeds = load_feeds(spark, folder)
     final = clean(C.consolidate(feeds))
-    return audit.ship_name_fallback_rows(final, _customer_lookup(feeds.customers), bound=feeds.customers)
+    return audit.ship_name_fallback_rows(final, _customer_lookup(feeds.customers))
 
 
 def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,7 +434,7 @@ def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
         "duplicate_order_ids": n(audit.duplicate_order_report(cands)),
         "unknown_customer": n(final.where(F.col("company_name") == labels.unknown_customer)),
         "unassigned_employee": n(final.where(F.col("employee_name") == labels.unassigned_employee)),
-        "ship_name_fallback": n(audit.ship_name_fallback_rows(final, lookup, bound=feeds.customers)),
+        "ship_name_fallback": n(audit.ship_name_fallback_rows(final, lookup)),
         "undated_dropped": n(merged.where(F.col("order_date").isNull())),
         "shipped_before_ordered": n(reports.shipped_before_ordered(final)),
         "customer_key_collisions": _collisions(feeds.customers).agg(F.count_distinct("norm_key").alias("n")),

@@ -1 +1 @@
-"""Reusable DataFrame operators: joins, lookups, deduplication, reports, audits."""
+"""Reusable DataFrame operators: lookups, deduplication, reports, audits."""

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ordercraft.config import DEFAULT_LABELS, SOURCE_DB, SOURCE_SHEET, Labels
 from ordercraft.functions.dates import parse_timestamp
 from ordercraft.functions.keys import normalize_key
-from ordercraft.operators.joins import join_small
 
 COMPARED_COLUMNS = ("customer_id", "employee_id", "order_date", "shipped_date")
 
@@ -134,19 +133,19 @@ def overridden_sheet_rows(sheet_cands: DataFrame, winners: DataFrame) -> DataFra
     )
 
 
-def unmatched_customer_keys(merged: DataFrame, lookup: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+def unmatched_customer_keys(merged: DataFrame, lookup: DataFrame) -> DataFrame:
     """Customer keys of merged orders that match no dimension key."""
     keyed = merged.where(F.col("customer_id").isNotNull())
-    missing = join_small(keyed, lookup.select("customer_id"), "customer_id", how="left_anti", bound=bound)
+    missing = keyed.join(lookup.select("customer_id"), "customer_id", "left_anti")
     return missing.groupBy("source", "customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.count("company_name").alias("with_ship_name")
     )
 
 
-def unmatched_employee_keys(merged: DataFrame, lookup: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+def unmatched_employee_keys(merged: DataFrame, lookup: DataFrame) -> DataFrame:
     """Employee keys of merged orders that match no employee."""
     keyed = merged.where(F.col("employee_id").isNotNull())
-    missing = join_small(keyed, lookup.select("employee_id"), "employee_id", how="left_anti", bound=bound)
+    missing = keyed.join(lookup.select("employee_id"), "employee_id", "left_anti")
     return missing.groupBy("source", "employee_id").agg(F.count(F.lit(1)).alias("orders"))
 
 
@@ -178,11 +177,11 @@ def parsed_dates(rows: DataFrame) -> DataFrame:
     return texts.select("raw_text", parse_timestamp("raw_text").alias("parsed"))
 
 
-def ship_name_fallback_rows(final: DataFrame, lookup: DataFrame, labels: Labels = DEFAULT_LABELS, bound: DataFrame | None = None) -> DataFrame:
+def ship_name_fallback_rows(final: DataFrame, lookup: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
     """Workbook orders whose customer name came from the ship name."""
     sheet = final.where(F.col("source") == SOURCE_SHEET)
     names = lookup.select("customer_id", F.col("company_name").alias("_looked_up"))
-    joined = join_small(sheet, names, "customer_id", how="left", bound=bound)
+    joined = sheet.join(names, "customer_id", "left")
     return joined.where(
         F.col("_looked_up").isNull() & (F.col("company_name") != F.lit(labels.unknown_customer))
     ).select(*final.columns)

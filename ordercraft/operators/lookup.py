@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ordercraft.functions.keys import normalize_key
 from ordercraft.functions.names import full_name
-from ordercraft.operators.joins import join_small
 
 
 def customer_lookup(customers: DataFrame) -> DataFrame:
@@ -62,12 +61,12 @@ def add_names(
     """Add ``company_name`` and ``employee_name`` by left joins on normalised keys.
 
     With ``fallback`` the named column fills a missing customer name (the
-    workbook ship name).  The dimensions are broadcast only when their raw
-    tables are proven small; otherwise both sides shuffle and adaptive
-    execution splits the hot customer's partition.
+    workbook ship name).  Spark broadcasts a dimension below its size threshold;
+    otherwise both sides shuffle and adaptive execution splits the hot
+    customer's partition.
     """
-    names = join_small(orders, customer_lookup(customers), "customer_id", bound=customers)
-    names = join_small(names, employee_lookup(staff), "employee_id", bound=staff)
+    names = orders.join(customer_lookup(customers), "customer_id", "left")
+    names = names.join(employee_lookup(staff), "employee_id", "left")
     if fallback is not None:
         names = names.withColumn("company_name", F.coalesce(F.col("company_name"), F.col(fallback)))
     return names

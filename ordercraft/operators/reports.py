@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercraft.config import DEFAULT_LABELS, Labels
-from ordercraft.functions.dates import day_of, month_end, period_predicate
+from ordercraft.functions.dates import day_of, epoch_micros, month_end, period_predicate
 from ordercraft.functions.status import percent
 from ordercraft.plans.clean import newest_first, publish_order
 
@@ -249,10 +249,7 @@ def customer_activity_span(final: DataFrame) -> DataFrame:
     the ranking key is (order time descending, order ID ascending).
     """
     keyed = final.where(F.col("customer_id").isNotNull())
-    recency = F.struct(
-        F.timestamp_diff("MICROSECOND", F.col("order_date"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
-        F.col("order_id"),
-    )
+    recency = F.struct(-epoch_micros("order_date"), F.col("order_id"))
     g = keyed.groupBy("customer_id").agg(
         F.min_by("company_name", recency).alias("company_name"),
         F.count(F.lit(1)).alias("orders"),

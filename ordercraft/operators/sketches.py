@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from ordercraft.functions.dates import month_end
 
 
-def approx_distinct_customers_monthly(final: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customer keys per month.
+def approx_distinct_customers_monthly(final: DataFrame, log_buckets: int = 15) -> DataFrame:
+    """HyperLogLog estimate of distinct customer keys per month.
 
-    With ``rsd=0.01`` the relative standard error is 1%, so a 5% tolerance is
-    five standard errors; small months are counted exactly by the sketch's
-    sparse mode.
+    With ``2 ** 15`` buckets the relative standard error is below 1%, so a 5%
+    tolerance is over five standard errors.  Small months are as good as exact:
+    until a sketch fills up it keeps a list of long hashes.
     """
     return (
         final.where(F.col("customer_id").isNotNull())
         .groupBy(month_end("order_date").alias("month_end"))
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_buckets)).cast("double").alias("est_customers"))
     )
 
 

@@ -115,8 +115,19 @@ def add_names_to_winners(best: DataFrame, feeds: OrderFeeds) -> DataFrame:
 
 
 def consolidate_ranked(feeds: OrderFeeds, aliases: dict[str, str] = HEADER_ALIASES) -> DataFrame:
-    """Merged orders with their ranking columns (file_id, row_no, loaded_at)."""
-    return add_names_to_winners(winners(candidates(feeds, aliases)), feeds)
+    """Merged orders with their ranking columns (file_id, row_no, loaded_at).
+
+    The history holds each order ID once, never null, and always wins.  So its
+    rows pass through as they are, workbook rows are ranked among themselves,
+    and those whose order ID the history has are dropped: of the history only
+    the IDs are shuffled.
+    """
+    if feeds.history is None or not feeds.has_sheets:
+        return add_names_to_winners(winners(candidates(feeds, aliases)), feeds)
+    history = conform_history(feeds.history)
+    sheets = winners(sheet_candidates(conformed_sheet(feeds.sheet_files, feeds.sheet_rows, aliases, distinct=False)))
+    new = sheets.join(history.select("order_id"), "order_id", "left_anti")
+    return add_names_to_winners(history.unionByName(new), feeds)
 
 
 def consolidate(feeds: OrderFeeds, aliases: dict[str, str] = HEADER_ALIASES) -> DataFrame:

@@ -3,9 +3,10 @@
 The stored table is a base version plus change sets.  Every merge (a batch of
 files, or a streaming micro-batch) writes only its own best-ranked rows as a
 new change set, so its cost follows the batch, not the table.  Readers merge
-the base with the change sets written after it, keeping per order ID the
+the base with the change sets it does not contain, keeping per order ID the
 best row under the consolidation ranking; ``compact`` folds the change sets
-into a new base.
+into a new base.  Each base comes with a list of the change sets in it, so one
+that another writer commits during a compaction is still read.
 
 The ranking is a total order on rows, so merging is associative and
 idempotent: any cut-off, any batching, a replayed batch, or a change set
@@ -13,8 +14,8 @@ left half-written by a stopped run (every row in it is a valid candidate)
 all read back as the table a full consolidation gives.
 
 Layout under the table folder (each a versioned stage, see
-``sources.stages``): ``base``, ``changes`` and ``files`` (the IDs of merged
-workbooks).
+``sources.stages``): ``base``, ``changes``, ``folded`` (which change sets a
+base contains) and ``files`` (the IDs of merged workbooks).
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from ordercraft.plans.consolidate import (
     rank_order,
     sheet_candidates,
 )
-from ordercraft.sources.stages import committed_versions, current_version, read_stage, write_stage
+from ordercraft.sources.stages import committed_versions, current_version, new_version_path, read_stage, write_stage
 from ordercraft.sources.tables import MERGED, MERGED_COLUMNS, OrderFeeds
 from ordercraft.sources.workbooks import conformed_sheet
 
@@ -46,6 +47,7 @@ STORED = StructType(
         StructField("row_no", IntegerType()),
     ]
 )
+FOLDED = "base string, change_set string"
 FILE_LOG = StructType([StructField("file_id", LongType())])
 
 
@@ -82,16 +84,29 @@ def changes_path(table: str) -> str:
     return _part(table, "changes")
 
 
-def read_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The stored rows with their ranking columns, one per order ID."""
+def _write_base(spark: SparkSession, rows: DataFrame, table: str, contained: list[str]) -> str:
+    """Write a new base that stands for the change sets ``contained``; their list is there before the base is."""
+    path = new_version_path(_part(table, "base"))
+    names = [(_name(path), _name(c)) for c in contained]
+    write_stage(spark.createDataFrame(names, FOLDED), _part(table, "folded"))
+    return write_stage(rows, _part(table, "base"), path=path)
+
+
+def _rows_of(spark: SparkSession, table: str, changes: list[str]) -> DataFrame:
+    """Rows of the current base and those of ``changes`` that it does not contain."""
     base_version = current_version(spark, _part(table, "base"))
     if base_version is None:
         raise FileNotFoundError(f"no stored consolidated table at {table}")
+    lists = spark.read.schema(FOLDED).parquet(*committed_versions(spark, _part(table, "folded")))
+    contained = {r["change_set"] for r in lists.where(F.col("base") == _name(base_version)).collect()}
     base = spark.read.schema(STORED).parquet(base_version)
-    changes = _versions_after(spark, table, "changes", base_version)
-    if not changes:
-        return base
-    return merge_rows(base, spark.read.schema(STORED).parquet(*changes))
+    changes = [c for c in changes if _name(c) not in contained]
+    return merge_rows(base, spark.read.schema(STORED).parquet(*changes)) if changes else base
+
+
+def read_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The stored rows with their ranking columns, one per order ID."""
+    return _rows_of(spark, table, committed_versions(spark, changes_path(table)))
 
 
 def read_consolidated(spark: SparkSession, table: str) -> DataFrame:
@@ -127,11 +142,12 @@ def build(
     if not with_files:
         files = files.limit(0)
     rows = merge_rows(history, ranked_sheet_rows(feeds, files))
+    earlier = committed_versions(spark, changes_path(table))
     if as_changes:
-        version = write_stage(rows.limit(0), _part(table, "base"))
+        version = _write_base(spark, rows.limit(0), table, earlier)
         write_stage(rows, _part(table, "changes"))
     else:
-        version = write_stage(rows, _part(table, "base"))
+        version = _write_base(spark, rows, table, earlier)
     write_stage(files.select("file_id"), _part(table, "files"))
     return version
 
@@ -167,9 +183,9 @@ def upsert_rows(spark: SparkSession, table: str, incoming: DataFrame) -> str:
 
 def compact(spark: SparkSession, table: str) -> str:
     """Fold the change sets into a new base (and carry the file log over)."""
-    rows = read_rows(spark, table)
+    changes = committed_versions(spark, changes_path(table))
     files = merged_files(spark, table)
-    version = write_stage(rows, _part(table, "base"))
+    version = _write_base(spark, _rows_of(spark, table, changes), table, changes)
     write_stage(files, _part(table, "files"))
     return version
 

@@ -55,9 +55,13 @@ def write_stage(
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
     options: dict[str, str] | None = None,
+    path: str | None = None,
 ) -> str:
-    """Write ``df`` as the new version of ``table``; returns the version folder."""
-    path = new_version_path(table)
+    """Write ``df`` as the new version of ``table``; returns the version folder.
+
+    ``path`` is that folder if its name was needed before (see ``new_version_path``).
+    """
+    path = path or new_version_path(table)
     writer = df.write.format(fmt).mode("errorifexists")
     if options:
         writer = writer.options(**options)

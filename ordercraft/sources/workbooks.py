@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ordercraft.config import HEADER_ALIASES, REQUIRED_SHEET_COLUMNS, SECONDARY_HEADERS, SHEET_COLUMNS
 from ordercraft.functions.dates import parse_timestamp
 from ordercraft.functions.keys import clean_cell, normalize_key
-from ordercraft.operators.joins import join_small
 
 
 def _alias_map(aliases: dict[str, str]) -> Column:
@@ -70,7 +69,7 @@ def rejected_files(sheet_files: DataFrame, sheet_rows: DataFrame, aliases: dict[
     rejected = file_layouts(sheet_files, aliases).where(F.col("reason").isNotNull())
     # Only the rows of rejected files are counted: a semi join on their IDs
     # (at most one per landed file) runs before the aggregation.
-    rows = join_small(sheet_rows.select("file_id"), rejected.select("file_id"), "file_id", how="left_semi", bound=sheet_files)
+    rows = sheet_rows.select("file_id").join(rejected.select("file_id"), "file_id", "left_semi")
     counts = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("data_rows"))
     return (
         rejected.join(counts, "file_id", "left")
@@ -112,7 +111,7 @@ def named_rows(
     """
     layouts = accepted_layouts(sheet_files, aliases)
     rows = sheet_rows.dropDuplicates(["file_id", "row_no"]) if distinct else sheet_rows
-    joined = join_small(rows, layouts, "file_id", how="inner", bound=sheet_files)
+    joined = rows.join(layouts, "file_id")
     return joined.select(
         "file_id",
         "row_no",

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ordercraft.config import DEFAULT_LABELS, Labels
+from ordercraft.functions.dates import epoch_micros
 from ordercraft.functions.status import delivery_status, percent
 from ordercraft.plans import incremental as I
 from ordercraft.sources.stages import current_version, read_stage, write_stage
@@ -41,10 +42,7 @@ def _cells(changes: DataFrame, labels: Labels) -> DataFrame:
     return changes.select(
         "order_id",
         F.col("_priority").alias("prio"),
-        F.coalesce(
-            F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("loaded_at")),
-            F.lit(_NONE).cast("bigint"),
-        ).alias("loaded"),
+        F.coalesce(epoch_micros("loaded_at"), F.lit(_NONE).cast("bigint")).alias("loaded"),
         F.coalesce("file_id", F.lit(_NONE).cast("bigint")).alias("file_id"),
         F.coalesce("row_no", F.lit(_NONE)).alias("row_no"),
         F.when(dated, F.last_day("order_date")).alias("month_end"),
@@ -119,7 +117,7 @@ def start_cell_counts(
             .unionByName(summed)
             .groupBy("month_end", "status")
             .agg(F.sum("volume").cast("bigint").alias("volume"))
-            .where(F.col("volume") != 0)
+            # Counts of zero stay: they carry the last batch applied.
             .withColumn("upto", F.lit(batch_id).cast("bigint"))
         )
         write_stage(merged, counts_table)

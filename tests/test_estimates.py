@@ -82,3 +82,11 @@ def test_long_chain_is_one_component(spark, scratch_dir):
     rows = components(links, f"{scratch_dir}/rounds").collect()
     assert len(rows) == 401 and {r.root for r in rows} == {0}
     assert len(os.listdir(f"{scratch_dir}/rounds")) <= 16
+
+
+def test_small_months_are_estimated_exactly(spark):
+    made_up = spark.range(3000).select(
+        F.expr("cast(id as string)").alias("customer_id"),
+        F.expr("timestamp_ntz'1900-01-15 00:00:00' + make_ym_interval(0, cast(id % 200 as int))").alias("order_date"),
+    )
+    assert {r.est_customers for r in approx_distinct_customers_monthly(made_up).collect()} == {15.0}

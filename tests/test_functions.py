@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ordercraft.functions import full_name, normalize_key, parse_timestamp, percent
+from ordercraft.operators.reports import customer_activity_span
 
 
 def _one_col(spark, values, dtype=StringType()):
@@ -95,3 +96,16 @@ def test_full_name_and_percent(spark):
     assert rows[0]["n"] == " Ada Stone" and rows[0]["p"] == 25.0
     assert rows[1]["n"] is None and rows[1]["p"] == 0.0
     assert df.select(F.lit(1)).count() == 2
+
+
+def test_latest_name_does_not_depend_on_summer_time(spark):
+    # Made-up orders in the hour that Paris clocks skip.
+    rows = [("1", "C", "Early", "2025-03-30 02:45:00"), ("2", "C", "Late", "2025-03-30 03:15:00")]
+    orders = spark.createDataFrame(rows, "order_id string, customer_id string, company_name string, t string")
+    orders = orders.withColumn("order_date", F.col("t").cast("timestamp_ntz"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+        assert customer_activity_span(orders).first().company_name == "Late"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

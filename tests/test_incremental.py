@@ -46,3 +46,13 @@ def test_compaction_and_replayed_changes(spark, data_dir, scratch_dir):
     assert _sorted(I.read_consolidated(spark, table)) == _sorted(consolidate(feeds))
     I.compact(spark, table)
     assert _sorted(I.read_consolidated(spark, table)) == _sorted(consolidate(feeds))
+
+
+def test_changes_committed_during_a_compaction_are_read(spark, data_dir, scratch_dir):
+    feeds = load_feeds(spark, f"{data_dir}/odd")
+    table = f"{scratch_dir}/t"
+    I.build(spark, feeds, table, cutoff="2000-01-01")
+    late = I.new_version_path(I.changes_path(table))  # begun before the compaction, committed after it
+    I.compact(spark, table)
+    I.write_stage(I.ranked_sheet_rows(feeds, feeds.sheet_files), I.changes_path(table), path=late)
+    assert _sorted(I.read_consolidated(spark, table)) == _sorted(consolidate(feeds))

@@ -60,3 +60,19 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     # Columns no step of the report needs are never read.
     for unused in ("required_date", "hire_date", "title", "company_name"):
         assert unused not in plan
+
+
+def test_consolidation_shuffles_only_ids_of_the_history(spark, data_dir):
+    """Workbook rows are matched with a scan of the history's IDs; its other columns are never ranked."""
+    plan = _plan(consolidate(load_feeds(spark, f"{data_dir}/sf0.001")))
+    assert "ReadSchema: struct<order_id:bigint>" in plan[plan.index("LeftAnti") :]
+    assert all("row_no" in line for line in plan.splitlines() if " Sort [order_id" in line)
+
+
+def test_building_a_query_starts_no_job(spark, data_dir):
+    feeds = load_feeds(spark, f"{data_dir}/sf0.001")
+    spark.sparkContext.setJobGroup("building", "building a plan")
+    consolidate(feeds)
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not started

@@ -1,19 +1,10 @@
-from ordercraft.operators.joins import fits
 from ordercraft.session import checkpoint_dir, work_dir
 
 
-def test_fits_bounds_rows_and_bytes(spark):
-    small = spark.createDataFrame([("k1", "a" * 10), ("k2", None)], "k string, v string")
-    assert fits(small, max_rows=2, max_bytes=100)
-    assert not fits(small, max_rows=1, max_bytes=100)
-    assert not fits(small, max_rows=10, max_bytes=10)
-    assert fits(spark.range(5), max_rows=5, max_bytes=40)
-    assert not fits(spark.range(5), max_rows=5, max_bytes=39)
-
-
 def test_work_dir_lives_under_the_session_checkpoint_folder(spark):
     base = checkpoint_dir(spark)
-    assert base == spark.sparkContext.getCheckpointDir()
+    # The configured folder itself, above the one Spark makes for each application.
+    assert spark.sparkContext.getCheckpointDir().removeprefix("file:").startswith(base.removeprefix("file:"))
     a, b = work_dir(spark, "job", "/data/x"), work_dir(spark, "job", "/data/y")
     assert a.startswith(base.rstrip("/") + "/ordercraft/job/") and a != b
     assert work_dir(spark, "job", "/data/x") == a
