@@ -44,8 +44,8 @@ def _final(spark: SparkSession, folder: str) -> DataFrame:
     return clean(_merged(spark, folder))
 
 
-def _sheet_named(spark: SparkSession, folder: str) -> DataFrame:
-    return W.named_rows(read_raw(spark, folder, "sheet_files"), read_raw(spark, folder, "sheet_rows"))
+def _sheet_named(spark: SparkSession, folder: str, distinct: bool = True) -> DataFrame:
+    return W.named_rows(read_raw(spark, folder, "sheet_files"), read_raw(spark, folder, "sheet_rows"), distinct=distinct)
 
 
 # --- extraction and conforming -------------------------------------------
@@ -88,12 +88,12 @@ def conformed_sheet(spark: SparkSession, folder: str) -> DataFrame:
 def normalized_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct raw key text of every feed with its normalised form."""
     feeds = load_feeds(spark, folder)
-    return audit.normalized_keys(feeds.history, feeds.customers, feeds.staff, _sheet_named(spark, folder))
+    return audit.normalized_keys(feeds.history, feeds.customers, feeds.staff, _sheet_named(spark, folder, distinct=False))
 
 
 def parsed_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct workbook date text with the timestamp it parses to."""
-    return audit.parsed_dates(_sheet_named(spark, folder))
+    return audit.parsed_dates(_sheet_named(spark, folder, distinct=False))
 
 
 def customer_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercraft.config import DEFAULT_LABELS, Labels
@@ -100,26 +100,26 @@ def top_customers(filtered: DataFrame, n: int = 10) -> DataFrame:
     return orders_per_customer(filtered).orderBy(F.desc("volume"), F.asc("company_name")).limit(n)
 
 
-def keep_top(filtered: DataFrame, n: int = 10) -> DataFrame:
-    """Rows of the selection whose customer name is among the top ``n``.
+def _top_cells(filtered: DataFrame, part: Column, name: str, n: int) -> DataFrame:
+    """Orders of the top ``n`` customer names by ``part``, from one pass over the orders.
 
-    The top list has at most ``n`` rows, so broadcasting it is always safe.
+    The top names are chosen from the counted cells, which a name brings along
+    as a list: one entry per status or month.
     """
-    names = top_customers(filtered, n).select("company_name")
-    return filtered.join(F.broadcast(names), "company_name", "left_semi")
+    cells = filtered.groupBy("company_name", part.alias(name)).agg(F.count(F.lit(1)).alias("volume"))
+    names = cells.groupBy("company_name").agg(
+        F.sum("volume").alias("total"), F.collect_list(F.struct(name, "volume")).alias("cells")
+    )
+    top = names.orderBy(F.desc("total"), F.asc("company_name")).limit(n)
+    return top.select("company_name", F.inline("cells")).orderBy("company_name", name)
 
 
 def top_customers_by_status(filtered: DataFrame, n: int = 10) -> DataFrame:
-    return count_by(keep_top(filtered, n), "company_name", "status").orderBy("company_name", "status")
+    return _top_cells(filtered, F.col("status"), "status", n)
 
 
 def top_customers_monthly_volume(filtered: DataFrame, n: int = 10) -> DataFrame:
-    top = keep_top(filtered, n)
-    return (
-        top.groupBy("company_name", month_end("order_date").alias("month_end"))
-        .agg(F.count(F.lit(1)).alias("volume"))
-        .orderBy("company_name", "month_end")
-    )
+    return _top_cells(filtered, month_end("order_date"), "month_end", n)
 
 
 def employee_volume(filtered: DataFrame) -> DataFrame:

@@ -76,3 +76,9 @@ def test_building_a_query_starts_no_job(spark, data_dir):
     started = spark.sparkContext.statusTracker().getJobIdsForGroup("building")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert not started
+
+
+def test_top_customer_reports_consolidate_once(spark, data_dir):
+    final = clean(consolidate(load_feeds(spark, f"{data_dir}/sf0.001")))
+    for report in (R.top_customers_by_status, R.top_customers_monthly_volume):
+        assert _plan(report(final)).count("LeftAnti") == 1
