@@ -398,7 +398,8 @@ def late_shipments(filtered: DataFrame, days: int = 7, labels: Labels = DEFAULT_
     """Per order month, delivered orders and those shipped more than ``days`` days late.
 
     The delay is whole calendar days from the order day to the shipped day;
-    shipments dated before the order count as not late.
+    shipments dated before the order count as not late, and enter the average
+    with their negative delay.
     """
     delay = F.datediff(day_of("shipped_date"), day_of("order_date"))
     g = (

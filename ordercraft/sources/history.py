@@ -31,29 +31,39 @@ def key_range_predicates(column: str, lo: int | None, hi: int | None, n: int) ->
     return preds
 
 
+def history_statement(table: str, columns: dict[str, str] | None = None) -> str:
+    """The statement that reads the order table, its columns renamed to ours.
+
+    ``columns`` maps our names to the database's, for example
+    ``{"order_id": "OrderID"}``; the others are taken to be the same.
+    """
+    names = columns or {}
+    return f"SELECT {', '.join(f'{names.get(c, c)} AS {c}' for c in HISTORY_COLUMNS)} FROM {table}"
+
+
 def read_history_jdbc(
     spark: SparkSession,
     url: str,
     table: str,
     properties: dict[str, str] | None = None,
     num_ranges: int = 8,
-    key: str = "order_id",
+    columns: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read the order table of a database in ``num_ranges`` parallel key ranges.
 
     Timestamps are read without zone (``preferTimestampNTZ``) and columns are
-    cast to the declared schema.
+    cast to the declared schema.  ``columns`` is that of ``history_statement``.
     """
     props = {"preferTimestampNTZ": "true", **(properties or {})}
-    cols = ", ".join(HISTORY_COLUMNS)
+    statement = history_statement(table, columns)
     bounds = (
         spark.read.format("jdbc")
-        .options(url=url, query=f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}", **props)
+        .options(url=url, query=f"SELECT MIN(order_id) AS lo, MAX(order_id) AS hi FROM ({statement}) t", **props)
         .load()
         .first()
     )
-    preds = key_range_predicates(key, bounds["lo"], bounds["hi"], num_ranges)
-    df = spark.read.jdbc(url, f"(SELECT {cols} FROM {table}) t", predicates=preds, properties=props)
+    preds = key_range_predicates("order_id", bounds["lo"], bounds["hi"], num_ranges)
+    df = spark.read.jdbc(url, f"({statement}) t", predicates=preds, properties=props)
     return _declared(df)
 
 

@@ -122,3 +122,40 @@ def test_report_set(final):
     assert out["rows"].count() == 4
     assert out["top_customers"].count() == 3
     out["rows"].unpersist()
+
+
+DAY = dt.date
+JAN, MAR = DAY(2024, 1, 31), DAY(2024, 3, 31)
+EXPECTED = {
+    R.monthly_kpis: [(JAN, 3, 2, 1, 66.6667), (MAR, 4, 2, 2, 50.0)],
+    R.yearly_kpis: [(2024, 7, 4, 57.1429, 5)],
+    R.monthly_status_pivot: [(JAN, 2, 1, 3), (MAR, 2, 2, 4)],
+    R.kpis_by_source: [("db", 3, 2, 66.6667, DAY(2024, 1, 5), DAY(2024, 3, 1)), ("sheet", 4, 2, 50.0, DAY(2024, 1, 5), MAR)],
+    R.employee_kpis: [
+        ("Ada Stone", 2, 2, 100.0, 1, D(2024, 1, 5)),
+        ("Cy Marsh", 1, 1, 100.0, 1, D(2024, 3, 10)),
+        ("Non Assigné", 4, 1, 25.0, 3, D(2024, 3, 31)),
+    ],
+    R.customer_delivery_rates: [
+        ("Alpha Foods", 2, 2, 100.0, D(2024, 1, 5), D(2024, 1, 5)),
+        ("Bravo Trading", 1, 0, 0.0, D(2024, 1, 31, 23, 30), D(2024, 1, 31, 23, 30)),
+        ("Café, Ltd", 1, 1, 100.0, D(2024, 3, 10), D(2024, 3, 10)),
+        ("Client Inconnu", 2, 1, 50.0, D(2024, 3, 1), D(2024, 3, 31)),
+        ("Dock Nine", 1, 0, 0.0, D(2024, 3, 10), D(2024, 3, 10)),
+    ],
+    R.customer_activity_span: [
+        ("ALPHA", "Alpha Foods", 2, DAY(2024, 1, 5), DAY(2024, 1, 5), 1),
+        ("BRAVO", "Bravo Trading", 1, JAN, JAN, 1),
+        ("CAFE", "Café, Ltd", 1, DAY(2024, 3, 10), DAY(2024, 3, 10), 1),
+        ("GHOST", "Client Inconnu", 1, DAY(2024, 3, 1), DAY(2024, 3, 1), 1),
+        ("NEW", "Dock Nine", 1, DAY(2024, 3, 10), DAY(2024, 3, 10), 1),
+    ],
+    R.shipped_before_ordered: [("103", "db", "Client Inconnu", D(2024, 3, 1), D(2024, 2, 28), 2)],
+    R.late_shipments: [(JAN, 2, 0, 0.0, 2.5, 4), (MAR, 2, 0, 0.0, 0.0, 2)],
+}
+
+
+@pytest.mark.parametrize("report", EXPECTED, ids=lambda r: r.__name__)
+def test_reports_by_hand(final, report):
+    rows = [tuple(round(v, 4) if isinstance(v, float) else v for v in r) for r in report(final).collect()]
+    assert sorted(rows) == EXPECTED[report]

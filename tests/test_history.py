@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from ordercraft.sources.history import key_range_predicates, read_history
+from ordercraft.sources.history import history_statement, key_range_predicates, read_history
 from ordercraft.sources.tables import read_raw
 
 
@@ -20,3 +20,12 @@ def test_history_extract_reads_whole_table(spark, data_dir):
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.agg(F.count_distinct("order_id")).first()[0] == got.count()
+
+
+def test_statement_renames_the_database_columns(spark, data_dir):
+    names = {"order_id": "OrderID", "customer_id": "CustomerID"}
+    orders = read_history(spark, f"{data_dir}/sf0.001")
+    orders.withColumnsRenamed(names).createOrReplaceTempView("database_orders")
+    got = spark.sql(history_statement("database_orders", names))
+    assert "OrderID AS order_id" in history_statement("database_orders", names)
+    assert got.columns == orders.columns and got.exceptAll(orders).count() == 0
