@@ -411,3 +411,42 @@ SELECT employee_name, company_name, count(*) AS orders, count(*) FILTER (WHERE s
   count(*) FILTER (WHERE status = 'Livré') * 100.0 / count(*) AS delivered_pct
 FROM final GROUP BY ALL
 """)
+
+OPEN_ORDERS_MONTHLY_SQL = _q("""
+SELECT last_day(m.day) AS month_end,
+  (SELECT count(*) FROM final f WHERE CAST(f.order_date AS DATE) <= last_day(m.day)
+    AND (f.shipped_date IS NULL OR CAST(f.shipped_date AS DATE) > last_day(m.day))) AS open_orders
+FROM (SELECT CAST(unnest(generate_series(date_trunc('month', min(order_date)), max(order_date), INTERVAL 1 MONTH)) AS DATE) AS day
+  FROM final) m
+""")
+CUSTOMER_RETENTION_COHORTS_SQL = _q(""", firsts AS (
+  SELECT customer_id, min(order_date) AS first_order FROM final WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+cohorts AS (SELECT last_day(first_order) AS cohort_month, count(*) AS cohort_size FROM firsts GROUP BY 1),
+again AS (
+  SELECT last_day(first_order) AS cohort_month, CAST(date_diff('month', first_order, order_date) AS INTEGER) AS months_since,
+    count(DISTINCT customer_id) AS customers
+  FROM final JOIN firsts USING (customer_id) GROUP BY 1, 2
+)
+SELECT cohort_month, months_since, cohort_size, customers, customers * 100.0 / cohort_size AS retained_pct
+FROM again JOIN cohorts USING (cohort_month)
+""")
+
+# The chain over the history as the change log leaves it.
+_CHANGED = f"""WITH latest AS (
+  SELECT order_id, arg_max(c, change_id) AS c FROM order_changes c GROUP BY order_id
+),
+changed_history AS (
+  SELECT order_id, customer_id, employee_id, order_date, shipped_date FROM order_history
+  WHERE order_id NOT IN (SELECT order_id FROM latest)
+  UNION ALL
+  SELECT order_id, c.customer_id, c.employee_id, c.order_date, c.shipped_date FROM latest WHERE c.op <> 'delete'
+),
+{CONSOLIDATION_CTES.replace("FROM order_history", "FROM changed_history")}
+SELECT {_FINAL_COLS} FROM final"""
+APPLY_HISTORY_CHANGES_SQL = _CHANGED
+ORDER_STATUS_CHANGES_SQL = f"""
+SELECT order_id, a.status AS old_status, b.status AS new_status, a.source AS old_source, b.source AS new_source
+FROM ({CLEAN_ORDERS_SQL}) a JOIN ({_CHANGED}) b USING (order_id)
+WHERE a.status <> b.status OR a.source <> b.source
+"""

@@ -2,7 +2,8 @@
 
 Every function takes ``(spark, folder)``, where ``folder`` holds the raw
 Parquet tables ``customer_ref``, ``staff_ref``, ``order_history``,
-``sheet_files`` and ``sheet_rows``, and returns a DataFrame.  Jobs that write
+``sheet_files`` and ``sheet_rows`` (and, for the jobs that read them,
+``order_changes`` and ``workbook_files``), and returns a DataFrame.  Jobs that write
 (stages, exports, upserts, streams) put their tables under the session's
 shared ``spark.checkpoint.dir``.
 
@@ -12,6 +13,8 @@ statuses) unless their docstring names other parameters.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +24,16 @@ from ordercraft.operators.clusters import identity_clusters
 from ordercraft.operators.lookup import customer_key_collisions as _collisions
 from ordercraft.operators.lookup import customer_lookup as _customer_lookup
 from ordercraft.operators.lookup import employee_lookup as _employee_lookup
+from ordercraft.plans import changes
 from ordercraft.plans import consolidate as C
 from ordercraft.plans import publish as P
-from ordercraft.plans.clean import clean
+from ordercraft.plans.clean import clean, newest_first
 from ordercraft.session import checkpoint_dir, work_dir
 from ordercraft.sources import workbooks as W
+from ordercraft.sources import xlsx as X
 from ordercraft.sources.history import read_history
-from ordercraft.sources.tables import MERGED_COLUMNS, load_feeds, read_raw
+from ordercraft.sources.stages import read_stage, write_stage
+from ordercraft.sources.tables import MERGED, MERGED_COLUMNS, load_feeds, read_raw
 
 # Parameters of the parameterised jobs.
 FILTER_START, FILTER_END, FILTER_STATUS = "2025-01-01", "2025-12-31", DEFAULT_LABELS.delivered
@@ -69,8 +75,6 @@ def rejected_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """Workbooks without an order-ID or customer column, written to a quarantine table."""
     rejected = W.rejected_files(read_raw(spark, folder, "sheet_files"), read_raw(spark, folder, "sheet_rows"))
     table = work_dir(spark, "quarantine", folder)
-    from ordercraft.sources.stages import read_stage, write_stage
-
     write_stage(rejected, table)
     return read_stage(spark, table)
 
@@ -144,8 +148,6 @@ def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, stage: str, folder: str) -> DataFrame:
-    from ordercraft.sources.stages import read_stage, write_stage
-
     table = work_dir(spark, stage, folder)
     write_stage(df, table)
     return read_stage(spark, table, schema=df.schema)
@@ -176,8 +178,6 @@ def optional_feed_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders written partitioned by order year, read back."""
-    from ordercraft.sources.stages import read_stage
-
     table = work_dir(spark, "by-year", folder)
     P.publish_by_year(_final(spark, folder), table)
     df = read_stage(spark, table)
@@ -202,6 +202,53 @@ def latest_orders(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_orders(_final(spark, folder), 100)
 
 
+def workbook_file_reader(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed .xlsx workbooks as one record per sheet row."""
+    return X.workbook_records(read_raw(spark, folder, "workbook_files"))
+
+
+def refresh_from_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole refresh with the landed .xlsx workbooks themselves as workbook feed.
+
+    Beside the merged, clean and final stages go ``workbooks-unreadable`` and
+    ``workbooks-rejected``, the files left out, ``workbooks-sources``, rows read
+    and kept per source, and ``workbooks-counts``, rows kept and dropped by cleaning.
+    """
+    files = read_raw(spark, folder, "workbook_files")
+    records = _write_and_read(spark, X.workbook_records(files), "workbooks-records", folder)
+    _write_and_read(spark, X.unreadable_files(files, records), "workbooks-unreadable", folder)
+    sheet_files, sheet_rows = X.workbook_tables(files, records)
+    _write_and_read(spark, W.rejected_files(sheet_files, sheet_rows), "workbooks-rejected", folder)
+    feeds = replace(load_feeds(spark, folder, with_sheets=False), sheet_files=sheet_files, sheet_rows=sheet_rows)
+    root = work_dir(spark, "workbooks-refresh", folder)
+    P.refresh(spark, feeds, root)
+    merged = read_stage(spark, f"{root}/{P.MERGED_STAGE}", schema=MERGED)
+    read = W.named_rows(sheet_files, sheet_rows)
+    _write_and_read(spark, audit.source_counts(spark, feeds.history, read, merged), "workbooks-sources", folder)
+    _write_and_read(spark, audit.cleaning_audit(merged), "workbooks-counts", folder)
+    return P.read_final(spark, f"{root}/{P.FINAL_STAGE}")
+
+
+# The log is merged in two batches, cut at this commit time; the result does not depend on it.
+CHANGES_SPLIT = "2026-10-01 00:00:00"
+
+
+def apply_history_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The final table, brought up to date from the database's change log in two batches."""
+    feeds, table = load_feeds(spark, folder), work_dir(spark, "changed", folder)
+    log = read_raw(spark, folder, "order_changes")
+    early = F.col("changed_at") < F.lit(CHANGES_SPLIT).cast("timestamp_ntz")
+    changes.build(spark, feeds, table)
+    changes.merge(spark, feeds, table, log.where(early), "early")
+    changes.merge(spark, feeds, table, log.where(~early), "late")
+    return newest_first(changes.read_changed(spark, table))
+
+
+def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose delivery status or winning source the change log alters."""
+    return changes.status_changes(load_feeds(spark, folder), read_raw(spark, folder, "order_changes"))
+
+
 # --- reports ---------------------------------------------------------------
 
 
@@ -345,6 +392,16 @@ def kpis_filter_grid(spark: SparkSession, folder: str) -> DataFrame:
     return reports.kpis_filter_grid(_final(spark, folder))
 
 
+def open_orders_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders still waiting to be shipped at the end of each month."""
+    return reports.open_orders_monthly(_final(spark, folder))
+
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by month of first order, with the share that orders in each later month."""
+    return reports.customer_retention_cohorts(_final(spark, folder))
+
+
 # --- audits ------------------------------------------------------------------
 
 

@@ -419,3 +419,64 @@ def employee_customer_pairs(filtered: DataFrame, labels: Labels = DEFAULT_LABELS
     """Orders and deliveries per (employee name, customer name) pair that occurs."""
     g = filtered.groupBy("employee_name", "company_name").agg(*_rate_columns(labels))
     return g.select("employee_name", "company_name", "orders", "delivered", percent("delivered", "orders").alias("delivered_pct"))
+
+
+def open_orders_monthly(final: DataFrame) -> DataFrame:
+    """Orders placed but not yet shipped at the end of each month.
+
+    Orders are first counted per month placed and month shipped.  Each of
+    these few cells opens in one month and closes in a later one, so a running
+    sum over the months gives the backlog without repeating an order per month.
+    """
+    cells = final.groupBy(month_end("order_date").alias("placed"), month_end("shipped_date").alias("shipped")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    span = cells.agg(F.min("placed").alias("first"), F.max("placed").alias("last"))
+    months = span.select(
+        F.explode(F.sequence(F.trunc("first", "MM"), F.col("last"), F.expr("interval 1 month"))).alias("day")
+    ).select(F.last_day("day").alias("month_end"), F.lit(0).cast("bigint").alias("change"), F.lit(True).alias("listed"))
+    waiting = cells.where(F.col("shipped").isNull() | (F.col("shipped") > F.col("placed")))
+    changes = waiting.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("placed").alias("month_end"), F.col("n").alias("change")),
+                F.struct(F.col("shipped").alias("month_end"), (-F.col("n")).alias("change")),
+            )
+        )
+    ).where(F.col("month_end").isNotNull())
+    monthly = (
+        months.unionByName(changes.withColumn("listed", F.lit(False)))
+        .groupBy("month_end")
+        .agg(F.sum("change").alias("change"), F.max("listed").alias("listed"))
+    )
+    so_far = Window.orderBy("month_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        monthly.withColumn("open_orders", F.sum("change").over(so_far))
+        .where("listed")
+        .select("month_end", "open_orders")
+        .orderBy("month_end")
+    )
+
+
+def customer_retention_cohorts(final: DataFrame) -> DataFrame:
+    """Customers by month of their first order, and how many order again in each later month.
+
+    A customer is a key, so namesakes stay apart.  Orders collapse to one row
+    per customer and month before customers are compared.
+    """
+    active = final.where(F.col("customer_id").isNotNull()).select("customer_id", month_end("order_date").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    months = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = (
+        active.withColumn("cohort_month", first)
+        .groupBy("cohort_month", months.cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    # Everyone orders in the first month, so no later month has more customers.
+    size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return (
+        counts.withColumn("cohort_size", size)
+        .withColumn("retained_pct", F.col("customers") * F.lit(100.0) / F.col("cohort_size"))
+        .select("cohort_month", "months_since", "cohort_size", "customers", "retained_pct")
+        .orderBy("cohort_month", "months_since")
+    )

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     IntegerType,
     LongType,
     StringType,
@@ -62,6 +63,23 @@ SHEET_ROWS = StructType(
     ]
 )
 
+ORDER_CHANGES = StructType(
+    [
+        StructField("change_id", LongType()),
+        StructField("changed_at", TimestampNTZType()),
+        StructField("op", StringType()),
+        *ORDER_HISTORY.fields,
+    ]
+)
+WORKBOOK_FILES = StructType(
+    [
+        StructField("file_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("loaded_at", TimestampNTZType()),
+        StructField("content", BinaryType()),
+    ]
+)
+
 # Stage schemas: the merged stage has the first eight columns, the clean and
 # final stages all nine.
 MERGED = StructType(
@@ -86,6 +104,8 @@ SCHEMAS = {
     "order_history": ORDER_HISTORY,
     "sheet_files": SHEET_FILES,
     "sheet_rows": SHEET_ROWS,
+    "order_changes": ORDER_CHANGES,
+    "workbook_files": WORKBOOK_FILES,
 }
 
 

@@ -1,12 +1,11 @@
 """Workbook files (.xlsx) read into file and row records on the executors.
 
-Each landed workbook is one binary record; a task opens it as a zip archive
-and reads the first sheet's cell values (shared and inline strings, numbers,
-booleans, error texts; date-formatted numbers become ISO texts in the
-workbook's 1900 or 1904 date system).  The output has the same shape as the
-``sheet_files``/``sheet_rows`` tables, so landed workbooks feed the
-consolidation directly.  A workbook cannot be split, so parallelism comes
-from the number of files.
+Each landed workbook is one binary record, opened by a task as a zip archive.
+The first sheet's cells become texts: strings as they are, numbers in plain
+decimals, dates as ``yyyy-MM-dd HH:mm:ss`` in the workbook's 1900 or 1904 date
+system.  ``workbook_tables`` gives them the shape of the ``sheet_files`` and
+``sheet_rows`` tables, so landed workbooks feed the consolidation directly.  A
+workbook cannot be split, so parallelism comes from the number of files.
 """
 
 from __future__ import annotations
@@ -16,10 +15,10 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+import zlib
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +28,17 @@ _NS = {
     "pr": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
 # Built-in number formats that show dates or times.
-_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _DATE_TOKENS = re.compile(r"[dmyhs]", re.I)
 _QUOTED = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
-
-PARSED_SCHEMA = (
-    "path string, file_name string, sheet_name string, headers array<string>, "
-    "loaded_at timestamp, row_no int, cells array<string>"
+# What a damaged archive, missing parts or broken markup raise.
+_UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, KeyError, ValueError, AttributeError, IndexError, StopIteration,
+    NotImplementedError, RuntimeError,
 )
 
+RECORDS = "array<struct<row_no: int, sheet_name: string, cells: array<string>>>"
+
 
 def _col_index(ref: str) -> int:
     letters = "".join(ch for ch in ref if ch.isalpha())
@@ -51,11 +52,21 @@ def _is_date_format(code: str) -> bool:
     return bool(_DATE_TOKENS.search(_QUOTED.sub("", code)))
 
 
-def _serial_text(value: float, epoch_1904: bool) -> str:
-    base = dt.datetime(1904, 1, 1) if epoch_1904 else dt.datetime(1899, 12, 30)
-    ts = base + dt.timedelta(days=value)
-    ts = ts.replace(microsecond=0) if ts.microsecond < 500000 else (ts + dt.timedelta(seconds=1)).replace(microsecond=0)
-    return ts.strftime("%Y-%m-%d") if ts.time() == dt.time(0) else ts.strftime("%Y-%m-%d %H:%M:%S")
+def _number_text(value: str) -> str:
+    """A stored number in plain decimals, whole ones without fraction."""
+    text = format(Decimal(repr(float(value))), "f")
+    return text.rstrip("0").rstrip(".") if "." in text else text
+
+
+def _date_text(value: str, epoch_1904: bool) -> str:
+    """A day serial as date and time, to the nearest second."""
+    days = float(value)
+    # The 1900 system counts a 29 February 1900, so earlier days are one off.
+    base = dt.datetime(1904, 1, 1) if epoch_1904 else dt.datetime(1899, 12, 31 if days < 60 else 30)
+    try:
+        return (base + dt.timedelta(seconds=round(days * 86400))).isoformat(" ")
+    except OverflowError:  # no calendar date
+        return _number_text(value)
 
 
 def _first_sheet(z: zipfile.ZipFile) -> tuple[str, str, bool]:
@@ -71,11 +82,15 @@ def _first_sheet(z: zipfile.ZipFile) -> tuple[str, str, bool]:
     return name, path, epoch_1904
 
 
+def _text(item: ET.Element) -> str:
+    """Text of a string item: all formatted runs, without reading aids."""
+    return "".join(t.text or "" for t in (*item.findall("m:t", _NS), *item.findall("m:r/m:t", _NS)))
+
+
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+    return [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
 
 
 def _date_styles(z: zipfile.ZipFile) -> set[int]:
@@ -91,76 +106,98 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
     return out
 
 
-def parse_workbook(content: bytes) -> tuple[str, list[tuple[int, list[str | None]]]]:
-    """Sheet name and the non-empty rows of the first sheet.
-
-    Each row is (sheet row number, cell texts with None for empty cells,
-    trailing empty cells left out).
-    """
+def _cell_text(c: ET.Element, strings: list[str], dates: set[int], epoch_1904: bool) -> str | None:
+    kind, v = c.get("t", "n"), c.findtext("m:v", None, _NS)
+    if kind == "inlineStr":
+        item = c.find("m:is", _NS)
+        return _text(item) or None if item is not None else None
+    if not v:
+        return None
+    if kind == "s":
+        return strings[int(v)] or None
+    if kind == "b":
+        return "TRUE" if v == "1" else "FALSE"
+    if kind != "n":
+        return v
+    return _date_text(v, epoch_1904) if int(c.get("s", "0")) in dates else _number_text(v)
+
+
+def parse_workbook(content: bytes) -> tuple[str, dict[int, dict[int, str]]]:
+    """Sheet name and values of the first sheet, by row and column from 0."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         name, sheet_path, epoch_1904 = _first_sheet(z)
         strings = _shared_strings(z)
         dates = _date_styles(z)
         root = ET.fromstring(z.read(sheet_path))
-    rows: list[tuple[int, list[str | None]]] = []
-    for seq, row in enumerate(root.iter(f"{{{_NS['m']}}}row"), start=1):
-        values: dict[int, str | None] = {}
-        for pos, c in enumerate(row.findall("m:c", _NS)):
-            ref = c.get("r")
-            idx = _col_index(ref) if ref else pos
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            elif v is None or v.text is None:
-                text = None
-            elif kind == "s":
-                text = strings[int(v.text)]
-            elif kind == "b":
-                text = "TRUE" if v.text == "1" else "FALSE"
-            elif kind == "n" and int(c.get("s", "0")) in dates:
-                text = _serial_text(float(v.text), epoch_1904)
-            else:
-                text = v.text
-            values[idx] = None if text == "" else text
-        width = max((i for i, t in values.items() if t is not None), default=-1) + 1
-        if width:
-            rows.append((int(row.get("r", seq)), [values.get(i) for i in range(width)]))
+    rows: dict[int, dict[int, str]] = {}
+    number = 0
+    for row in root.iterfind("m:sheetData/m:row", _NS):
+        number = int(row.get("r", number + 1))
+        at, values = -1, {}
+        for c in row.iterfind("m:c", _NS):
+            at = _col_index(c.get("r")) if c.get("r") else at + 1
+            if (text := _cell_text(c, strings, dates, epoch_1904)) is not None:
+                values[at] = text
+        if values:
+            rows[number - 1] = values
     return name, rows
 
 
-def _parse_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for rec in pdf.itertuples(index=False):
-            sheet, rows = parse_workbook(rec.content)
-            header_at, headers = rows[0] if rows else (0, [])
-            file_name = posixpath.basename(rec.path)
-            out.append((rec.path, file_name, sheet, headers, rec.modificationTime, 0, None))
-            for number, cells in rows[1:]:
-                out.append((rec.path, file_name, sheet, None, rec.modificationTime, number - header_at, cells))
-        yield pd.DataFrame(out, columns=["path", "file_name", "sheet_name", "headers", "loaded_at", "row_no", "cells"])
+def sheet_records(content: bytes | None) -> list[tuple[int, str | None, list[str | None] | None]]:
+    """Row number, sheet name and cells of each row with a value; row 0 is the header.
+
+    All rows are as wide as the widest.  Content that is no complete workbook
+    gives a row 0 without name and cells.
+    """
+    try:
+        name, rows = parse_workbook(bytes(content or b""))
+    except _UNREADABLE:
+        return [(0, None, None)]
+    width = max((max(values) + 1 for values in rows.values()), default=0)
+    header = rows.pop(0, {})
+    out = [(0, name, [header.get(i, f"Unnamed: {i}") for i in range(width)])]
+    out += [(number, name, [values.get(i) for i in range(width)]) for number, values in sorted(rows.items())]
+    return out
+
 
+def workbook_records(files: DataFrame) -> DataFrame:
+    """One row per sheet row of each workbook in ``files`` (``file_id, content``).
 
-def parse_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
-    """One record per workbook (``row_no`` 0, with ``headers``) and per data row."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    return files.select("path", "modificationTime", "content").mapInPandas(_parse_partition, PARSED_SCHEMA)
+    Workbooks pass to Python in small groups, so a task holds few at a time.
+    """
+    parse = F.udf(sheet_records, RECORDS, useArrow=False)
+    return files.select("file_id", F.inline(parse("content")))
 
 
-def workbook_tables(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split parsed records into ``sheet_files`` and ``sheet_rows`` shaped frames.
+def landed_files(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Workbooks in a landing folder: ``file_id, file_name, loaded_at, content``.
 
     ``file_id`` is a hash of the file path, stable across runs; ``loaded_at`` is
     the file's modification time as wall-clock time of the session zone.
     """
-    keyed = parsed.withColumn("file_id", F.xxhash64("path"))
-    files = keyed.where(F.col("row_no") == 0).select(
-        "file_id",
-        "file_name",
-        "sheet_name",
-        F.coalesce("headers", F.array().cast("array<string>")).alias("headers"),
-        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+    found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    return found.select(
+        F.xxhash64("path").alias("file_id"),
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"),
+        "content",
+    )
+
+
+def unreadable_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Landed files that are no complete workbook."""
+    damaged = records.where((F.col("row_no") == 0) & F.col("cells").isNull()).select("file_id")
+    return files.select("file_id", "file_name", "loaded_at").join(damaged, "file_id")
+
+
+def workbook_tables(files: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of readable workbooks as ``sheet_files`` and ``sheet_rows`` shaped frames.
+
+    ``records`` is read twice: store it first, or every workbook is parsed twice.
+    """
+    headers = records.where((F.col("row_no") == 0) & F.col("cells").isNotNull())
+    named = files.select("file_id", "file_name", "loaded_at").join(headers, "file_id")
+    return (
+        named.select("file_id", "file_name", "sheet_name", F.col("cells").alias("headers"), "loaded_at"),
+        records.where(F.col("row_no") > 0).select("file_id", "row_no", "cells"),
     )
-    rows = keyed.where(F.col("row_no") > 0).select("file_id", "row_no", "cells")
-    return files, rows
