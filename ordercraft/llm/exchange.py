@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.llm.arrow import batches, single
 
-KEYS_PER_TASK = 2_000_000
+KEYS_PER_TASK = 1_000_000
 #: Small totals that are counted one by one in the summary.
 LARGEST = 5
 _ASK = "chunk long, slice long, keys binary, amounts binary"

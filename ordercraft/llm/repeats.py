@@ -40,7 +40,7 @@ LENGTH = 100
 ANCHOR = 32
 CHUNK_BYTES = 4_000_000
 #: Bytes whose windows are looked at together; positions take 21 bits.
-PORTION = 1_000_000
+PORTION = 250_000
 
 _CHUNK = "chunk long, n_bytes long"
 _FRAGMENTS = (
