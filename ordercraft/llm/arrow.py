@@ -24,6 +24,7 @@ def batches(rows: Iterable[tuple], schema: str, size: int = 4096) -> Iterator[pa
             buffer = []
     if buffer:
         yield _pack(buffer, arrow)
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def _struct(ddl: str) -> StructType:
