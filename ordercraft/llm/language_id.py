@@ -30,6 +30,10 @@ from ordercraft.llm.arrow import batches
 UNKNOWN = "und"
 #: Letters of labelled text kept per language.
 SAMPLE_CHARS = 60_000
+#: Texts drawn per language at least, if it has as many.
+DRAWN = 200
+#: Longest stretch taken from one place of a text.
+PIECE = 1_000
 LETTERS = 60
 STRETCH = 256
 _GAP, _OTHER, _PAD = 0, LETTERS + 1, LETTERS + 2
@@ -40,23 +44,54 @@ Samples = tuple[tuple[str, str], ...]
 
 
 def sample(labelled: DataFrame, chars: int = SAMPLE_CHARS) -> Samples:
-    """About ``chars`` characters of labelled text for each language, over random documents.
+    """``chars`` characters of labelled text for each language, or all it has, from random places of random documents.
 
-    The rate follows from the language's volume, so what reaches the caller is
-    bounded by the number of languages, whatever the size of the table.
+    Every language that has a text with a letter is in the sample.  Its texts
+    are drawn by smallest hash, at least ``DRAWN`` of them and enough to fill
+    the sample, or all; each gives its share.  So what reaches the caller is bounded
+    by the number of languages, whatever the size of the table or its texts.
     """
-    known = labelled.where("lang is not null and length(text) > 0").select("doc_id", "lang", "text")
-    volume = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
-    if not volume:
+    place = (F.xxhash64(F.lit(11), "text").bitwiseAND(F.lit((1 << 40) - 1)) + 1) / float(1 << 40)
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", place.alias("place"), F.length("text").alias("size")
+    )
+    # Each level halves the hashes of the one before.  Copies of a text count once.
+    known = known.withColumn("level", F.floor(-F.log2("place")))
+    width = F.floor(F.log2("size")).alias("width")
+    levels: dict[str, list[tuple[int, int, int]]] = {}
+    for r in known.select("lang", "place", "level", "size").distinct().groupBy("lang", "level", width).count().collect():
+        levels.setdefault(r["lang"], []).append((r["level"], 1 << r["width"], r["count"]))
+    if not levels:
         return ()
-    rate = F.element_at(F.create_map(*[F.lit(x) for k, n in volume.items() for x in (k, 4 * chars / n)]), F.col("lang"))
-    place = (F.xxhash64(F.lit(11), "doc_id").bitwiseAND(F.lit((1 << 40) - 1)) / float(1 << 40)).alias("place")
-    # A few thousand letters of a document tell its language; one long text must not fill the sample.
-    drawn = known.withColumn("place", place).where(F.col("place") < rate)
-    texts: dict[str, dict[str, None]] = {k: {} for k in sorted(volume)}
-    for r in drawn.select("lang", F.substring("text", 1, chars // 20).alias("text"), "place").orderBy("place").collect():
-        texts[r["lang"]][r["text"]] = None
-    return tuple((k, "\n".join(v)[:chars]) for k, v in texts.items() if v)
+    lowest, share = {}, {}
+    for lang, found in levels.items():
+        lowest[lang] = count = volume = 0
+        for level, w, n in sorted(found, reverse=True):
+            if count >= DRAWN and volume >= chars and level < lowest[lang]:
+                break
+            lowest[lang], count, volume = level, count + n, volume + n * w
+        share[lang] = 1
+        while share[lang] < chars and sum(n * min(w, share[lang]) for x, w, n in found if x >= lowest[lang]) < chars:
+            share[lang] *= 2
+
+    def of_language(values: dict[str, int]) -> F.Column:
+        return F.element_at(F.create_map(*[F.lit(x) for item in values.items() for x in item]), F.col("lang"))
+
+    drawn = known.where(F.col("level") >= of_language(lowest)).withColumn("share", of_language(share))
+    # A large share comes in pieces, each from a random place of its own stretch of the text.
+    n = F.ceil(F.col("share") / PIECE)
+    stretch, piece = F.floor(F.col("size") / n), F.floor(F.col("share") / n)
+
+    def cut(i: F.Column) -> F.Column:
+        start = i * stretch + F.pmod(F.xxhash64("place", i), stretch - piece + 1) + 1
+        return F.col("text").substr(start.cast("int"), piece.cast("int"))
+
+    pieces = F.array_join(F.transform(F.sequence(F.lit(0).cast("long"), n - 1), cut), "\n")
+    text = F.when(F.col("size") <= F.col("share"), F.col("text")).otherwise(pieces)
+    texts: dict[str, list[str]] = {k: [] for k in sorted(levels)}
+    for r in drawn.select("lang", "place", text.alias("text")).distinct().orderBy("place").collect():
+        texts[r["lang"]].append(r["text"])
+    return tuple((k, "\n".join(v)[:chars]) for k, v in texts.items())
 
 
 class Automaton:

@@ -173,6 +173,17 @@ def test_language(docs, spark, empty):
     assert language_id.sample(empty) == () and language_id.predict(docs, ()).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_of_long_texts_are_learned(spark):
+    # Made-up languages: one text each, one of many short texts; junk without letters has none.
+    data = [("long " * 40_000, "aa"), ("book " * 40_000, "bb"), *((f"brief {i}", "cc") for i in range(900)), ("12 !", "dd")]
+    samples = dict(language_id.sample(spark.createDataFrame([(i, *r) for i, r in enumerate(data)], "doc_id long, text string, lang string"), 3000))
+    assert {k: len(v) for k, v in samples.items()} == {"aa": 3000, "bb": 3000, "cc": 3000}
+    # What a long text gives comes from all over it.
+    parts = [(1, "".join(f"{chr(97 + i)} " * 10_000 for i in range(20)), "aa")]
+    (_, text), = language_id.sample(spark.createDataFrame(parts, "doc_id long, text string, lang string"), 3000)
+    assert len(set(text) - {" ", "\n"}) > 2
+
+
 def test_nearest_vectors(spark, scratch_dir):
     rng = np.random.default_rng(1)
     data = [(i, rng.normal(size=4).tolist()) for i in range(600)] + [(600 + i, [1.0, 2.0, 3.0, 4.0]) for i in range(200)]
