@@ -6,7 +6,8 @@ go on with; the last returns one row of token counts and digests per document.
 Texts without a language go first, then exact and near copies; the rest is
 mixed to the target weights of its sources and encoded.
 
-An empty table passes through every stage as an empty table.
+An empty table passes through every stage as an empty table.  In a table
+without labelled languages, only texts without a letter go at the first stage.
 """
 
 from __future__ import annotations

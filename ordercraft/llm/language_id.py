@@ -211,7 +211,12 @@ def predict(docs: DataFrame, samples: Samples) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, samples: Samples) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language, with all their columns."""
+    """The rows of ``docs`` whose text is in a language, with all their columns.
+
+    Without a learned language, every text with a letter counts as being in one.
+    """
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:

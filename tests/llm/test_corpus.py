@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ordercraft.llm import bpe, katz, language_id, mixing, near_dup, records, repeats, toxicity, trie_dedup, vantage
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -184,6 +185,11 @@ def test_languages_of_long_texts_are_learned(spark):
     assert len(set(text) - {" ", "\n"}) > 2
 
 
+def test_corpus_without_labels_is_kept(spark):
+    docs = spark.createDataFrame([(1, "the dog", None), (2, "日本", None), (3, None, None), (4, "12 !", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 2}
+
+
 def test_nearest_vectors(spark, scratch_dir):
     rng = np.random.default_rng(1)
     data = [(i, rng.normal(size=4).tolist()) for i in range(600)] + [(600 + i, [1.0, 2.0, 3.0, 4.0]) for i in range(200)]
