@@ -2,7 +2,7 @@
 
 ``STAGES`` run in order.  Each takes a session, the documents that its
 predecessor kept and the folder of input tables, and returns the documents to
-go on with; the last returns one row of token counts and digests per document.
+go on with; the last returns the token ids and the decoded text of each.
 Texts without a language go first, then exact and near copies; the rest is
 mixed to the target weights of its sources and encoded.
 
@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token count and digests of each document's ids and decoded text."""
+    """Token ids of each document, and the text they decode to."""
     return bpe.encode_and_decode(docs, vocabulary())
 
 

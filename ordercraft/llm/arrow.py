@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 from ordercraft.session import checkpoint_dir
 
 
-def batches(rows: Iterable[tuple], schema: str, size: int = 4096) -> Iterator[pa.RecordBatch]:
-    """Pack row tuples into Arrow batches of at most ``size`` rows of a DDL ``schema``."""
-    arrow = to_arrow_schema(_struct(schema))
+def batches(rows: Iterable[tuple], schema: str | StructType, size: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Pack row tuples into Arrow batches of at most ``size`` rows of a ``schema``, as DDL if its types are simple."""
+    arrow = to_arrow_schema(_struct(schema) if isinstance(schema, str) else schema)
     buffer: list[tuple] = []
     for row in rows:
         buffer.append(row)

@@ -13,7 +13,6 @@ taken whole.  Strings of special tokens inside a text give their own ids.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -24,10 +23,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from ordercraft.llm.arrow import batches
 
-ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+ENCODED = StructType().add("doc_id", LongType()).add("ids", ArrayType(IntegerType())).add("decoded", StringType())
 
 
 def byte_letters() -> list[str]:
@@ -134,7 +134,7 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> tuple[bytes, bytes]:
         ids = self.bpe.encode(word)
-        self[word] = found = np.array(ids, "<u4").tobytes(), self.bpe.decode(ids).encode()
+        self[word] = found = np.array(ids, np.int32).tobytes(), self.bpe.decode(ids).encode()
         return found
 
 
@@ -144,7 +144,7 @@ def _words(vocabulary: str) -> _Words:
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Encode every whole ``text`` and decode its ids again; digests of both per row."""
+    """Encode every whole ``text`` and decode its ids again: ``doc_id, ids, decoded`` of every row."""
     with open(vocabulary, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -160,8 +160,8 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
                     found = [words[w] for w in (text.as_py() or "").replace("\n", " ").split(" ") if w]
                     ids = b"".join([ids for ids, _ in found])
                     decoded = b" ".join([back for ids, back in found if ids])
-                    yield doc_id.as_py(), len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()
+                    yield doc_id.as_py(), np.frombuffer(ids, np.int32), decoded
 
-        yield from batches(rows(), ENCODED)
+        yield from batches(rows(), ENCODED, 64)
 
     return docs.select("doc_id", "text").mapInArrow(run, ENCODED)

@@ -7,16 +7,21 @@ environment variable ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.llm import bpe, katz, language_id, mixing, near_dup, records, repeats, toxicity, trie_dedup, vantage
-from ordercraft.llm.arrow import fresh_dir
+from ordercraft.llm.arrow import batches, fresh_dir
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+_DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +51,20 @@ def exact_text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of ids and decoded text of each document."""
-    return bpe.encode_and_decode(_documents(spark, folder), vocabulary())
+    found = bpe.encode_and_decode(_documents(spark, folder), vocabulary())
+    return found.select("doc_id", "ids", F.sha2(F.col("decoded").cast("binary"), 256)).mapInArrow(_digests, _DIGESTS)
+
+
+def _digests(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number and SHA-256 of ids, each taken as four bytes, the lowest first."""
+
+    def rows():
+        for batch in parts:
+            for doc_id, ids, decoded in zip(*batch.columns, strict=True):
+                data = ids.values.to_numpy().astype("<u4", copy=False)
+                yield doc_id.as_py(), len(data), hashlib.sha256(data).hexdigest(), decoded.as_py()
+
+    yield from batches(rows(), _DIGESTS)
 
 
 def held_out(parts: int, part: int = 2) -> F.Column:
@@ -88,4 +106,11 @@ def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that occur earlier in the corpus."""
-    return repeats.remove_repeats(_documents(spark, folder))
+    found = repeats.remove_repeats(_documents(spark, folder))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -22,7 +22,6 @@ at the same start.  Null ids come first.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +30,7 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from ordercraft.llm.arrow import batches, fresh_dir, single, stored
 from ordercraft.llm.exchange import KEYS_PER_TASK, answer, load_chunk, pack, save_chunk, spread, totals, unpack
@@ -48,7 +48,10 @@ _FRAGMENTS = (
     " shifts binary, sizes binary, texts binary"
 )
 _SPANS = "chunk long, rows binary, starts binary, sizes binary"
-_RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+_SPAN = StructType().add("start", LongType()).add("size", LongType())
+_RESULT = (
+    StructType().add("doc_id", LongType()).add("n_bytes", LongType()).add("kept", BinaryType()).add("removed", ArrayType(_SPAN))
+)
 _FIRST = -(1 << 63)
 
 
@@ -228,7 +231,11 @@ def _of(content: np.ndarray, lead: np.ndarray, order: np.ndarray, own: np.ndarra
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``."""
+    """One row per document: ``doc_id, n_bytes, kept, removed``.
+
+    ``kept`` is the text that is left, in bytes, as a passage may end inside a
+    letter; ``removed`` has start and size of every stretch cut from the text.
+    """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "repeats")
     rows = docs.select("doc_id", F.col("text").cast("binary"))
@@ -313,9 +320,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 def results(c=c, gone=gone, letters=letters):
                     for i, a, b in zip(c.ids.tolist(), c.begins.tolist(), c.ends.tolist(), strict=True):
                         out = gone[a:b]
-                        runs = int(out[:1].sum() + np.count_nonzero(out[1:] & ~out[:-1]))
-                        kept = hashlib.sha256(letters[a:b][~out].tobytes()).hexdigest()
-                        yield None if i == _FIRST else i, b - a, int(out.sum()), runs, kept
+                        turns = np.flatnonzero(np.diff(out, prepend=False, append=False)).reshape(-1, 2)
+                        removed = [(start, end - start) for start, end in turns.tolist()]
+                        yield None if i == _FIRST else i, b - a, letters[a:b][~out].tobytes(), removed
 
                 yield from batches(results(), _RESULT)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ordercraft.llm import bpe, katz, language_id, mixing, near_dup, records, repeats, toxicity, trie_dedup, vantage
+from ordercraft.llm import bpe, katz, language_id, mixing, near_dup, queries, records, repeats, toxicity, trie_dedup, vantage
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -70,15 +70,20 @@ def test_records_come_back(spark, docs, rows, empty, scratch_dir):
     assert records.read_records(spark, f"{folder}-empty").count() == 0
 
 
-def test_bpe_equals_the_library(docs, rows, empty):
+def test_bpe_equals_the_library(spark, docs, rows, empty, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    digests = {r.doc_id: r for r in queries.bpe_round_trip(spark, scratch_dir).collect()}
     got = {r.doc_id: r for r in bpe.encode_and_decode(docs, VOCABULARY).collect()}
     library = Tokenizer.from_file(VOCABULARY)
     for doc_id, text, *_ in rows:
         ids = _ids(text)
-        assert got[doc_id].n_tokens == len(ids)
-        assert got[doc_id].ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+        assert got[doc_id].ids == ids
         back = library.decode(ids, skip_special_tokens=False)
-        assert got[doc_id].decoded_sha256 == hashlib.sha256(back.encode()).hexdigest()
+        assert got[doc_id].decoded == back
+        told = digests[doc_id]
+        assert told.n_tokens == len(ids)
+        assert told.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+        assert told.decoded_sha256 == hashlib.sha256(back.encode()).hexdigest()
     assert bpe.encode_and_decode(empty, VOCABULARY).count() == 0
 
 
@@ -139,7 +144,7 @@ def test_sparsely_linked_copies(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
 
 
-def test_repeated_passages(docs, rows, empty):
+def test_repeated_passages(spark, docs, rows, empty, scratch_dir):
     first, want = {}, {}
     texts = {i: (t or "").encode() for i, t, *_ in rows}
     for i, text in sorted(texts.items()):
@@ -147,9 +152,15 @@ def test_repeated_passages(docs, rows, empty):
         for at in range(len(text) - 99):
             if first.setdefault(text[at : at + 100], (i, at)) != (i, at):
                 gone[at : at + 100] = True
-        want[i] = int(gone.sum()), hashlib.sha256(np.frombuffer(text, np.uint8)[~gone].tobytes()).hexdigest()
-    got = {r.doc_id: (r.n_removed, r.kept_sha256) for r in repeats.remove_repeats(docs).collect()}
-    assert got == want and sum(n for n, _ in want.values()) > 1000
+        want[i] = np.frombuffer(text, np.uint8)[~gone].tobytes(), np.flatnonzero(gone).tolist()
+    got = {
+        r.doc_id: (bytes(r.kept), [at for s in r.removed for at in range(s.start, s.start + s.size)])
+        for r in repeats.remove_repeats(docs).collect()
+    }
+    assert got == want and sum(len(gone) for _, gone in want.values()) > 1000
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    told = {r.doc_id: (r.n_removed, r.kept_sha256) for r in queries.repeated_passages(spark, scratch_dir).collect()}
+    assert told == {i: (len(gone), hashlib.sha256(kept).hexdigest()) for i, (kept, gone) in want.items()}
     assert repeats.remove_repeats(empty).count() == 0
 
 
