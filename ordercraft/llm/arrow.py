@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,3 +70,8 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     """
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """The rows of ``docs``, stored with a number of their own in ``_row``: ids may be null or repeat."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), fresh_dir(docs.sparkSession, job))

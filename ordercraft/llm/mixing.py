@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordercraft.llm.arrow import numbered
+
 WORDS = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3
 WEIGHTS = (1, 2, 3)
@@ -54,8 +56,8 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: int =
     )
 
 
-def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, taken, source``.
+def mix(docs: DataFrame, seed: int = 7, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: ``doc_id, size, source_size, target, taken, source`` and the ``carried`` columns.
 
     ``taken`` counts the words that the mix takes of a document over all
     passes; the document at the end of a budget is taken in part.
@@ -65,6 +67,7 @@ def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 2).alias("_key"),
+        *carried,
     )
     # Key ranges: as many as keep one range of the largest source to a task's worth of rows.
     ranges = max(1, docs.count() // ROWS_PER_RANGE)
@@ -82,14 +85,14 @@ def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
         return left.join(right, same).drop("_r_source", *[f"_r_{c}" for c in more])
 
     placed = with_source(sized, with_source(offsets.drop("_total"), budgets), "_range")
-    order = Window.partitionBy("source", "_range").orderBy("_key", "doc_id", "size")
+    order = Window.partitionBy("source", "_range").orderBy("_key", "doc_id", "size", *carried)
     running = order.rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("_offset") + F.sum("size").over(running) - F.col("size")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     last = F.round(F.col("target") - passes * F.col("source_size")).cast("long")
     part = F.greatest(F.lit(0), F.least(F.col("size"), last - start))
     return placed.withColumn("taken", (passes * F.col("size") + part).cast("long")).select(
-        "doc_id", "size", "source_size", "target", "taken", "source"
+        "doc_id", "size", "source_size", "target", "taken", "source", *carried
     )
 
 
@@ -97,10 +100,11 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix with all their columns, once for every pass that takes them.
 
     The document at the end of a budget is kept whole, so a source overshoots
-    its target by less than one document.  Ids must not repeat.
+    its target by less than one document.
     """
-    passes = mix(docs).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_passes")
+    rows = numbered(docs, "mixed-rows")
+    passes = mix(rows, carried=("_row",)).where("taken > 0").select(
+        "_row", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_passes")
     )
-    repeated = docs.join(passes, docs["doc_id"].eqNullSafe(passes["_id"]))
-    return repeated.withColumn("_pass", F.explode(F.sequence(F.lit(1), "_passes"))).drop("_id", "_passes", "_pass")
+    repeated = rows.join(passes, "_row").withColumn("_pass", F.explode(F.sequence(F.lit(1), "_passes")))
+    return repeated.select(docs.columns)

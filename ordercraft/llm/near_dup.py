@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.llm.arrow import batches, fresh_dir, stored
+from ordercraft.llm.arrow import batches, fresh_dir, numbered, stored
 from ordercraft.llm.hashing import mixed, span_hashes
 from ordercraft.operators.components import components
 
@@ -409,6 +409,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, one document of each component, with all their columns."""
-    spare = near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(spare, docs["doc_id"] == spare["_id"], "left_anti")
+    """The rows of ``docs`` that stay, one of each component, with all their columns.
+
+    It is the row with the smallest id; null ids come last.
+    """
+    rows = numbered(docs, "near-duplicate-rows")
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    placed = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row"))
+    stay = placed.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(stay, "_row", "left_semi").select(docs.columns)

@@ -144,6 +144,16 @@ def test_sparsely_linked_copies(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
 
 
+def test_rows_with_shared_or_null_ids(spark):
+    """Copies go and other texts stay, whatever their ids; a mix takes no row more often than its passes."""
+    text = " ".join(f"w{i}" for i in range(100))
+    data = [(1, text), (2, f"{text} end"), (2, "another text with the same id"), (None, f"{text} close"), (None, "a text without id")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in data], "doc_id long, text string, source string")
+    assert {r.text for r in near_dup.drop_near_duplicates(docs).collect()} == {data[0][1], data[2][1], data[4][1]}
+    # One source alone is taken once as a whole.
+    assert sorted(r.text for r in mixing.mixed_documents(docs).collect()) == sorted(t for _, t in data)
+
+
 def test_repeated_passages(spark, docs, rows, empty, scratch_dir):
     first, want = {}, {}
     texts = {i: (t or "").encode() for i, t, *_ in rows}
