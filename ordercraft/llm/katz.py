@@ -173,8 +173,8 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
         _, alone, _, first, second, _, seen, owned = looked_up(c)
         mine = owned & (seen > 0)
         n = len(c.words)
-        sums = np.array([np.bincount(first[mine], p[mine], n) for p in (seen, alone[second])])
-        return c.words, sums.astype("<f4")  # single precision halves what is sent
+        # Single precision would lose what a frequent word with one follower gives up.
+        return c.words, np.array([np.bincount(first[mine], p[mine], n) for p in (seen, alone[second])])
 
     totals(chunks, ask_weights, word_slices, f"{folder}/weights")
 

@@ -186,6 +186,18 @@ def test_backoff_probabilities_sum_to_one(spark, empty):
     assert katz.score(empty, F.lit(True)).count() == 0
 
 
+def test_backoff_weight_of_a_frequent_pair(spark):
+    n = 409_200
+    docs = spark.createDataFrame([(1, "a b " * n + "c"), (2, "a c")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in katz.score(docs, F.col("doc_id") == 1).collect()}
+    total = 2 * n + 2
+    one, two = (katz.Discounts(np.array([types, total, single, 0, 0, 0, 0, 0.0])) for types, single in ((4, 2), (5, 3)))
+    once, often = np.array([1]), np.array([n])
+    weight = (1 - two(often) / n) / (1 - one(often) / total)
+    want = np.log10(two(once)) + np.log10(weight * one(once) / total) + np.log10(two(once))
+    assert got[2] == pytest.approx(want[0], abs=1e-6)
+
+
 def test_language(docs, spark, empty):
     # Made-up labelled lines in two alphabets' habits.
     lines = [(i, t, k, None, None) for i, (t, k) in enumerate([("the cat and the dog", "en"), ("der hund und die katze", "de")] * 20)]
