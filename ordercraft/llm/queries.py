@@ -16,8 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.llm import bpe, katz, language_id, mixing, near_dup, records, repeats, toxicity, trie_dedup, vantage
-from ordercraft.llm.arrow import batches, fresh_dir
+from ordercraft.llm import (
+    bpe,
+    fill_middle,
+    katz,
+    language_id,
+    mixing,
+    near_dup,
+    quality_rules,
+    records,
+    repeats,
+    toxicity,
+    trie_dedup,
+    vantage,
+    vector_codes,
+)
+from ordercraft.llm.arrow import batches, fresh_dir, stored
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
@@ -114,3 +128,50 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def vector_codebook(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all vectors, and how much each loses."""
+    vectors, target = spark.read.parquet(f"{folder}/embeddings.parquet"), fresh_dir(spark, "vector-codes")
+    codes, books = vector_codes.compress(vectors, target, carried=("label",))
+    codes = stored(codes, f"{target}/codes")
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What every quality rule measures in each document, and whether the current policy keeps it."""
+    found = stored(quality_rules.ledger(_documents(spark, folder)), fresh_dir(spark, "quality-ledger"))
+    base = ~quality_rules.passes(1)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        base.alias("base_failed"),
+        quality_rules.passes(2).alias("kept"),
+        "failed",
+    )
+
+
+def middle_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and rearranged for fill-in-the-middle training, with digests of the texts."""
+    found = fill_middle.fill_in_middle(_documents(spark, folder))
+    return found.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored("output", "form"), 256).alias("restored_sha256"),
+    )
