@@ -72,6 +72,12 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a table that this run has stored and no longer needs."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def numbered(docs: DataFrame, job: str) -> DataFrame:
     """The rows of ``docs``, stored with a number of their own in ``_row``: ids may be null or repeat."""
     return stored(docs.withColumn("_row", F.monotonically_increasing_id()), fresh_dir(docs.sparkSession, job))

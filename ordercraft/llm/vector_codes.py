@@ -7,7 +7,8 @@ entries to the means of their parts.
 Most parts keep their entry from round to round.  So each part carries its
 ``width`` nearest entries with rising lower bounds of their distances, and an
 outer bound for all entries that it does not list.  When entries move, bounds
-shrink by as much.  A part whose distance stays below its first bound is done;
+shrink by as much; the few entries that moved farthest are measured instead, so
+that they do not spoil the outer bound.  A part whose distance stays below its first bound is done;
 otherwise only entries whose bound it reaches are measured, and all of them only
 beyond the outer bound.  After each round the lists shrink to what nearly all
 parts needed.  Distances are estimated in floating point, and where two are too
@@ -30,12 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from ordercraft.llm.arrow import batches, stored
+from ordercraft.llm.arrow import batches, discard, stored
 
 SCALE = 1024
 LIMIT = 1 << 27
 WIDTH = 16
 LEAST_WIDTH = 2
+MEASURED = 1 / 8
 STEP = 4096
 _TOTALS = "slot int, total long"
 
@@ -51,13 +53,14 @@ class Lists:
 
     def packed(self, width: int) -> np.ndarray:
         """One row of bytes for each row; shorter lists stay valid."""
-        low = np.ascontiguousarray(self.low[:, :width]).view(np.uint8)
-        return np.hstack((self.near[:, :width], low))
+        # Half precision, rounded down; zero bounds any distance from below.
+        low = (np.clip(self.low[:, :width], 0, 65504) * (1 - 2.0**-10)).astype(np.float16)
+        return np.hstack((self.near[:, :width], low.view(np.uint8)))
 
     @staticmethod
     def unpacked(data: np.ndarray, width: int) -> Lists:
-        low = np.ascontiguousarray(data[:, width:]).view(np.float32)
-        return Lists(data[:, :width].copy(), low.copy())
+        low = np.ascontiguousarray(data[:, width:]).view(np.float16)
+        return Lists(data[:, :width].copy(), low.astype(np.float32))
 
 
 def squares(rows: np.ndarray, entries: np.ndarray) -> np.ndarray:
@@ -71,26 +74,28 @@ def _below(square: np.ndarray) -> np.ndarray:
     return (np.sqrt(np.maximum(square, 0)) * (1 - 1e-6)).astype(np.float32)
 
 
+def _estimates(rows: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances of all rows to all entries, and how far those of a row may be off."""
+    rows, entries = rows.astype(float), entries.astype(float)
+    own, norms = (rows**2).sum(1)[:, None], (entries**2).sum(1)
+    return own - 2 * (rows @ entries.T) + norms, 0.5 + 1e-12 * (own + norms.max())
+
+
 def search_all(rows: np.ndarray, entries: np.ndarray, width: int) -> Lists:
     """Lists made from the distances to all entries; of equally near ones, the first is nearest."""
     near = np.empty((len(rows), width), np.uint8)
     low = np.full((len(rows), width), np.inf, np.float32)
-    points = entries.astype(float)
-    norms = (points**2).sum(1)
     for at in range(0, len(rows), STEP):
-        some = rows[at : at + STEP].astype(float)
-        own = (some**2).sum(1)
-        away = own[:, None] - 2 * (some @ points.T) + norms
-        error = 0.5 + 1e-12 * (own + norms.max())
+        away, error = _estimates(rows[at : at + STEP], entries)
         best = away.argmin(1)
-        unsure = np.flatnonzero((away <= (away.min(1) + 2 * error)[:, None]).sum(1) > 1)
+        unsure = np.flatnonzero((away <= away.min(1, keepdims=True) + 2 * error).sum(1) > 1)
         for part in np.array_split(unsure, len(unsure) // 256 + 1):
             best[part] = squares(rows[at + part, None], entries).argmin(1)
-        away[np.arange(len(some)), best] = -np.inf
+        away[np.arange(len(best)), best] = -np.inf
         listed = np.argpartition(away, min(width, len(entries) - 1), 1)[:, : width + 1]
         listed = np.take_along_axis(listed, np.take_along_axis(away, listed, 1).argsort(1), 1)
         near[at : at + STEP, : listed.shape[1]] = listed[:, :width]
-        behind = np.take_along_axis(away, listed[:, 1:], 1) - error[:, None]
+        behind = np.take_along_axis(away, listed[:, 1:], 1) - error
         low[at : at + STEP, : behind.shape[1]] = _below(behind)
     return Lists(near, low)
 
@@ -100,7 +105,13 @@ def search_again(rows: np.ndarray, entries: np.ndarray, moved: np.ndarray, lists
     near, low = lists.near, lists.low
     width = near.shape[1]
     low[:, :-1] -= moved[near[:, 1:]]
-    low[:, -1] -= moved.max()
+    by_move = moved.argsort()
+    slow, fast = np.split(by_move, [len(moved) - int(len(moved) * MEASURED)])
+    low[:, -1] -= moved[slow].max()
+    for at in range(0, len(rows) if len(fast) else 0, STEP):
+        estimate, error = _estimates(rows[at : at + STEP], entries[fast])
+        estimate[(near[at : at + STEP, :, None] == fast).any(1)] = np.inf  # the list itself has a bound for these
+        low[at : at + STEP, -1] = np.minimum(low[at : at + STEP, -1], _below(estimate.min(1) - error[:, 0]))
     low[:] = np.minimum.accumulate(low[:, ::-1], 1)[:, ::-1]
     away = np.sqrt(squares(rows, entries[near[:, 0]]).astype(float)) * (1 + 1e-6)
     reached = (low <= away[:, None]).sum(1)
@@ -238,6 +249,8 @@ def compress(
 
     table, moved, keep = kept, None, width
     for turn in range(rounds):
+        if turn > 1:  # the round before the last has been read for the last time
+            discard(table.sparkSession, f"{folder}/round-{turn - 2}")
         table = stored(table.mapInArrow(one_round(books, moved, width, keep), state), f"{folder}/round-{turn}")
         width = keep
         # At most one row per codebook number, whatever the number of vectors.
