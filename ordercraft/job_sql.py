@@ -450,3 +450,112 @@ SELECT order_id, a.status AS old_status, b.status AS new_status, a.source AS old
 FROM ({CLEAN_ORDERS_SQL}) a JOIN ({_CHANGED}) b USING (order_id)
 WHERE a.status <> b.status OR a.source <> b.source
 """
+
+# Everything is worked out anew for each month end.
+BACKLOG_AS_KNOWN_SQL = f"""WITH {CONSOLIDATION_CTES},
+months AS (
+  SELECT last_day(CAST(unnest(generate_series(date_trunc('month', min(changed_at)), max(changed_at), INTERVAL 1 MONTH)) AS DATE)) AS month_end
+  FROM order_changes
+),
+known AS (
+  SELECT month_end, order_id, arg_max(c, change_id) AS c
+  FROM months JOIN order_changes c ON c.changed_at < month_end + INTERVAL 1 DAY GROUP BY ALL
+),
+held AS (
+  SELECT month_end, CAST(order_id AS VARCHAR) AS order_id, order_date, shipped_date FROM months, order_history h
+  WHERE NOT EXISTS (FROM known k WHERE k.month_end = months.month_end AND k.order_id = h.order_id)
+  UNION ALL
+  SELECT month_end, CAST(order_id AS VARCHAR), c.order_date, c.shipped_date FROM known WHERE c.op <> 'delete'
+),
+landed AS (
+  SELECT month_end, order_id, order_date, shipped_date,
+    row_number() OVER (PARTITION BY month_end, order_id ORDER BY loaded_at, file_id, row_no) AS place
+  FROM months JOIN conformed ON loaded_at < month_end + INTERVAL 1 DAY
+),
+orders AS (
+  FROM held
+  UNION ALL
+  SELECT month_end, order_id, order_date, shipped_date FROM landed l
+  WHERE place = 1 AND NOT EXISTS (FROM held h WHERE h.month_end = l.month_end AND h.order_id = l.order_id)
+)
+SELECT month_end, (SELECT count(*) FROM orders o WHERE o.month_end = m.month_end AND CAST(order_date AS DATE) <= m.month_end
+  AND (shipped_date IS NULL OR CAST(shipped_date AS DATE) > m.month_end)) AS open_orders
+FROM months m
+"""
+_VALUES = "customer_id, employee_id, order_date, required_date, shipped_date, ship_name"
+# Events that change nothing are left out first; each of the others ends what was in force.
+ORDER_VERSIONS_SQL = f"""
+WITH events AS (
+  SELECT order_id, -1 AS turn, CAST(NULL AS TIMESTAMP) AS changed_at, false AS gone, {_VALUES} FROM order_history
+  UNION ALL
+  SELECT DISTINCT order_id, change_id, changed_at, op = 'delete', {_VALUES} FROM order_changes
+),
+compared AS (
+  SELECT *, ({_VALUES}) AS now, lag(({_VALUES})) OVER w AS was, lag(gone) OVER w AS was_gone
+  FROM events WINDOW w AS (PARTITION BY order_id ORDER BY turn)
+),
+telling AS (
+  SELECT *, lead(changed_at) OVER (PARTITION BY order_id ORDER BY turn) AS valid_to FROM compared
+  WHERE CASE WHEN gone THEN NOT coalesce(was_gone, true) ELSE coalesce(was_gone, true) OR now IS DISTINCT FROM was END
+)
+SELECT order_id, CAST(row_number() OVER (PARTITION BY order_id ORDER BY turn) AS INTEGER) AS version, changed_at AS valid_from, valid_to, {_VALUES}
+FROM telling WHERE NOT gone
+"""
+VOLUME_TOTALS_SQL = _q("""
+SELECT concat_ws(',', CASE WHEN grouping(month_end) = 0 THEN 'month_end' END, CASE WHEN grouping(company_name) = 0 THEN 'company_name' END,
+    CASE WHEN grouping(employee_name) = 0 THEN 'employee_name' END, CASE WHEN grouping(status) = 0 THEN 'status' END) AS level,
+  month_end, company_name, employee_name, status, count(*) AS volume
+FROM (SELECT last_day(order_date) AS month_end, company_name, employee_name, status FROM final)
+GROUP BY CUBE (month_end, company_name, employee_name, status) HAVING count(*) > 0
+""")
+CUSTOMER_ORDER_BURSTS_SQL = _q(""", marked AS (
+  SELECT customer_id, order_date,
+    coalesce(order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) >= INTERVAL 7 DAY, true) AS starts
+  FROM final WHERE customer_id IS NOT NULL
+),
+numbered AS (
+  SELECT customer_id, order_date, count(*) FILTER (WHERE starts) OVER (
+    PARTITION BY customer_id ORDER BY order_date RANGE UNBOUNDED PRECEDING) AS burst FROM marked
+)
+SELECT customer_id, min(order_date) AS burst_start, max(order_date) AS burst_end, count(*) AS orders
+FROM numbered GROUP BY customer_id, burst
+""")
+DELIVERY_TIME_PERCENTILES_SQL = _q(""", times AS (
+  SELECT unnest([CAST(year(order_date) AS VARCHAR), 'all']) AS period,
+    date_diff('day', CAST(order_date AS DATE), CAST(shipped_date AS DATE)) AS days
+  FROM final WHERE shipped_date IS NOT NULL
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY period ORDER BY days) AS place, count(*) OVER (PARTITION BY period) AS orders FROM times
+)
+SELECT period, CAST(p AS INTEGER) AS percentile, orders, CAST(min(days) AS DOUBLE) AS delivery_days
+FROM placed, (SELECT unnest([50, 90, 99]) AS p) WHERE place * 100 >= orders * p GROUP BY ALL
+""")
+SHIPPING_TIME_CURVE_SQL = _q(""", seen AS (SELECT max(CAST(order_date AS DATE)) AS today FROM final),
+waits AS (
+  SELECT coalesce(CAST(shipped_date AS DATE) <= today, false) AS done,
+    date_diff('day', CAST(order_date AS DATE), least(CAST(shipped_date AS DATE), today)) AS days
+  FROM final, seen WHERE shipped_date IS NULL OR CAST(shipped_date AS DATE) >= CAST(order_date AS DATE)
+),
+steps AS (
+  SELECT d.days, (SELECT count(*) FROM waits w WHERE w.days >= d.days) AS at_risk, count(*) AS shipped
+  FROM waits d WHERE done GROUP BY d.days
+)
+SELECT CAST(days AS INTEGER) AS days, at_risk, shipped,
+  100 * product(1 - shipped / at_risk) OVER (ORDER BY days) AS open_pct
+FROM steps
+""")
+LATE_WORKBOOKS_SQL = f"""WITH {CONSOLIDATION_CTES},
+named_orders AS (SELECT DISTINCT file_id, loaded_at, order_id FROM conformed WHERE regexp_full_match(order_id, '[0-9]+')),
+checked AS (
+  SELECT file_id, EXISTS (FROM order_presence p WHERE CAST(p.order_id AS VARCHAR) = n.order_id
+    AND entered_at <= loaded_at AND (removed_at IS NULL OR removed_at > loaded_at)) AS held
+  FROM named_orders n
+),
+by_file AS (SELECT file_id, count(*) AS orders, count(*) FILTER (WHERE held) AS held_orders FROM checked GROUP BY file_id)
+SELECT nullif(regexp_extract(file_name, 'desk[0-9]+'), '') AS desk, count(*) AS workbooks,
+  count(*) FILTER (WHERE orders = held_orders) AS late_workbooks,
+  CAST(coalesce(sum(orders), 0) AS BIGINT) AS orders, CAST(coalesce(sum(held_orders), 0) AS BIGINT) AS held_orders
+FROM layouts LEFT JOIN by_file USING (file_id) WHERE p_order IS NOT NULL AND p_customer IS NOT NULL
+GROUP BY 1
+"""

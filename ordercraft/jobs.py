@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.config import DEFAULT_LABELS, SOURCE_SHEET
-from ordercraft.operators import audit, reports, sketches
+from ordercraft.operators import as_known, audit, delivery_times, mistyped, reports, sketches
 from ordercraft.operators.clusters import identity_clusters
 from ordercraft.operators.lookup import customer_key_collisions as _collisions
 from ordercraft.operators.lookup import customer_lookup as _customer_lookup
@@ -402,6 +402,38 @@ def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_retention_cohorts(_final(spark, folder))
 
 
+def backlog_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Open orders at each month end as they were known then, before later changes and workbooks."""
+    return as_known.backlog_as_known(load_feeds(spark, folder), read_raw(spark, folder, "order_changes"))
+
+
+def order_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each database order with the time it was valid."""
+    return as_known.order_versions(read_raw(spark, folder, "order_history"), read_raw(spark, folder, "order_changes"))
+
+
+def volume_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Order counts with totals at every level of month, customer, employee and status."""
+    return reports.volume_totals(_final(spark, folder))
+
+
+def customer_order_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of a customer less than seven days apart, as one burst each."""
+    return reports.customer_order_bursts(_final(spark, folder), 7)
+
+
+def delivery_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that deliveries take, per year and overall, from the stored monthly counts alone."""
+    times = _write_and_read(spark, delivery_times.monthly_delivery_times(_final(spark, folder)), "delivery-times", folder)
+    periods = F.array(F.year("month_end").cast("string"), F.lit("all"))
+    return delivery_times.delivery_percentiles(times, periods)
+
+
+def shipping_time_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of orders still waiting after each number of days, open orders included."""
+    return delivery_times.shipping_time_curve(_final(spark, folder))
+
+
 # --- audits ------------------------------------------------------------------
 
 
@@ -452,6 +484,23 @@ def unmatched_employee_keys(spark: SparkSession, folder: str) -> DataFrame:
     return audit.unmatched_employee_keys(C.consolidate(feeds), _employee_lookup(feeds.staff))
 
 
+def customer_key_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Known customers that each unknown customer key may stand for, at most one edit away."""
+    return mistyped.customer_key_suggestions(unmatched_customer_keys(spark, folder), customer_lookup(spark, folder))
+
+
+def probable_double_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that probably repeat an earlier one under another ID, and which."""
+    return mistyped.probable_double_orders(C.surviving_rows(load_feeds(spark, folder), ship_names=True))
+
+
+def late_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sales desk, workbooks that held only orders which the database already had."""
+    files = read_raw(spark, folder, "sheet_files")
+    accepted = W.accepted_layouts(files).select("file_id").join(files.select("file_id", "file_name"), "file_id")
+    return audit.late_workbooks(accepted, conformed_sheet(spark, folder), read_raw(spark, folder, "order_presence"))
+
+
 def customer_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Dimension customer keys that collide once normalised, and which row the lookup keeps."""
     return _collisions(read_raw(spark, folder, "customer_ref"))

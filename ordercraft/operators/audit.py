@@ -142,6 +142,36 @@ def unmatched_customer_keys(merged: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def late_workbooks(accepted: DataFrame, conformed: DataFrame, presence: DataFrame) -> DataFrame:
+    """Per sales desk, workbooks whose orders the database all held when they landed.
+
+    ``accepted`` has one row per workbook (``file_id, file_name``), ``presence``
+    one per stay of an order in the database.  Only IDs made of digits name an order.
+    """
+    orders = conformed.where(F.col("order_id").rlike("^[0-9]+$")).select("file_id", "order_id", "loaded_at")
+    stays = presence.select(F.col("order_id").cast("string").alias("order_id"), "entered_at", "removed_at")
+    landed = F.col("loaded_at")
+    held = (F.col("entered_at") <= landed) & (F.col("removed_at").isNull() | (F.col("removed_at") > landed))
+    by_order = (
+        orders.join(stays, "order_id", "left")
+        .groupBy("file_id", "order_id")
+        .agg(F.max(F.coalesce(held, F.lit(False))).alias("held"))
+    )
+    by_file = by_order.groupBy("file_id").agg(F.count(F.lit(1)).alias("orders"), F.count_if("held").alias("held_orders"))
+    desk = F.regexp_extract("file_name", "desk[0-9]+", 0)
+    return (
+        accepted.join(by_file, "file_id", "left")
+        .groupBy(F.when(desk != "", desk).alias("desk"))
+        .agg(
+            F.count(F.lit(1)).alias("workbooks"),
+            F.count_if(F.col("orders") == F.col("held_orders")).alias("late_workbooks"),
+            F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+            F.coalesce(F.sum("held_orders"), F.lit(0)).alias("held_orders"),
+        )
+        .orderBy("desk")
+    )
+
+
 def unmatched_employee_keys(merged: DataFrame, lookup: DataFrame) -> DataFrame:
     """Employee keys of merged orders that match no employee."""
     keyed = merged.where(F.col("employee_id").isNotNull())

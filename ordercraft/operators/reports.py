@@ -431,7 +431,15 @@ def open_orders_monthly(final: DataFrame) -> DataFrame:
     cells = final.groupBy(month_end("order_date").alias("placed"), month_end("shipped_date").alias("shipped")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    span = cells.agg(F.min("placed").alias("first"), F.max("placed").alias("last"))
+    return open_at_month_ends(cells, cells.agg(F.min("placed").alias("first"), F.max("placed").alias("last")))
+
+
+def open_at_month_ends(cells: DataFrame, span: DataFrame) -> DataFrame:
+    """Running sums of ``cells`` (``placed, shipped, n``) at each month end of a ``span`` (``first, last``).
+
+    ``placed`` and ``shipped`` are the month ends from which and up to which
+    ``n`` orders are open; a null ``shipped`` leaves them open.
+    """
     months = span.select(
         F.explode(F.sequence(F.trunc("first", "MM"), F.col("last"), F.expr("interval 1 month"))).alias("day")
     ).select(F.last_day("day").alias("month_end"), F.lit(0).cast("bigint").alias("change"), F.lit(True).alias("listed"))
@@ -480,3 +488,48 @@ def customer_retention_cohorts(final: DataFrame) -> DataFrame:
         .select("cohort_month", "months_since", "cohort_size", "customers", "retained_pct")
         .orderBy("cohort_month", "months_since")
     )
+
+
+VOLUME_LEVELS = ("month_end", "company_name", "employee_name", "status")
+
+
+def volume_totals(final: DataFrame) -> DataFrame:
+    """Order counts for every selection of month, customer, employee and status.
+
+    ``level`` names the columns that a row counts by, so a total is told apart
+    from a missing value.  Orders first collapse to one row per combination of
+    all four; only these rows are repeated for the sixteen levels.
+    """
+    cells = final.groupBy(month_end("order_date").alias("month_end"), *VOLUME_LEVELS[1:]).agg(F.count(F.lit(1)).alias("n"))
+    counted_by = [F.when(F.grouping(c) == 0, F.lit(c)) for c in VOLUME_LEVELS]
+    totals = cells.cube(*VOLUME_LEVELS).agg(F.concat_ws(",", *counted_by).alias("level"), F.sum("n").alias("volume"))
+    # Without orders a cube still has its grand total; it counts nothing.
+    return totals.where(F.col("volume") > 0).select("level", *VOLUME_LEVELS, "volume")
+
+
+def customer_order_bursts(final: DataFrame, gap_days: int = 7) -> DataFrame:
+    """Orders of one customer less than ``gap_days`` apart, from first to last, as one row.
+
+    Bursts are first found within stretches of sixteen gaps, then those of
+    neighbouring stretches are joined.  So a very large customer is spread over
+    many tasks, and the second step sees at most seventeen rows per stretch.
+    """
+    gap = gap_days * 86_400_000_000
+    orders = final.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("orders"))
+    stretch = F.floor(epoch_micros("order_date") / F.lit(16 * gap))
+    parts = orders.select(
+        "customer_id", stretch.alias("stretch"), F.col("order_date").alias("burst_start"), F.col("order_date").alias("burst_end"), "orders"
+    )
+
+    def joined(parts: DataFrame, *within: str) -> DataFrame:
+        order = Window.partitionBy("customer_id", *within).orderBy("burst_start")
+        away = epoch_micros("burst_start") - epoch_micros(F.lag("burst_end").over(order))
+        starts = F.when(away < gap, 0).otherwise(1)
+        return (
+            parts.withColumn("starts", starts)
+            .withColumn("burst", F.sum("starts").over(order))
+            .groupBy("customer_id", *within, "burst")
+            .agg(F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("orders").alias("orders"))
+        )
+
+    return joined(joined(parts, "stretch")).select("customer_id", "burst_start", "burst_end", "orders")

@@ -22,7 +22,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ordercraft.functions.status import delivery_status
 from ordercraft.operators.dedupe import keep_first
 from ordercraft.plans.clean import clean
-from ordercraft.plans.consolidate import add_names_to_winners, conform_history, consolidate, sheet_candidates, winners
+from ordercraft.plans.consolidate import (
+    add_names_to_winners,
+    conform_history,
+    consolidate,
+    sheet_candidates,
+    sheet_winners,
+    winners,
+)
 from ordercraft.sources.stages import committed_versions, current_version, new_version_path, write_stage
 from ordercraft.sources.tables import FINAL, OrderFeeds
 from ordercraft.sources.workbooks import conformed_sheet
@@ -39,8 +46,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def build(spark: SparkSession, feeds: OrderFeeds, table: str) -> None:
     """Store the final table of ``feeds`` as the base that changes are merged into."""
     base = new_version_path(f"{table}/base")
-    sheets = winners(sheet_candidates(conformed_sheet(feeds.sheet_files, feeds.sheet_rows, distinct=False)))
-    sheets.write.parquet(_beside(base, "sheets"))
+    sheet_winners(feeds).write.parquet(_beside(base, "sheets"))
     write_stage(clean(consolidate(feeds)), f"{table}/base", path=base)
 
 

@@ -38,15 +38,19 @@ _CANDIDATE_COLUMNS = (
 )
 
 
-def conform_history(history: DataFrame) -> DataFrame:
-    """History rows as ranked candidates: keys as text, no ship-name fallback."""
+def conform_history(history: DataFrame, ship_names: bool = False) -> DataFrame:
+    """History rows as ranked candidates: keys as text.
+
+    Ship names are left out unless asked for, since those of the history never
+    stand in for a customer name.
+    """
     return history.select(
         F.col("order_id").cast("string").alias("order_id"),
         normalize_key("customer_id").alias("customer_id"),
         F.col("employee_id").cast("string").alias("employee_id"),
         "order_date",
         "shipped_date",
-        F.lit(None).cast("string").alias("ship_name"),
+        (F.col("ship_name") if ship_names else F.lit(None).cast("string")).alias("ship_name"),
         F.lit(SOURCE_DB).alias("source"),
         F.lit(SOURCE_PRIORITY[SOURCE_DB]).alias("_priority"),
         F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
@@ -114,8 +118,15 @@ def add_names_to_winners(best: DataFrame, feeds: OrderFeeds) -> DataFrame:
     return add_names(best, feeds.customers, feeds.staff, fallback="ship_name")
 
 
-def consolidate_ranked(feeds: OrderFeeds, aliases: dict[str, str] = HEADER_ALIASES) -> DataFrame:
-    """Merged orders with their ranking columns (file_id, row_no, loaded_at).
+def sheet_winners(feeds: OrderFeeds, aliases: dict[str, str] = HEADER_ALIASES) -> DataFrame:
+    """The workbook row that stands for each order ID, as if there were no history."""
+    return winners(sheet_candidates(conformed_sheet(feeds.sheet_files, feeds.sheet_rows, aliases, distinct=False)))
+
+
+def surviving_rows(
+    feeds: OrderFeeds, aliases: dict[str, str] = HEADER_ALIASES, ship_names: bool = False
+) -> DataFrame:
+    """The row that stands for each order ID, without names.
 
     The history holds each order ID once, never null, and always wins.  So its
     rows pass through as they are, workbook rows are ranked among themselves,
@@ -123,11 +134,15 @@ def consolidate_ranked(feeds: OrderFeeds, aliases: dict[str, str] = HEADER_ALIAS
     the IDs are shuffled.
     """
     if feeds.history is None or not feeds.has_sheets:
-        return add_names_to_winners(winners(candidates(feeds, aliases)), feeds)
-    history = conform_history(feeds.history)
-    sheets = winners(sheet_candidates(conformed_sheet(feeds.sheet_files, feeds.sheet_rows, aliases, distinct=False)))
-    new = sheets.join(history.select("order_id"), "order_id", "left_anti")
-    return add_names_to_winners(history.unionByName(new), feeds)
+        return winners(candidates(feeds, aliases))
+    history = conform_history(feeds.history, ship_names)
+    new = sheet_winners(feeds, aliases).join(history.select("order_id"), "order_id", "left_anti")
+    return history.unionByName(new)
+
+
+def consolidate_ranked(feeds: OrderFeeds, aliases: dict[str, str] = HEADER_ALIASES) -> DataFrame:
+    """Merged orders with names and their ranking columns (file_id, row_no, loaded_at)."""
+    return add_names_to_winners(surviving_rows(feeds, aliases), feeds)
 
 
 def consolidate(feeds: OrderFeeds, aliases: dict[str, str] = HEADER_ALIASES) -> DataFrame:

@@ -79,6 +79,13 @@ WORKBOOK_FILES = StructType(
         StructField("content", BinaryType()),
     ]
 )
+ORDER_PRESENCE = StructType(
+    [
+        StructField("order_id", LongType()),
+        StructField("entered_at", TimestampNTZType()),
+        StructField("removed_at", TimestampNTZType()),
+    ]
+)
 
 # Stage schemas: the merged stage has the first eight columns, the clean and
 # final stages all nine.
@@ -106,6 +113,7 @@ SCHEMAS = {
     "sheet_rows": SHEET_ROWS,
     "order_changes": ORDER_CHANGES,
     "workbook_files": WORKBOOK_FILES,
+    "order_presence": ORDER_PRESENCE,
 }
 
 

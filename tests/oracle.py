@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("customer_ref", "staff_ref", "order_history", "sheet_files", "sheet_rows", "order_changes")
+TABLES = ("customer_ref", "staff_ref", "order_history", "sheet_files", "sheet_rows", "order_changes", "order_presence")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

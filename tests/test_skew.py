@@ -18,7 +18,7 @@ NAMES = ["consolidate_orders", "clean_orders", "duplicate_order_report", "overri
 def skewed(spark, data_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("skewed"))
     src = f"{data_dir}/odd"
-    for t in ("customer_ref", "staff_ref", "order_history", "order_changes"):
+    for t in ("customer_ref", "staff_ref", "order_history", "order_changes", "order_presence"):
         read_raw(spark, src, t).write.parquet(f"{folder}/{t}.parquet")
     rows = read_raw(spark, src, "sheet_rows")
     n = rows.count()
