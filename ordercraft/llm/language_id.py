@@ -9,6 +9,10 @@ Texts are read whole, cut into stretches that are parsed side by side; a cut
 starts a new phrase in every language alike.  Only letters count, lower-cased;
 all between them is one gap.
 
+Each language has a letter table of its own.  It tells its frequent letters
+apart, takes the others that it uses as one, and matches none that it never
+uses.  So the number of languages and scripts does not matter.
+
 The language of a null text, or of one without any letter, is ``und`` with
 score 0, and so is every text when no labelled text is given.
 """
@@ -34,10 +38,10 @@ SAMPLE_CHARS = 60_000
 DRAWN = 200
 #: Longest stretch taken from one place of a text.
 PIECE = 1_000
-LETTERS = 60
+#: Letters that a language tells apart: those that make up this share of its text, and at most so many.
+SHARE, LETTERS = 0.999, 60
 STRETCH = 256
-_GAP, _OTHER, _PAD = 0, LETTERS + 1, LETTERS + 2
-_WIDTH = LETTERS + 3
+_GAP, _CODES = 0, 0x110000
 PREDICTED = "doc_id long, lang_pred string, score double"
 
 Samples = tuple[tuple[str, str], ...]
@@ -97,44 +101,53 @@ def sample(labelled: DataFrame, chars: int = SAMPLE_CHARS) -> Samples:
 class Automaton:
     """Suffix automaton as one table: state and letter give next state and phrase end."""
 
-    def __init__(self, letters: np.ndarray):
+    def __init__(self, codes: np.ndarray):
+        found = Counter(codes[codes != _GAP].tolist()).most_common()
+        upto = np.cumsum([n for _, n in found])
+        apart = min(LETTERS, int(np.searchsorted(upto, SHARE * upto[-1])) + 1)
+        # Gap, frequent letters, the language's other letters, letters of other languages, and padding.
+        width = apart + 4
+        self.letters = np.full(_CODES + 1, apart + 2, np.uint8)
+        self.letters[[c for c, _ in found]] = np.minimum(np.arange(len(found)), apart) + 1
+        self.letters[_GAP], self.letters[_CODES] = 0, width - 1
+        letters = self.letters[codes]
         size = 2 * len(letters) + 2
-        to, link, length = array("i", [-1]) * (size * _WIDTH), array("i", [-1]) * size, array("i", [0]) * size
+        to, link, length = array("i", [-1]) * (size * width), array("i", [-1]) * size, array("i", [0]) * size
         last, n = 0, 1
         for c in letters.tolist():
             new, n = n, n + 1
             length[new] = length[last] + 1
             at = last
-            while at >= 0 and to[at * _WIDTH + c] < 0:
-                to[at * _WIDTH + c] = new
+            while at >= 0 and to[at * width + c] < 0:
+                to[at * width + c] = new
                 at = link[at]
             if at < 0:
                 link[new] = 0
-            elif length[at] + 1 == length[old := to[at * _WIDTH + c]]:
+            elif length[at] + 1 == length[old := to[at * width + c]]:
                 link[new] = old
             else:
                 twin, n = n, n + 1
                 length[twin], link[twin] = length[at] + 1, link[old]
-                to[twin * _WIDTH : (twin + 1) * _WIDTH] = to[old * _WIDTH : (old + 1) * _WIDTH]
-                while at >= 0 and to[at * _WIDTH + c] == old:
-                    to[at * _WIDTH + c] = twin
+                to[twin * width : (twin + 1) * width] = to[old * width : (old + 1) * width]
+                while at >= 0 and to[at * width + c] == old:
+                    to[at * width + c] = twin
                     at = link[at]
                 link[old] = link[new] = twin
             last = new
-        table = np.frombuffer(to, np.int32)[: n * _WIDTH].reshape(n, _WIDTH).astype(np.int64)
+        table = np.frombuffer(to, np.int32)[: n * width].reshape(n, width)
         # Where a match ends, the next phrase starts with this letter; the lowest bit counts it.
-        again = np.maximum(table[0], 0) * _WIDTH * 2 + 1
-        steps = np.where(table >= 0, table * _WIDTH * 2, again)
-        steps[:, _PAD] = 0
-        self.steps = steps.ravel().astype(np.int32)
+        again = np.maximum(table[0], 0) * (width * 2) + 1
+        steps = np.where(table >= 0, table * (width * 2), again)
+        steps[:, -1] = 0
+        self.steps = steps.ravel()
         self.bits = np.log2(len(letters) + 1)
 
     def phrases(self, stretches: np.ndarray) -> np.ndarray:
-        """Phrases per column of ``stretches``, one letter class per row."""
+        """Phrases per column of ``stretches``, one letter per row."""
         at = np.zeros(stretches.shape[1], np.int32)
         count = np.ones(stretches.shape[1], np.int32)
         for letters in stretches:
-            found = self.steps[at + letters]
+            found = self.steps[at + self.letters[letters]]
             count += found & 1
             at = found >> 1
         return count
@@ -142,23 +155,19 @@ class Automaton:
 
 class Model:
     def __init__(self, samples: Samples):
-        frequent = Counter(c for _, text in samples for c in text.lower() if c.isalpha()).most_common(LETTERS)
-        known = {c: i + 1 for i, (c, _) in enumerate(frequent)}
-        self.classes = np.zeros(0x110000, np.int32)
-        for i in range(0x110000):
-            if (c := chr(i)).isalpha():
-                self.classes[i] = known.get(c.lower()[0], _OTHER)
+        self.small = np.array([ord(c.lower()[0]) if c.isalpha() else _GAP for c in map(chr, range(_CODES))], np.int32)
         self.names = [name for name, _ in samples]
         self.automata = [Automaton(self.letters(text)) for _, text in samples]
 
     def letters(self, text: str) -> np.ndarray:
-        found = self.classes[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+        """Code points of the letters in lower case, and one gap wherever there is anything else between them."""
+        found = self.small[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
         return found[(found != _GAP) | (np.concatenate(([1], found[:-1])) != _GAP)]
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         letters = [self.letters(t or "") for t in texts]
         rows = [-(-len(x) // STRETCH) if x.any() else 0 for x in letters]
-        lanes = np.full((sum(rows), STRETCH), _PAD, np.int32)
+        lanes = np.full((sum(rows), STRETCH), _CODES, np.int32)
         flat, at = lanes.ravel(), 0
         for x, n in zip(letters, rows, strict=True):
             if n:
@@ -218,10 +227,11 @@ def drop_unidentified(docs: DataFrame, samples: Samples) -> DataFrame:
     if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
 
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts:
-            for some in _portions(batch):
-                found = model(samples).predict(some.column("text").to_pylist())
-                yield some.filter(pa.array([name != UNKNOWN for name, _ in found]))
+    @F.arrow_udf("boolean")
+    def identified(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        found = (model(samples).predict(some.column("text").to_pylist()) for some in _portions(batch))
+        return pa.array([name != UNKNOWN for names in found for name, _ in names], pa.bool_())
 
-    return docs.mapInArrow(run, docs.schema)
+    # Only texts travel to Python, and only verdicts come back.
+    return docs.where(identified("text"))
