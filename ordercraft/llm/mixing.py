@@ -21,8 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercraft.llm.arrow import numbered
-
 WORDS = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3
 WEIGHTS = (1, 2, 3)
@@ -56,6 +54,15 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: int =
     )
 
 
+def _size(text: str | F.Column = "text") -> F.Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long")
+
+
+def _key(seed: int, doc_id: str | F.Column = "doc_id") -> F.Column:
+    """The place of a document in its source's order."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 2)
+
+
 def mix(docs: DataFrame, seed: int = 7, carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: ``doc_id, size, source_size, target, taken, source`` and the ``carried`` columns.
 
@@ -65,8 +72,8 @@ def mix(docs: DataFrame, seed: int = 7, carried: tuple[str, ...] = ()) -> DataFr
     sized = docs.select(
         "doc_id",
         "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 2).alias("_key"),
+        _size().alias("size"),
+        _key(seed).alias("_key"),
         *carried,
     )
     # Key ranges: as many as keep one range of the largest source to a task's worth of rows.
@@ -96,15 +103,28 @@ def mix(docs: DataFrame, seed: int = 7, carried: tuple[str, ...] = ()) -> DataFr
     )
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix with all their columns, once for every pass that takes them.
+def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """The documents of the mix with all their columns, whatever these are called, once for every pass that takes them.
+
+    The document at the end of a budget is kept whole, and so are rows that
+    equal it in id and text; a source overshoots its target by no more than these.
 
-    The document at the end of a budget is kept whole, so a source overshoots
-    its target by less than one document.
+    What a source takes depends on one place in its order: documents up to it
+    are taken once more than those behind.  So texts are neither sorted nor
+    shuffled, only compared with the place of their source.
     """
-    rows = numbered(docs, "mixed-rows")
-    passes = mix(rows, carried=("_row",)).where("taken > 0").select(
-        "_row", F.ceil(F.col("taken") / F.col("size")).cast("int").alias("_passes")
-    )
-    repeated = rows.join(passes, "_row").withColumn("_pass", F.explode(F.sequence(F.lit(1), "_passes")))
-    return repeated.select(docs.columns)
+    same = F.xxhash64("text").alias("same")
+    taken = mix(docs.select("doc_id", "source", "text", same), seed, ("same",)).where("taken > 0")
+    passes = F.floor(F.col("target") / F.col("source_size"))
+    place = F.struct(_key(seed).alias("key"), "doc_id", "size", "same")
+    once_more = F.max(F.when(F.col("taken") > F.col("passes") * F.col("size"), place))
+    ends = taken.withColumn("passes", passes).groupBy(F.col("source").alias("of"), "passes").agg(once_more.alias("last"))
+    # All columns travel in one, so their names cannot clash with those used here.
+    placed = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+        F.col("source").alias("from"),
+        F.struct(_key(seed).alias("key"), "doc_id", _size().alias("size"), same).alias("place"),
+    ).where("place.size > 0")
+    times = F.col("passes") + F.when(F.col("place") <= F.col("last"), 1).otherwise(0)
+    found = placed.join(ends, F.col("from").eqNullSafe(F.col("of"))).select("row", times.cast("int").alias("times"))
+    return found.where("times > 0").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
