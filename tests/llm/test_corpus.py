@@ -246,3 +246,28 @@ def test_toxicity(spark, empty):
     got = {r.doc_id: r.p_toxic for r in toxicity.score(docs, chain, ["odd", "toxic"]).collect()}
     assert all((got[i] >= 0.5) == bool(toxic) for i, _, toxic, _ in data) and got[999] < 0.5
     assert toxicity.train(empty, labels, ["toxic"]) is None
+
+
+def test_languages_in_many_scripts(spark):
+    """Made-up languages whose letters come from different scripts, three of them from the same one."""
+    rng = random.Random(9)
+    scripts = {"en": "abcdefghijklmnop", "de": "abcdefghijklmäöü", "fr": "éèabcdefghijklmç", "ru": "".join(map(chr, range(0x430, 0x450))),
+               "el": "".join(map(chr, range(0x3B1, 0x3CA))), "zh": "".join(map(chr, range(0x4E00, 0x5200))),
+               "ja": "".join(map(chr, range(0x4F00, 0x5000))) + "".join(map(chr, range(0x3042, 0x3090))),
+               "ko": "".join(map(chr, range(0xAC00, 0xB100))), "ar": "".join(map(chr, range(0x627, 0x64B)))}
+    words = {k: ["".join(rng.choice(s) for _ in range(rng.randint(2, 6))) for _ in range(300)] for k, s in scripts.items()}
+    made_up = [(i, " ".join(rng.choice(words[k]) for _ in range(60)), k) for i, k in enumerate(list(scripts) * 30)]
+    docs = spark.createDataFrame(made_up, "doc_id long, text string, lang string")
+    found = language_id.predict(docs, language_id.sample(docs.where("doc_id < 135"), 12_000)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: k for i, _, k in made_up}
+
+
+def test_mixed_documents_keep_clashing_columns(spark):
+    """A source far below its share repeats; columns with the names of working columns stay as they are."""
+    names = ["_row", "_passes", "_pass", "size", "row", "place", "_key", "from"]
+    data = [(i, f"word{i} " * (1 + i % 4), "small" if i < 5 else None, *[i] * len(names)) for i in range(200)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, source string, " + ", ".join(f"{n} long" for n in names))
+    rows = mixing.mixed_documents(docs).collect()
+    assert rows[0].__fields__ == docs.columns and all(tuple(r)[3:] == (r.doc_id,) * len(names) for r in rows)
+    taken = {r.doc_id: -(-r.taken // r["size"]) for r in mixing.mix(docs).collect()}
+    assert {i: sum(r.doc_id == i for r in rows) for i in taken} == taken and taken[0] == 3
