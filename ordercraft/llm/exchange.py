@@ -36,6 +36,18 @@ def unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def pack_amounts(x: np.ndarray) -> bytes:
+    """Bytes of non-negative amounts: counts take as few bytes each as the largest needs, other numbers eight."""
+    whole = not x.size or bool((x == np.floor(x)).all())
+    kind = next((k for k in ("<u1", "<u2", "<u4") if whole and (not x.size or x.max() <= np.iinfo(k).max)), "<f8")
+    return kind[2:].encode() + pack(x.astype(kind))
+
+
+def unpack_amounts(data: bytes) -> np.ndarray:
+    size = data[:1].decode()
+    return unpack(data[1:], "<f8" if size == "8" else f"<u{size}").astype(float)
+
+
 def save_chunk(folder: str, content: dict[str, bytes]) -> int:
     """Write a chunk's parts to a file of its own and return its number.
 
@@ -78,7 +90,9 @@ def totals(chunks: DataFrame, ask: Callable[[dict], tuple[np.ndarray, np.ndarray
                     cuts = np.append(np.searchsorted(keys, edges), len(keys)).tolist()
                     for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                         if a < b:
-                            yield row["chunk"], i, pack(keys[a:b]), pack(amounts[:, a:b].astype("<f8"))
+                            # Keys stand in order, so the steps between them are shorter.
+                            steps = np.diff(keys[a:b], prepend=np.uint64(0))
+                            yield row["chunk"], i, pack(steps), pack_amounts(amounts[:, a:b])
 
         yield from batches(rows(), _ASK, 16)
 
@@ -91,17 +105,17 @@ def totals(chunks: DataFrame, ask: Callable[[dict], tuple[np.ndarray, np.ndarray
         def rows():
             for i in list(by_slice):
                 asked = by_slice.pop(i)
-                keys = [unpack(r["keys"], "<u8") for r in asked]
-                amounts = [unpack(r["amounts"], "<f8").reshape(-1, len(k)) for r, k in zip(asked, keys, strict=True)]
+                keys = [np.cumsum(unpack(r["keys"], "<u8"), dtype=np.uint64) for r in asked]
+                amounts = [unpack_amounts(r["amounts"]).reshape(-1, len(k)) for r, k in zip(asked, keys, strict=True)]
                 ends = np.cumsum([len(k) for k in keys])
                 found, owner, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
                 sums = np.array([np.bincount(place, a, len(found)) for a in np.hstack(amounts)])
                 owned = np.zeros(len(place))
                 owned[owner] = 1  # one chunk of those that hold a key speaks for it
                 for r, a, b in zip(asked, ends - [len(k) for k in keys], ends, strict=True):
-                    yield r["chunk"], i, b"", pack(np.vstack((sums[:, place[a:b]], owned[a:b])))
+                    yield r["chunk"], i, b"", pack_amounts(np.vstack((sums[:, place[a:b]], owned[a:b])))
                 seen = np.bincount(np.minimum(sums[0], LARGEST + 2).astype(int), minlength=LARGEST + 3)
-                yield -1, i, b"", pack(np.array([seen[1:].sum(), sums[0].sum(), *seen[1 : LARGEST + 2]], "<f8"))
+                yield -1, i, b"", pack_amounts(np.array([seen[1:].sum(), sums[0].sum(), *seen[1 : LARGEST + 2]]))
 
         yield from batches(rows(), _ASK, 16)
 
@@ -110,7 +124,7 @@ def totals(chunks: DataFrame, ask: Callable[[dict], tuple[np.ndarray, np.ndarray
     asked.mapInArrow(add, _ASK).drop("keys").repartition(F.col("chunk")).write.partitionBy("chunk").parquet(folder)
     stored = chunks.sparkSession.read.schema("chunk long, slice long, amounts binary").parquet(folder)
     sums = stored.where("chunk = -1").select("amounts").collect()
-    return np.sum([unpack(bytes(r["amounts"]), "<f8") for r in sums] or [np.zeros(LARGEST + 3)], axis=0)
+    return np.sum([unpack_amounts(bytes(r["amounts"])) for r in sums] or [np.zeros(LARGEST + 3)], axis=0)
 
 
 def answer(folder: str, chunk: int, kinds: int) -> np.ndarray:
@@ -118,4 +132,4 @@ def answer(folder: str, chunk: int, kinds: int) -> np.ndarray:
     store, name = fs.FileSystem.from_uri(f"{folder}/chunk={chunk}")
     files = [f.path for f in store.get_file_info(fs.FileSelector(name)) if f.path.endswith(".parquet")]
     rows = [r for f in sorted(files) for r in pq.ParquetFile(store.open_input_file(f)).read().to_pylist()]
-    return np.hstack([unpack(r["amounts"], "<f8").reshape(kinds + 1, -1) for r in sorted(rows, key=lambda r: r["slice"])])
+    return np.hstack([unpack_amounts(r["amounts"]).reshape(kinds + 1, -1) for r in sorted(rows, key=lambda r: r["slice"])])

@@ -15,7 +15,8 @@ keys, and a word that fills a third of the corpus is one number per chunk.
 
 Letters A to Z are lower-cased; words end at ASCII white space.  Every text
 has an end token, which is all that null and empty texts have.  Without any
-training text every word is unseen and has probability 1.
+training text every word is unseen and has probability 1.  Null ids stay null,
+and rows that repeat an id are scored one by one.
 """
 
 from __future__ import annotations
@@ -61,7 +62,8 @@ def _chunks(parts: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
         def packed():
             found, tokens = np.unique(np.concatenate([*texts, [START]]), return_inverse=True)
             content = {
-                "ids": np.array([-1 if i is None else i for i in ids], "<i8").tobytes(),
+                "ids": np.array([i or 0 for i in ids], "<i8").tobytes(),
+                "named": np.array([i is not None for i in ids], np.uint8).tobytes(),
                 "known": np.array(known, np.uint8).tobytes(),
                 "lengths": np.array([len(t) for t in texts], "<i8").tobytes(),
                 "words": pack(found),
@@ -89,7 +91,8 @@ class Chunk:
 
     def __init__(self, folder: str, chunk: int):
         self.chunk, row = chunk, load_chunk(folder, chunk)
-        self.ids = np.frombuffer(row["ids"], "<i8")
+        ids, named = np.frombuffer(row["ids"], "<i8").tolist(), np.frombuffer(row["named"], np.uint8).tolist()
+        self.ids = [i if n else None for i, n in zip(ids, named, strict=True)]
         self.known = np.frombuffer(row["known"], np.uint8).astype(bool)
         self.lengths = np.frombuffer(row["lengths"], "<i8")
         self.words = unpack(row["words"], "<u8")
@@ -191,11 +194,10 @@ def score(docs: DataFrame, is_training: Column) -> DataFrame:
                 def summed(x: np.ndarray, starts=c.starts) -> list:
                     return np.add.reduceat(x, starts).tolist()
 
-                ids = [None if i == -1 else i for i in c.ids.tolist()]
                 known = summed((counts[c.tokens] > 0).astype(np.int64))
-                total = [int(one.total)] * len(ids)
+                total = [int(one.total)] * len(c.ids)
                 yield from batches(
-                    zip(ids, c.known.tolist(), c.lengths.tolist(), known, total, summed(base[c.tokens]), summed(pair[place]), strict=True),
+                    zip(c.ids, c.known.tolist(), c.lengths.tolist(), known, total, summed(base[c.tokens]), summed(pair[place]), strict=True),
                     _SCORED,
                 )
 
