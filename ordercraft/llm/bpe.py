@@ -128,15 +128,26 @@ class _Words(dict):
     """Encoded words of a Python worker: ids as bytes, and the decoded text."""
 
     limit = 400_000
+    longest = 64
 
     def __init__(self, vocabulary: str):
         self.bpe = Bpe(vocabulary)
+        self.before: dict[str, tuple[bytes, bytes]] = {}
 
     def __missing__(self, word: str) -> tuple[bytes, bytes]:
-        ids = self.bpe.encode(word)
-        self[word] = found = np.array(ids, np.int32).tobytes(), self.bpe.decode(ids).encode()
+        if (found := self.before.get(word)) is None:
+            ids = self.bpe.encode(word)
+            found = np.array(ids, np.int32).tobytes(), self.bpe.decode(ids).encode()
+        if len(word) <= self.longest:  # longer ones hardly ever come back, and would fill the memory
+            self[word] = found
         return found
 
+    def age(self) -> None:
+        """Once half full, forget what was not asked for since the last time."""
+        if len(self) >= self.limit // 2:
+            self.before = dict(self)
+            self.clear()
+
 
 @lru_cache(maxsize=1)
 def _words(vocabulary: str) -> _Words:
@@ -154,8 +165,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
         def rows():
             for batch in parts:
                 for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                    if len(words) >= words.limit:
-                        words.clear()
+                    words.age()
                     # White space gives no ids, so it leaves no trace in the decoded text either.
                     found = [words[w] for w in (text.as_py() or "").replace("\n", " ").split(" ") if w]
                     ids = b"".join([ids for ids, _ in found])

@@ -15,6 +15,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 600_000
+#: Longer words are not kept: they hardly ever come back, and texts without spaces are full of them.
+LONGEST_CACHED = 64
 
 
 class WordIds(dict):
@@ -27,6 +29,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, word_end: str, dtype: str, limit: int = CACHED_WORDS):
         self.tokenizer, self.dtype, self.limit = tokenizer, dtype, limit
+        self.before: dict[str, bytes] = {}
         self.ends = np.zeros(tokenizer.get_vocab_size(), bool)
         for token, i in tokenizer.get_vocab().items():
             self.ends[i] = token.endswith(word_end)
@@ -57,11 +60,19 @@ class WordIds(dict):
         if not text:
             return b""
         words = text.replace("\n", " ").split(" ")
-        if len(self) >= self.limit:
+        if len(self) >= self.limit // 2:  # words not asked for again until the next time are forgotten then
+            self.before = dict(self)
             self.clear()
-        if unknown := [w for w in set(words) if w not in self]:
-            self._learn(unknown)
-        return b"".join(map(self.__getitem__, words))
+        unknown = [w for w in set(words) if w not in self]
+        self.update({w: self.before[w] for w in unknown if w in self.before})
+        if new := [w for w in unknown if w not in self]:
+            self._learn(new)
+        ids = b"".join(map(self.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                for part in {word, word.rstrip(".,"), word.rstrip(".,").lower()}:
+                    self.pop(part, None)
+        return ids
 
 
 @lru_cache(maxsize=2)
