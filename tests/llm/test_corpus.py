@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ordercraft.llm import bpe, katz, language_id, mixing, near_dup, queries, records, repeats, toxicity, trie_dedup, vantage
+from ordercraft.llm import bpe, encoding, katz, language_id, mixing, near_dup, queries, records, repeats, toxicity, trie_dedup, vantage
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -50,8 +50,11 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+LIBRARY = Tokenizer.from_file(VOCABULARY)
+
+
 def _ids(text):
-    return Tokenizer.from_file(VOCABULARY).encode(text or "", add_special_tokens=False).ids
+    return LIBRARY.encode(text or "", add_special_tokens=False).ids
 
 
 def test_records_come_back(spark, docs, rows, empty, scratch_dir):
@@ -271,3 +274,24 @@ def test_mixed_documents_keep_clashing_columns(spark):
     assert rows[0].__fields__ == docs.columns and all(tuple(r)[3:] == (r.doc_id,) * len(names) for r in rows)
     taken = {r.doc_id: -(-r.taken // r["size"]) for r in mixing.mix(docs).collect()}
     assert {i: sum(r.doc_id == i for r in rows) for i in taken} == taken and taken[0] == 3
+
+
+def test_backoff_scores_keep_ids(spark):
+    docs = spark.createDataFrame([(-1, "a b"), (None, "a b"), (0, "c"), (None, None)], "doc_id long, text string")
+    assert sorted(str(r.doc_id) for r in katz.score(docs, F.lit(True)).collect()) == ["-1", "0", "None", "None"]
+
+
+def test_word_caches_stay_small(monkeypatch):
+    """Caches forget old words when they turn over, and texts without spaces leave nothing behind."""
+    with open(VOCABULARY, encoding="utf-8") as f:
+        vocabulary = f.read()
+    words, kept = encoding.word_ids(vocabulary, "<u4"), bpe._Words(vocabulary)
+    monkeypatch.setattr(words, "limit", 40)
+    kept.limit = 20
+    for i in range(200):
+        text = f"common {chr(97 + i % 26) * (1 + i // 26)} {'x' * (100 + i)}. {'Ab' * 50}"
+        assert np.frombuffer(words.text(text), "<u4").tolist() == _ids(text)
+        assert len(words) < 40 and max(map(len, words)) <= 64
+        kept.age()
+        assert [i for w in text.split() for i in np.frombuffer(kept[w][0], np.int32).tolist()] == _ids(text)
+        assert len(kept) <= 20 and max(map(len, kept)) <= 64
