@@ -121,7 +121,9 @@ def totals(chunks: DataFrame, ask: Callable[[dict], tuple[np.ndarray, np.ndarray
 
     asked = chunks.mapInArrow(deal, _ASK).repartition(slices, "slice")
     # The table is partitioned by chunk: a task that works on a chunk reads one folder.
-    asked.mapInArrow(add, _ASK).drop("keys").repartition(F.col("chunk")).write.partitionBy("chunk").parquet(folder)
+    asked.mapInArrow(add, _ASK).drop("keys").repartition(F.col("chunk")).write.partitionBy("chunk").parquet(
+        folder, compression="zstd"
+    )
     stored = chunks.sparkSession.read.schema("chunk long, slice long, amounts binary").parquet(folder)
     sums = stored.where("chunk = -1").select("amounts").collect()
     return np.sum([unpack_amounts(bytes(r["amounts"])) for r in sums] or [np.zeros(LARGEST + 3)], axis=0)
