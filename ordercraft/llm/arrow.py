@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,22 @@ def _pack(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     )
 
 
+_held: dict = {}
+
+
+def held(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What a Python worker keeps between tasks, such as a model; it holds one such thing at a time."""
+    if key not in _held:
+        release()
+        _held[key] = make()
+    return _held[key]
+
+
+def release() -> None:
+    """Free what tasks of an earlier job left in this worker, which lives on."""
+    _held.clear()
+
+
 def single(batch: pa.RecordBatch) -> Iterator[dict]:
     """Rows of a batch one at a time, for rows so large that a list of them would double the memory."""
     for i in range(batch.num_rows):

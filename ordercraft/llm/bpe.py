@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
-from ordercraft.llm.arrow import batches
+from ordercraft.llm.arrow import batches, held
 
 ENCODED = StructType().add("doc_id", LongType()).add("ids", ArrayType(IntegerType())).add("decoded", StringType())
 
@@ -149,18 +149,13 @@ class _Words(dict):
             self.clear()
 
 
-@lru_cache(maxsize=1)
-def _words(vocabulary: str) -> _Words:
-    return _Words(vocabulary)
-
-
 def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode every whole ``text`` and decode its ids again: ``doc_id, ids, decoded`` of every row."""
     with open(vocabulary, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words(shared.value)
+        words = held(("words", shared.value), lambda: _Words(shared.value))
 
         def rows():
             for batch in parts:

@@ -22,14 +22,13 @@ from __future__ import annotations
 from array import array
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.llm.arrow import batches
+from ordercraft.llm.arrow import batches, held
 
 UNKNOWN = "und"
 #: Letters of labelled text kept per language.
@@ -187,10 +186,9 @@ class Model:
         return [(self.names[b], float(s)) if n else (UNKNOWN, 0.0) for b, s, n in zip(best, score, rows, strict=True)]
 
 
-@lru_cache(maxsize=1)
 def model(samples: Samples) -> Model:
     """The automata of ``samples``, kept by a Python worker between tasks."""
-    return Model(samples)
+    return held(samples, lambda: Model(samples))
 
 
 def _portions(batch: pa.RecordBatch, chars: int = 2_000_000) -> Iterator[pa.RecordBatch]:

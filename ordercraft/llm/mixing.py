@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordercraft.llm.arrow import fresh_dir, stored
+
 WORDS = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3
 WEIGHTS = (1, 2, 3)
@@ -119,6 +121,8 @@ def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     place = F.struct(_key(seed).alias("key"), "doc_id", "size", "same")
     once_more = F.max(F.when(F.col("taken") > F.col("passes") * F.col("size"), place))
     ends = taken.withColumn("passes", passes).groupBy(F.col("source").alias("of"), "passes").agg(once_more.alias("last"))
+    # Stored, so that Spark knows their size: a few sources are sent to the texts, not the texts to them.
+    ends = stored(ends, fresh_dir(docs.sparkSession, "mix-ends"))
     # All columns travel in one, so their names cannot clash with those used here.
     placed = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),

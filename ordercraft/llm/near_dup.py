@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercraft.llm.arrow import batches, fresh_dir, numbered, stored
+from ordercraft.llm.arrow import batches, fresh_dir, numbered, release, stored
 from ordercraft.llm.hashing import mixed, span_hashes
 from ordercraft.operators.components import components
 
@@ -132,6 +132,7 @@ def signatures(found: np.ndarray, frequent: np.ndarray, buckets: int) -> tuple[n
 
 def _scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document, and rows of the shingles that several sets of this task start with."""
+    release()
     nodes, starts = set(), []
 
     def repeated():

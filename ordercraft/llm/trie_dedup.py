@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordercraft.llm.arrow import batches
+from ordercraft.llm.arrow import batches, release
 
 SPACE = b" \t\n\x0b\x0c\r"
 SPACE_PATTERN = r"[\x20\x09-\x0D]"
@@ -69,6 +69,7 @@ class Trie:
 
 
 def _merge_batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release()
     for batch in parts:
         best: dict[bytes, list] = {}
         for doc_id, chars, body in zip(*batch.columns, strict=True):
