@@ -559,3 +559,11 @@ SELECT nullif(regexp_extract(file_name, 'desk[0-9]+'), '') AS desk, count(*) AS
 FROM layouts LEFT JOIN by_file USING (file_id) WHERE p_order IS NOT NULL AND p_customer IS NOT NULL
 GROUP BY 1
 """
+REPORTS_AFTER_CHANGES_SQL = f"""
+WITH changed AS ({_CHANGED})
+SELECT report, label, status, count(*) AS volume FROM (
+  SELECT unnest(['month', 'customer', 'employee']) AS report,
+    unnest([CAST(last_day(order_date) AS VARCHAR), company_name, employee_name]) AS label, status
+  FROM changed)
+GROUP BY ALL
+"""

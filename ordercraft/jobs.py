@@ -13,6 +13,7 @@ statuses) unless their docstring names other parameters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from ordercraft.operators.clusters import identity_clusters
 from ordercraft.operators.lookup import customer_key_collisions as _collisions
 from ordercraft.operators.lookup import customer_lookup as _customer_lookup
 from ordercraft.operators.lookup import employee_lookup as _employee_lookup
-from ordercraft.plans import changes
+from ordercraft.plans import change_counts, changes, layout
 from ordercraft.plans import consolidate as C
 from ordercraft.plans import publish as P
 from ordercraft.plans.clean import clean, newest_first
@@ -32,14 +33,15 @@ from ordercraft.session import checkpoint_dir, work_dir
 from ordercraft.sources import workbooks as W
 from ordercraft.sources import xlsx as X
 from ordercraft.sources.history import read_history
-from ordercraft.sources.stages import read_stage, write_stage
-from ordercraft.sources.tables import MERGED, MERGED_COLUMNS, load_feeds, read_raw
+from ordercraft.sources.stages import current_version, new_version_path, read_stage, write_stage
+from ordercraft.sources.tables import FINAL, MERGED, MERGED_COLUMNS, input_mark, load_feeds, read_raw, source_files
 
 # Parameters of the parameterised jobs.
 FILTER_START, FILTER_END, FILTER_STATUS = "2025-01-01", "2025-12-31", DEFAULT_LABELS.delivered
 EMPTY_START, EMPTY_END = "2030-01-01", "2030-12-31"
 PERIOD_A = ("2025-01-01", "2025-06-30")
 PERIOD_B = ("2025-07-01", "2025-12-31")
+LAYOUT_PERIOD = ("2025-01-01", "2025-01-31")
 
 
 def _merged(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,6 +186,20 @@ def publish_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*MERGED_COLUMNS, "status", F.col("order_year").cast("int"))
 
 
+def publish_for_two_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean orders laid out so that a filter on date or on customer skips most of them, read back.
+
+    The stage ``two-filters-read`` tells what share of the table is read for
+    January 2025, for one customer, and for both.
+    """
+    table = work_dir(spark, "two-filters", folder)
+    layout.publish_for_two_filters(_write_and_read(spark, _final(spark, folder), "two-filters-input", folder), table)
+    published = read_stage(spark, table, schema=FINAL)
+    customer = published.agg(F.max("customer_id")).first()[0] or ""
+    _write_and_read(spark, layout.share_read(published, *LAYOUT_PERIOD, customer), "two-filters-read", folder)
+    return published
+
+
 def export_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered 2025 orders exported as CSV, newest first, and read back with the declared types."""
     table = work_dir(spark, "export", folder)
@@ -235,13 +251,29 @@ CHANGES_SPLIT = "2026-10-01 00:00:00"
 
 def apply_history_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The final table, brought up to date from the database's change log in two batches."""
-    feeds, table = load_feeds(spark, folder), work_dir(spark, "changed", folder)
-    log = read_raw(spark, folder, "order_changes")
+    return newest_first(changes.read_changed(spark, _merge_changes(spark, folder, "changed", changes.merge)))
+
+
+def _merge_changes(spark: SparkSession, folder: str, job: str, merge: Callable) -> str:
+    """Merge the change log in two batches and return the table's folder.
+
+    The base is built once for its inputs; a later or restarted run goes on
+    from it and merges only what it has not merged yet.
+    """
+    feeds, log = load_feeds(spark, folder), read_raw(spark, folder, "order_changes")
+    table, logged = work_dir(spark, job, folder, input_mark(*feeds.tables())), input_mark(log)
     early = F.col("changed_at") < F.lit(CHANGES_SPLIT).cast("timestamp_ntz")
-    changes.build(spark, feeds, table)
-    changes.merge(spark, feeds, table, log.where(early), "early")
-    changes.merge(spark, feeds, table, log.where(~early), "late")
-    return newest_first(changes.read_changed(spark, table))
+    if not changes.is_built(spark, table):
+        changes.build(spark, feeds, table)
+    merge(spark, feeds, table, log.where(early), f"early-{logged}")
+    merge(spark, feeds, table, log.where(~early), f"late-{logged}")
+    return table
+
+
+def reports_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Order counts per month, customer and employee, kept current from the change log."""
+    table = _merge_changes(spark, folder, "changed-counts", change_counts.merge)
+    return change_counts.read_counts(spark, table)
 
 
 def order_status_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -595,12 +627,31 @@ def incremental_sheet_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return I.read_consolidated(spark, table)
 
 
+def _stream_dir(spark: SparkSession, folder: str, job: str, static: list[DataFrame], rows: DataFrame) -> str:
+    """Where a stream keeps its table and progress.
+
+    A run goes on from an earlier one if all static tables and all files of
+    streamed rows that the earlier run found are as they were; new files do not
+    matter.  Otherwise it starts afresh in a new folder.
+    """
+    base = work_dir(spark, job, folder, input_mark(*static))
+    seen, files = f"{base}/seen", source_files(rows)
+    if current_version(spark, seen):
+        before = read_stage(spark, seen)
+        run = before.select("run").first()
+        if run and before.join(files, files.columns, "left_anti").isEmpty():
+            return run["run"]
+    run = new_version_path(f"{base}/run")
+    write_stage(files.withColumn("run", F.lit(run)), seen)
+    return run
+
+
 def _stream_consolidation(spark: SparkSession, folder: str, job: str, hooks_for=None):
     from ordercraft.plans import incremental as I
     from ordercraft.streaming import consolidation as S
 
     feeds = load_feeds(spark, folder)
-    root = work_dir(spark, job, folder)
+    root = _stream_dir(spark, folder, job, [t for t in feeds.tables() if t is not feeds.sheet_rows], feeds.sheet_rows)
     hooks = hooks_for(root) if hooks_for else []
     rows = S.read_rows_stream(spark, f"{folder}/sheet_rows.parquet*")
     S.start_consolidation(spark, feeds, rows, f"{root}/table", f"{root}/checkpoint", hooks=hooks).awaitTermination()

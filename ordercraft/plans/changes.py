@@ -46,50 +46,64 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def build(spark: SparkSession, feeds: OrderFeeds, table: str) -> None:
     """Store the final table of ``feeds`` as the base that changes are merged into."""
     base = new_version_path(f"{table}/base")
-    sheet_winners(feeds).write.parquet(_beside(base, "sheets"))
+    sheet_winners(feeds).write.parquet(beside(base, "sheets"))
     write_stage(clean(consolidate(feeds)), f"{table}/base", path=base)
 
 
-def _beside(base: str, kind: str) -> str:
+def beside(base: str, kind: str) -> str:
     """Folder of what belongs to one version of the base."""
     root, version = base.rsplit("/base/", 1)
     return f"{root}/{kind}/{version}"
 
 
-def _current(spark: SparkSession, table: str) -> str:
+def current_base(spark: SparkSession, table: str) -> str:
     if (base := current_version(spark, f"{table}/base")) is None:
         raise FileNotFoundError(f"no final table was built in {table}")
     return base
 
 
+def stored_batches(spark: SparkSession, table: str, kind: str = "changes") -> dict[str, str]:
+    """What is stored of each batch beside the current base: its folder by the batch's name."""
+    stored = committed_versions(spark, beside(current_base(spark, table), kind))
+    return {path.rsplit("/v-", 1)[1].rsplit("-", 1)[0]: path for path in stored}
+
+
+def write_batch(df: DataFrame, table: str, batch: str, kind: str = "changes") -> None:
+    """Store what belongs to ``batch`` beside the current base."""
+    folder = beside(current_base(df.sparkSession, table), kind)
+    write_stage(df, folder, path=f"{folder}/v-{batch}-{uuid.uuid4().hex}")
+
+
 def merged_batches(spark: SparkSession, table: str) -> set[str]:
     """Names of the batches merged into the current base."""
-    stored = committed_versions(spark, _beside(_current(spark, table), "changes"))
-    return {path.rsplit("/v-", 1)[1].rsplit("-", 1)[0] for path in stored}
+    return set(stored_batches(spark, table))
+
+
+def is_built(spark: SparkSession, table: str) -> bool:
+    return current_version(spark, f"{table}/base") is not None
 
 
 def merge(spark: SparkSession, feeds: OrderFeeds, table: str, changes: DataFrame, batch: str) -> bool:
     """Merge ``changes`` under the name ``batch``; False if that batch was merged before."""
     if batch in merged_batches(spark, table):
         return False
-    base = _current(spark, table)
+    base = current_base(spark, table)
     latest = latest_changes(changes)
     deleted = latest.where(F.col("op") == DELETE).select(F.col("order_id").cast("string"))
-    sheets = spark.read.parquet(_beside(base, "sheets")).join(deleted, "order_id", "left_semi")
+    sheets = spark.read.parquet(beside(base, "sheets")).join(deleted, "order_id", "left_semi")
     rows = conform_history(latest.where(F.col("op") != DELETE)).unionByName(sheets)
     final = clean(add_names_to_winners(rows, feeds))
     # An order that is gone keeps a row without values, which hides that of the base.
     changed = latest.select(F.col("order_id").cast("string"), "change_id").join(final, "order_id", "left")
-    folder = _beside(base, "changes")
-    write_stage(changed.select(*CHANGED.fieldNames()), folder, path=f"{folder}/v-{batch}-{uuid.uuid4().hex}")
+    write_batch(changed.select(*CHANGED.fieldNames()), table, batch)
     return True
 
 
 def read_changed(spark: SparkSession, table: str) -> DataFrame:
     """The final table with all merged changes."""
-    path = _current(spark, table)
+    path = current_base(spark, table)
     base = spark.read.schema(FINAL).parquet(path)
-    batches = committed_versions(spark, _beside(path, "changes"))
+    batches = committed_versions(spark, beside(path, "changes"))
     if not batches:
         return base
     latest = latest_changes(spark.read.schema(CHANGED).parquet(*batches))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercraft.config import DEFAULT_LABELS, Labels
-from ordercraft.operators.audit import cleaning_audit
 from ordercraft.plans.clean import clean, newest_first
 from ordercraft.plans.consolidate import consolidate
 from ordercraft.sources.csv import EXPORT_TIMESTAMP, read_csv
@@ -66,16 +65,22 @@ def refresh(
     versions[CLEAN_STAGE] = write_stage(clean(merged, labels), f"{root}/{CLEAN_STAGE}")
     cleaned = read_stage(spark, f"{root}/{CLEAN_STAGE}", schema=FINAL)
     versions[FINAL_STAGE] = publish(cleaned, f"{root}/{FINAL_STAGE}")
-    per_source = {r["source"]: r["n"] for r in merged.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
-    audit = cleaning_audit(merged).first()
-    report = RefreshReport(per_source, audit["rows_in"], audit["rows_kept"], audit["rows_dropped"], versions)
+    # Cleaning keeps the dated rows, so one scan of two columns tells all counts.
+    counts = merged.groupBy("source").agg(F.count(F.lit(1)).alias("n"), F.count("order_date").alias("dated")).collect()
+    rows_in, rows_kept = sum(r["n"] for r in counts), sum(r["dated"] for r in counts)
+    per_source = {r["source"]: r["n"] for r in counts}
+    report = RefreshReport(per_source, rows_in, rows_kept, rows_in - rows_kept, versions)
     log.info("refresh: rows per source %s, kept %d of %d, dropped %d", per_source, report.rows_kept, report.rows_in, report.rows_dropped)
     return report
 
 
 def publish_by_year(clean_orders: DataFrame, table: str) -> str:
-    """Write the clean orders partitioned by ``order_year`` as a new version."""
-    with_year = clean_orders.withColumn("order_year", F.year("order_date"))
+    """Write the clean orders partitioned by ``order_year`` as a new version.
+
+    The rows of a year come together first, in as many tasks as their size
+    asks for, so a year has few files.
+    """
+    with_year = clean_orders.withColumn("order_year", F.year("order_date")).hint("rebalance", "order_year")
     return write_stage(with_year, table, partition_by=["order_year"])
 
 

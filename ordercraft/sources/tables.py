@@ -6,9 +6,11 @@ depends on what a file happens to contain.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -19,6 +21,7 @@ from pyspark.sql.types import (
     StructType,
     TimestampNTZType,
 )
+from pyspark.sql.utils import AnalysisException
 
 CUSTOMER_REF = StructType(
     [
@@ -126,6 +129,21 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def source_files(table: DataFrame) -> DataFrame:
+    """The files behind a table just read, with size and time of change; of other tables, their rows."""
+    try:
+        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    except AnalysisException:
+        return table
+    return files.distinct()
+
+
+def input_mark(*tables: DataFrame) -> str:
+    """A short text that differs once any of the tables has other files."""
+    marks = [source_files(t).agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first() for t in tables]
+    return hashlib.sha256(repr([tuple(m) for m in marks]).encode()).hexdigest()[:16]
+
+
 @dataclass(frozen=True)
 class OrderFeeds:
     """The raw inputs of a consolidation run.
@@ -140,6 +158,11 @@ class OrderFeeds:
     sheet_files: DataFrame | None
     sheet_rows: DataFrame | None
 
+    def tables(self) -> list[DataFrame]:
+        """All tables that are there."""
+        found = (self.customers, self.staff, self.history, self.sheet_files, self.sheet_rows)
+        return [t for t in found if t is not None]
+
     @property
     def has_sheets(self) -> bool:
         return self.sheet_files is not None and self.sheet_rows is not None
