@@ -666,8 +666,9 @@ def stream_sheet_consolidation(spark: SparkSession, folder: str) -> DataFrame:
 def _stream_cells(spark: SparkSession, folder: str, job: str) -> DataFrame:
     from ordercraft.streaming import cells as CE
 
-    root, _ = _stream_consolidation(spark, folder, job)
-    CE.start_cell_counts(spark, f"{root}/table", f"{root}/counts", f"{root}/counts-checkpoint").awaitTermination()
+    root, _ = _stream_consolidation(spark, folder, job, lambda root: [CE.counts_hook(f"{root}/table", f"{root}/counts")])
+    # Does nothing unless no workbook row has come yet: then the history alone is counted.
+    CE.update_counts(spark, f"{root}/table", f"{root}/counts")
     return CE.read_counts(spark, f"{root}/counts")
 
 
@@ -693,3 +694,18 @@ def stream_sheet_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     for q in S.start_quarantine(spark, files, rows, f"{root}/quarantine", f"{root}/counts", f"{root}/checkpoint"):
         q.awaitTermination()
     return S.read_quarantine(spark, f"{root}/quarantine", f"{root}/counts")
+
+
+def stream_workbook_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The final table kept current while .xlsx workbooks land, each read once, restarts included.
+
+    Workbooks that cannot be used are listed beside the table, under
+    ``unreadable`` and ``rejected``.
+    """
+    from ordercraft.streaming import workbooks as SW
+
+    feeds, files = load_feeds(spark, folder, with_sheets=False), read_raw(spark, folder, "workbook_files")
+    root = _stream_dir(spark, folder, "stream-workbooks", feeds.tables(), files)
+    landing = SW.read_workbooks_stream(spark, f"{folder}/workbook_files.parquet*")
+    SW.start_workbook_refresh(spark, feeds, landing, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return newest_first(SW.current_orders(spark, f"{root}/table"))

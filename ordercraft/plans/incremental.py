@@ -33,7 +33,14 @@ from ordercraft.plans.consolidate import (
     rank_order,
     sheet_candidates,
 )
-from ordercraft.sources.stages import committed_versions, current_version, new_version_path, read_stage, write_stage
+from ordercraft.sources.stages import (
+    committed_versions,
+    current_version,
+    new_version_path,
+    read_stage,
+    stored_bytes,
+    write_stage,
+)
 from ordercraft.sources.tables import MERGED, MERGED_COLUMNS, OrderFeeds
 from ordercraft.sources.workbooks import conformed_sheet
 
@@ -92,21 +99,44 @@ def _write_base(spark: SparkSession, rows: DataFrame, table: str, contained: lis
     return write_stage(rows, _part(table, "base"), path=path)
 
 
-def _rows_of(spark: SparkSession, table: str, changes: list[str]) -> DataFrame:
-    """Rows of the current base and those of ``changes`` that it does not contain."""
-    base_version = current_version(spark, _part(table, "base"))
-    if base_version is None:
-        raise FileNotFoundError(f"no stored consolidated table at {table}")
+def _contained(spark: SparkSession, table: str, base: str) -> set[str]:
+    """Names of the change sets that a base contains."""
     lists = spark.read.schema(FOLDED).parquet(*committed_versions(spark, _part(table, "folded")))
-    contained = {r["change_set"] for r in lists.where(F.col("base") == _name(base_version)).collect()}
-    base = spark.read.schema(STORED).parquet(base_version)
-    changes = [c for c in changes if _name(c) not in contained]
-    return merge_rows(base, spark.read.schema(STORED).parquet(*changes)) if changes else base
+    return {r["change_set"] for r in lists.where(F.col("base") == _name(base)).collect()}
+
+
+def _state(spark: SparkSession, table: str) -> tuple[str, list[str], set[str]]:
+    """The current base, the change sets it does not contain, and the names of those it does."""
+    changes = committed_versions(spark, changes_path(table))
+    base = current_version(spark, _part(table, "base"))
+    if base is None:
+        raise FileNotFoundError(f"no stored consolidated table at {table}")
+    contained = _contained(spark, table, base)
+    return base, [c for c in changes if _name(c) not in contained], contained
+
+
+def state(spark: SparkSession, table: str) -> tuple[str, list[str]]:
+    """What the table consists of now: its base and the change sets that the base does not contain."""
+    return _state(spark, table)[:2]
+
+
+def rows_at(spark: SparkSession, base: str, changes: list[str]) -> DataFrame:
+    """The stored rows, one per order ID, as of an earlier or the present ``state``."""
+    rows = spark.read.schema(STORED).parquet(base)
+    return merge_rows(rows, spark.read.schema(STORED).parquet(*changes)) if changes else rows
+
+
+def changes_between(
+    spark: SparkSession, table: str, earlier: tuple[str, list[str]], later: tuple[str, list[str]]
+) -> list[str]:
+    """Change sets that came in between two states, those folded into the later base included."""
+    known, now = (_contained(spark, table, base) | {_name(c) for c in changes} for base, changes in (earlier, later))
+    return [_part(changes_path(table), name) for name in sorted(now - known)]
 
 
 def read_rows(spark: SparkSession, table: str) -> DataFrame:
     """The stored rows with their ranking columns, one per order ID."""
-    return _rows_of(spark, table, committed_versions(spark, changes_path(table)))
+    return rows_at(spark, *state(spark, table))
 
 
 def read_consolidated(spark: SparkSession, table: str) -> DataFrame:
@@ -119,36 +149,22 @@ def exists(spark: SparkSession, table: str) -> bool:
     return all(current_version(spark, _part(table, part)) is not None for part in ("base", "files"))
 
 
-def build(
-    spark: SparkSession,
-    feeds: OrderFeeds,
-    table: str,
-    cutoff=None,
-    with_files: bool = True,
-    as_changes: bool = False,
-) -> str:
+def build(spark: SparkSession, feeds: OrderFeeds, table: str, cutoff=None, with_files: bool = True) -> str:
     """Create the stored table from the history and files landed up to ``cutoff``.
 
     With ``with_files=False`` only the history is stored (a streaming start).
-    A new base hides every earlier change set.  With ``as_changes`` the rows
-    go into an empty base's first change set instead, so streams reading the
-    change sets see every stored row once.
+    A new base hides every earlier change set.
     """
     # order_history holds one row per order ID, so it needs no ranking of its own.
-    history = _stored(add_names_to_winners(conform_history(feeds.history), feeds))
-    files = feeds.sheet_files
-    if cutoff is not None:
-        files = files.where(F.col("loaded_at") <= F.lit(str(cutoff)).cast("timestamp_ntz"))
-    if not with_files:
-        files = files.limit(0)
-    rows = merge_rows(history, ranked_sheet_rows(feeds, files))
-    earlier = committed_versions(spark, changes_path(table))
-    if as_changes:
-        version = _write_base(spark, rows.limit(0), table, earlier)
-        write_stage(rows, _part(table, "changes"))
-    else:
-        version = _write_base(spark, rows, table, earlier)
-    write_stage(files.select("file_id"), _part(table, "files"))
+    rows = _stored(add_names_to_winners(conform_history(feeds.history), feeds))
+    log = spark.createDataFrame([], FILE_LOG)
+    if with_files:
+        files = feeds.sheet_files
+        if cutoff is not None:
+            files = files.where(F.col("loaded_at") <= F.lit(str(cutoff)).cast("timestamp_ntz"))
+        rows, log = merge_rows(rows, ranked_sheet_rows(feeds, files)), files.select("file_id")
+    version = _write_base(spark, rows, table, committed_versions(spark, changes_path(table)))
+    write_stage(log, _part(table, "files"))
     return version
 
 
@@ -183,13 +199,25 @@ def upsert_rows(spark: SparkSession, table: str, incoming: DataFrame) -> str:
 
 def compact(spark: SparkSession, table: str) -> str:
     """Fold the change sets into a new base (and carry the file log over)."""
-    changes = committed_versions(spark, changes_path(table))
+    base, changes, contained = _state(spark, table)
     files = merged_files(spark, table)
-    version = _write_base(spark, _rows_of(spark, table, changes), table, changes)
+    folded = sorted(contained | {_name(c) for c in changes})
+    version = _write_base(spark, rows_at(spark, base, changes), table, folded)
     write_stage(files, _part(table, "files"))
     return version
 
 
+def compact_if_grown(spark: SparkSession, table: str, share: float = 0.25, most: int = 500) -> str | None:
+    """Compact once the change sets hold ``share`` of the base's bytes, or are more than ``most``.
+
+    So a row is rewritten a few times while the table doubles, however many
+    batches that takes, and a reader never opens more than ``most`` change sets.
+    """
+    base, changes = state(spark, table)
+    grown = sum(stored_bytes(spark, c) for c in changes) >= share * stored_bytes(spark, base)
+    return compact(spark, table) if changes and (grown or len(changes) > most) else None
+
+
 def replace_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str], prefer) -> str:
     """Upsert ``incoming`` into a small keyed table, keeping per key the row first under ``prefer``."""
     current = read_stage(spark, table) if current_version(spark, table) else incoming.limit(0)

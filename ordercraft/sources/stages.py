@@ -44,6 +44,12 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path``."""
+    fs, p, _ = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def new_version_path(table: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{table.rstrip('/')}/{_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"

@@ -19,8 +19,9 @@ import zlib
 from decimal import Decimal
 from xml.etree import ElementTree as ET
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -37,6 +38,7 @@ _UNREADABLE = (
     NotImplementedError, RuntimeError,
 )
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 RECORDS = "array<struct<row_no: int, sheet_name: string, cells: array<string>>>"
 
 
@@ -160,13 +162,13 @@ def sheet_records(content: bytes | None) -> list[tuple[int, str | None, list[str
     return out
 
 
-def workbook_records(files: DataFrame) -> DataFrame:
-    """One row per sheet row of each workbook in ``files`` (``file_id, content``).
+def workbook_records(files: DataFrame, *carried: str) -> DataFrame:
+    """One row per sheet row of each workbook in ``files`` (``file_id, content`` and any ``carried`` columns).
 
     Workbooks pass to Python in small groups, so a task holds few at a time.
     """
     parse = F.udf(sheet_records, RECORDS, useArrow=False)
-    return files.select("file_id", F.inline(parse("content")))
+    return files.select("file_id", *carried, F.inline(parse("content")))
 
 
 def landed_files(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
@@ -175,7 +177,20 @@ def landed_files(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> Dat
     ``file_id`` is a hash of the file path, stable across runs; ``loaded_at`` is
     the file's modification time as wall-clock time of the session zone.
     """
-    found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    return _landed(spark.read, path, pattern)
+
+
+def landing_stream(spark: SparkSession, path: str, pattern: str = "*.xlsx", max_files: int = 1000) -> DataFrame:
+    """The same of a folder where workbooks keep landing, as a stream of at most ``max_files`` per micro-batch.
+
+    A workbook's modification time may be long before it lands, so no age is too old.
+    """
+    reader = spark.readStream.schema(_BINARY_FILE).option("maxFileAge", "36500d")
+    return _landed(reader.option("maxFilesPerTrigger", str(max_files)), path, pattern)
+
+
+def _landed(reader: DataFrameReader | DataStreamReader, path: str, pattern: str) -> DataFrame:
+    found = reader.format("binaryFile").option("pathGlobFilter", pattern).load(path)
     return found.select(
         F.xxhash64("path").alias("file_id"),
         F.element_at(F.split("path", "/"), -1).alias("file_name"),

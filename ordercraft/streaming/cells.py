@@ -1,137 +1,88 @@
-"""Monthly delivery counts kept current from the consolidation's change sets.
-
-The consolidation stream writes, per micro-batch, the new best row of every
-order whose best row changed.  This second stream reads those change sets
-(at most one row per order per set, so no order forms a hot group) and keeps,
-per order ID in the state store, the best rank seen and the order's report
-cell (month of the order date, delivery status; none when undated).  When an
-order's best row changes it emits -1 for the old cell and +1 for the new one;
-each micro-batch adds its summed deltas to a small counts table.  Work per
-micro-batch follows the number of changed orders, not the table.
-
-The counts table records the last micro-batch applied, so a batch replayed
-after a restart is not counted twice; a change set read twice changes no
-state, because only a strictly better rank moves an order.
+"""Monthly delivery counts kept current with the stored consolidated table.
+
+All orders are counted once.  After that, only orders in change sets not yet
+counted matter: each takes one from the month and status of its row so far and
+adds one to those of its best row now, so orders whose row stays cancel out.
+Per update the stored table is scanned for the columns behind rank, month and
+status, and only rows of changed orders are ranked.
+
+The counts name the state of the table that they stand for: its base and the
+change sets beside it.  Both are written together, so a run stopped at any
+point counts nothing twice and leaves nothing out, and a compaction in between
+does not matter.  A table built anew under the same path needs new counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ordercraft.config import DEFAULT_LABELS, Labels
-from ordercraft.functions.dates import epoch_micros
 from ordercraft.functions.status import delivery_status, percent
 from ordercraft.plans import incremental as I
 from ordercraft.sources.stages import current_version, read_stage, write_stage
+from ordercraft.streaming.consolidation import Hook
+
+COUNTS_SCHEMA = "month_end date, status string, volume bigint"
 
-_STATE = "prio int, loaded bigint, file_id bigint, row_no int, month_end date, status string"
-_DELTAS = "month_end date, status string, delta bigint"
-COUNTS_SCHEMA = "month_end date, status string, volume bigint, upto bigint"
-_NONE = -1
-_FIELDS = ["prio", "loaded", "file_id", "row_no", "month_end", "status"]
-
-
-def _cells(changes: DataFrame, labels: Labels) -> DataFrame:
-    dated = F.col("order_date").isNotNull()
-    return changes.select(
-        "order_id",
-        F.col("_priority").alias("prio"),
-        F.coalesce(epoch_micros("loaded_at"), F.lit(_NONE).cast("bigint")).alias("loaded"),
-        F.coalesce("file_id", F.lit(_NONE).cast("bigint")).alias("file_id"),
-        F.coalesce("row_no", F.lit(_NONE)).alias("row_no"),
-        F.when(dated, F.last_day("order_date")).alias("month_end"),
-        F.when(dated, delivery_status("shipped_date", labels)).alias("status"),
+
+def _cells(rows: DataFrame, labels: Labels, weight: int = 1) -> DataFrame:
+    """One weighted month and status per dated order."""
+    return rows.where(F.col("order_date").isNotNull()).select(
+        F.last_day("order_date").alias("month_end"),
+        delivery_status("shipped_date", labels).alias("status"),
+        F.lit(weight).cast("bigint").alias("volume"),
     )
 
 
-def _rank(row) -> tuple:
-    return (int(row[0]), int(row[1]), int(row[2]), int(row[3]))
-
-
-def _follow_best(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        for row in pdf[_FIELDS].itertuples(index=False, name=None):
-            rank = (int(row[0]), int(row[1]), int(row[2]), int(row[3]))
-            if best is None or rank < best[0]:
-                best = (rank, row)
-    if best is None:
-        return
-    rank, row = best
-    old = state.get if state.exists else None
-    if old is not None and _rank(old) <= rank:
-        return
-    month_end = None if pd.isna(row[4]) else row[4]
-    state.update((*rank, month_end, row[5]))
-    out = []
-    if old is not None and old[4] is not None and not pd.isna(old[4]):
-        out.append((old[4], old[5], -1))
-    if month_end is not None:
-        out.append((month_end, row[5], 1))
-    if out:
-        yield pd.DataFrame(out, columns=["month_end", "status", "delta"])
+def update_counts(spark: SparkSession, table: str, counts_table: str, labels: Labels = DEFAULT_LABELS) -> None:
+    """Bring ``counts_table`` in step with the consolidated ``table``; does nothing if it is."""
+    base, changes = I.state(spark, table)
+    counted = read_stage(spark, counts_table) if current_version(spark, counts_table) else None
+    before = counted.select("base", "changes").first() if counted else None
+    if before is None:
+        cells = _cells(I.rows_at(spark, base, changes), labels)
+    else:
+        fresh = I.changes_between(spark, table, (before["base"], before["changes"]), (base, changes))
+        if not fresh:
+            return
+        new = spark.read.schema(I.STORED).parquet(*fresh)
+        changed = new.select(F.col("order_id").alias("changed_id")).distinct()
+        stored = I.rows_at(spark, before["base"], before["changes"])
+        old = stored.join(changed, F.col("order_id").eqNullSafe(F.col("changed_id")), "left_semi")
+        cells = (
+            counted.select("month_end", "status", "volume")
+            .unionByName(_cells(old, labels, -1))
+            .unionByName(_cells(I.merge_rows(old, new), labels))
+        )
+    # Counts of zero stay: they carry the state counted.
+    sums = cells.groupBy("month_end", "status").agg(F.sum("volume").alias("volume"))
+    state = {"base": F.lit(base), "changes": F.array(*map(F.lit, changes)).cast("array<string>")}
+    write_stage(sums.withColumns(state), counts_table)
 
 
-def read_counts(spark: SparkSession, counts_table: str) -> DataFrame:
-    """Current monthly volume per status (months and statuses with orders only)."""
-    if current_version(spark, counts_table) is None:
-        return spark.createDataFrame([], "month_end date, status string, volume bigint")
-    return read_stage(spark, counts_table).where(F.col("volume") != 0).select("month_end", "status", "volume")
+def counts_hook(table: str, counts_table: str, labels: Labels = DEFAULT_LABELS) -> Hook:
+    """A hook of the consolidation stream that updates ``counts_table`` after each micro-batch."""
 
+    def hook(spark: SparkSession, merged: DataFrame, batch_id: int) -> None:
+        update_counts(spark, table, counts_table, labels)
 
-def start_cell_counts(
-    spark: SparkSession,
-    table: str,
-    counts_table: str,
-    checkpoint: str,
-    labels: Labels = DEFAULT_LABELS,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the stream that keeps ``counts_table`` in step with ``table``'s change sets."""
-    changes = (
-        spark.readStream.schema(I.STORED)
-        .option("recursiveFileLookup", "true")
-        .parquet(I.changes_path(table))
-    )
-    deltas = _cells(changes, labels).groupBy("order_id").applyInPandasWithState(
-        _follow_best, _DELTAS, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return hook
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if current_version(spark, counts_table) is not None:
-            current = read_stage(spark, counts_table)
-            done = current.agg(F.max("upto")).first()[0]
-            if done is not None and done >= batch_id:
-                return
-        else:
-            current = spark.createDataFrame([], COUNTS_SCHEMA)
-        summed = batch.groupBy("month_end", "status").agg(F.sum("delta").alias("volume"))
-        merged = (
-            current.select("month_end", "status", "volume")
-            .unionByName(summed)
-            .groupBy("month_end", "status")
-            .agg(F.sum("volume").cast("bigint").alias("volume"))
-            # Counts of zero stay: they carry the last batch applied.
-            .withColumn("upto", F.lit(batch_id).cast("bigint"))
-        )
-        write_stage(merged, counts_table)
 
-    writer = deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(apply)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def read_counts(spark: SparkSession, counts_table: str) -> DataFrame:
+    """Current monthly volume per status (months and statuses with orders only)."""
+    if current_version(spark, counts_table) is None:
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    return read_stage(spark, counts_table).where(F.col("volume") != 0).select("month_end", "status", "volume")
 
 
 def kpis_from_counts(counts: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
     """Headline KPIs from monthly counts: the last year is that of the latest month with orders."""
+    delivered = F.sum(F.when(F.col("status") == F.lit(labels.delivered), F.col("volume")))
     g = counts.agg(
         F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("total_orders"),
-        F.coalesce(F.sum(F.when(F.col("status") == F.lit(labels.delivered), F.col("volume"))), F.lit(0)).cast("bigint").alias("delivered"),
+        F.coalesce(delivered, F.lit(0)).cast("bigint").alias("delivered"),
         F.max("month_end").alias("_last"),
     )
     return g.select(

@@ -83,28 +83,26 @@ def start_consolidation(
     checkpoint: str,
     hooks: list[Hook] | None = None,
     available_now: bool = True,
-    compact_every: int = 50,
 ) -> StreamingQuery:
     """Start the stream that keeps ``table`` consolidated as rows land.
 
     ``feeds`` supplies the static history, file records and dimensions.  The
     table is created from the history on the first start only; restarts
     resume from ``checkpoint``.  Each micro-batch writes only the orders whose
-    best row changed; every ``compact_every`` batches the change sets are
-    folded into a new base.  With ``available_now`` the query processes what
+    best row changed; once these change sets hold a quarter of the table, they
+    are folded into a new base.  With ``available_now`` the query processes what
     has landed and stops.
     """
     if not I.exists(spark, table):
-        I.build(spark, feeds, table, with_files=False, as_changes=True)
+        I.build(spark, feeds, table, with_files=False)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         I.upsert_rows(spark, table, _as_stored(batch, feeds))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            I.compact(spark, table)
+        I.compact_if_grown(spark, table)
         if not hooks:
             return
         current = I.read_consolidated(spark, table)
-        for hook in hooks or []:
+        for hook in hooks:
             hook(spark, current, batch_id)
 
     writer = (

@@ -1,5 +1,7 @@
 """Streams over rows landing in chunks, out of order and twice, with restarts."""
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from ordercraft import jobs
@@ -7,7 +9,7 @@ from ordercraft.operators import reports as R
 from ordercraft.plans import incremental as I
 from ordercraft.plans.clean import clean
 from ordercraft.plans.consolidate import consolidate
-from ordercraft.sources.stages import read_stage
+from ordercraft.sources.stages import current_version, read_stage
 from ordercraft.sources.tables import SHEET_FILES, load_feeds
 from ordercraft.streaming import consolidation as S
 
@@ -86,17 +88,25 @@ def test_cell_counts_follow_winners_across_restarts(spark, data_dir, scratch_dir
     from ordercraft.streaming import cells as CE
 
     feeds = load_feeds(spark, f"{data_dir}/odd")
-    landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/table"
-    for path, part in _land_in_chunks(feeds, landing):
+    landing, table, counts = f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/counts"
+    hooks = [CE.counts_hook(table, counts)]
+    I.build(spark, feeds, table, with_files=False)
+    CE.update_counts(spark, table, counts)
+    history = clean(consolidate(replace(feeds, sheet_files=None, sheet_rows=None)))
+    assert _sorted(CE.read_counts(spark, counts)) == _sorted(R.monthly_volume(history))
+    for i, (path, part) in enumerate(_land_in_chunks(feeds, landing)):
         part.write.parquet(path)
-        S.start_consolidation(spark, feeds, S.read_rows_stream(spark, landing), table, f"{scratch_dir}/cp").awaitTermination()
-        CE.start_cell_counts(spark, table, f"{scratch_dir}/counts", f"{scratch_dir}/cp2").awaitTermination()
-    # Restarting the counting stream with nothing new changes nothing.
-    CE.start_cell_counts(spark, table, f"{scratch_dir}/counts", f"{scratch_dir}/cp2").awaitTermination()
+        # One batch ends before it is counted; the next one counts both, with a compaction in between.
+        some = [] if i == 1 else hooks
+        S.start_consolidation(spark, feeds, S.read_rows_stream(spark, landing), table, f"{scratch_dir}/cp", some).awaitTermination()
+        if i == 1:
+            I.compact(spark, table)
+    before = current_version(spark, counts)
+    CE.update_counts(spark, table, counts)
+    assert current_version(spark, counts) == before  # nothing new, nothing written
     final = clean(consolidate(feeds))
-    counts = CE.read_counts(spark, f"{scratch_dir}/counts")
-    assert _sorted(counts) == _sorted(R.monthly_volume(final))
-    assert _sorted(CE.kpis_from_counts(counts)) == _sorted(R.kpis(final))
+    assert _sorted(CE.read_counts(spark, counts)) == _sorted(R.monthly_volume(final))
+    assert _sorted(CE.kpis_from_counts(CE.read_counts(spark, counts))) == _sorted(R.kpis(final))
 
 
 def test_streams_read_a_table_of_part_files(spark, data_dir, scratch_dir):
