@@ -19,7 +19,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercraft.config import DEFAULT_LABELS, SOURCE_SHEET
+from ordercraft.config import DEFAULT_LABELS
 from ordercraft.operators import as_known, audit, delivery_times, mistyped, reports, sketches
 from ordercraft.operators.clusters import identity_clusters
 from ordercraft.operators.lookup import customer_key_collisions as _collisions
@@ -500,8 +500,8 @@ def duplicate_order_report(spark: SparkSession, folder: str) -> DataFrame:
 def overridden_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook rows that lost to a row with different content, and what differs."""
     feeds = load_feeds(spark, folder)
-    cands = _distinct_candidates(feeds)
-    return audit.overridden_sheet_rows(cands.where(F.col("source") == SOURCE_SHEET), C.winners(cands))
+    rows = C.sheet_candidates(W.conform_rows(_sheet_named(spark, folder)))
+    return audit.overridden_sheet_rows(rows, C.surviving_rows(feeds))
 
 
 def unmatched_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -553,9 +553,8 @@ def ship_name_fallback_rows(spark: SparkSession, folder: str) -> DataFrame:
 def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every data-quality issue of one consolidation, one row per issue."""
     feeds = load_feeds(spark, folder)
-    checkpoint_dir(spark)
-    cands = _distinct_candidates(feeds).checkpoint()
-    merged = C.add_names_to_winners(C.winners(cands), feeds).checkpoint()
+    cands = _write_and_read(spark, _distinct_candidates(feeds), "quality-candidates", folder)
+    merged = _write_and_read(spark, C.add_names_to_winners(C.winners(cands), feeds), "quality-merged", folder)
     final = clean(merged.select(*MERGED_COLUMNS))
     lookup = _customer_lookup(feeds.customers)
 

@@ -111,7 +111,9 @@ def overridden_sheet_rows(sheet_cands: DataFrame, winners: DataFrame) -> DataFra
     """Distinct workbook rows that lost to a row with different content.
 
     ``changed`` lists the differing columns among customer_id, employee_id,
-    order_date and shipped_date (null equals null).
+    order_date and shipped_date (null equals null).  Rows without an order ID
+    may be a large share of all and have a single winner, so that one row is
+    sent to them instead of gathering them in one task.
     """
     w = winners.select(
         F.col("order_id").alias("w_order_id"),
@@ -120,7 +122,8 @@ def overridden_sheet_rows(sheet_cands: DataFrame, winners: DataFrame) -> DataFra
         F.col("row_no").alias("w_row_no"),
         *[F.col(c).alias(f"w_{c}") for c in COMPARED_COLUMNS],
     )
-    joined = sheet_cands.join(w, sheet_cands["order_id"].eqNullSafe(w["w_order_id"]), "inner")
+    unnamed = sheet_cands.where(F.col("order_id").isNull()).join(F.broadcast(w.where("w_order_id is null")))
+    joined = sheet_cands.join(w, F.col("order_id") == F.col("w_order_id")).unionByName(unnamed)
     is_winner = F.coalesce(
         (F.col("file_id") == F.col("winner_file_id")) & (F.col("row_no") == F.col("w_row_no")), F.lit(False)
     )

@@ -20,6 +20,8 @@ base contains) and ``files`` (the IDs of merged workbooks).
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
@@ -185,8 +187,11 @@ def upsert_files(spark: SparkSession, feeds: OrderFeeds, table: str, files: Data
     every file was merged before.
     """
     fresh = files.join(merged_files(spark, table), "file_id", "left_anti")
-    if fresh.limit(1).count() == 0:
+    if fresh.isEmpty():
         return None
+    # IDs of one batch lie close together: the range lets the scan skip the rows of all other workbooks.
+    low, high = fresh.agg(F.min("file_id"), F.max("file_id")).first()
+    feeds = replace(feeds, sheet_rows=feeds.sheet_rows.where(F.col("file_id").between(low, high)))
     version = write_stage(ranked_sheet_rows(feeds, fresh), _part(table, "changes"))
     write_stage(fresh.select("file_id"), _part(table, "files"))
     return version
