@@ -95,6 +95,12 @@ def discard(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def numbered(docs: DataFrame, job: str) -> DataFrame:
-    """The rows of ``docs``, stored with a number of their own in ``_row``: ids may be null or repeat."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), fresh_dir(docs.sparkSession, job))
+def numbered(docs: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """The rows of ``docs``, stored with a number of their own, as ids may be null or repeat, and its column's name.
+
+    The name is one that ``docs`` does not have.
+    """
+    taken, name = {c.lower() for c in docs.columns}, "_row"
+    while name in taken:
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), fresh_dir(docs.sparkSession, job)), name

@@ -410,13 +410,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, one of each component, with all their columns.
+    """The rows of ``docs`` that stay, one of each component, with all their columns, whatever these are called.
 
     It is the row with the smallest id; null ids come last.
     """
-    rows = numbered(docs, "near-duplicate-rows")
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    placed = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row"))
-    stay = placed.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(stay, "_row", "left_semi").select(docs.columns)
+    rows, number = numbered(docs, "near-duplicate-rows")
+    found = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"))
+    ids = rows.select(F.col(number).alias("row"), F.col("doc_id").alias("id"))
+    placed = found.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row"))
+    stay = placed.groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias(number))
+    return rows.join(stay, number, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -121,8 +121,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``."""
     rows = docs.select("doc_id", F.length("text").alias("_chars"), text_digest(F.col("text")).alias("text_sha256"))
     joined = rows.join(owners(docs), "text_sha256")
-    # Rows that repeat an id within a group: the longest of them is the one that stays.
-    turn = Window.partitionBy("text_sha256", "doc_id").orderBy(F.desc_nulls_last("_chars"))
+    # Rows that repeat an id within a group: the longest of them is the one that stays.  As one key, text and id are
+    # dealt out anew; as two, the rows of a frequent text would all stay in the task where the join gathered them.
+    turn = Window.partitionBy(F.struct("text_sha256", "doc_id")).orderBy(F.desc_nulls_last("_chars"))
     return joined.select(
         "doc_id",
         "keep_id",
@@ -133,8 +134,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    kept = owners(docs).select(F.col("text_sha256").alias("_digest"), F.col("keep_id").alias("_keep"))
-    marked = docs.withColumn("_digest", text_digest(F.col("text")))
-    same = (marked["_digest"] == kept["_digest"]) & marked["doc_id"].eqNullSafe(kept["_keep"])
-    return marked.join(kept, same, "left_semi").dropDuplicates(["_digest", "doc_id"]).drop("_digest")
+    """The rows of ``docs`` that stay, with all their columns, whatever these are called."""
+    kept = owners(docs).select(F.col("text_sha256").alias("of"), "keep_id")
+    # All columns travel in one, so their names cannot clash with those used here.
+    rows = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+        text_digest(F.col("text")).alias("digest"),
+        F.col("doc_id").alias("id"),
+    )
+    same = (F.col("digest") == F.col("of")) & F.col("id").eqNullSafe(F.col("keep_id"))
+    turn = Window.partitionBy("digest", "id").orderBy(F.desc_nulls_last(F.length("row.text")))
+    stay = rows.join(kept, same, "left_semi").withColumn("turn", F.row_number().over(turn))
+    return stay.where("turn = 1").select("row.*")

@@ -251,6 +251,20 @@ def test_toxicity(spark, empty):
     assert toxicity.train(empty, labels, ["toxic"]) is None
 
 
+def test_pipeline_keeps_one_of_each_text(spark, scratch_dir):
+    """Made-up corpus of one source, so the mix takes everything once that the stages before it keep."""
+    rng = random.Random(5)
+    texts = {i: " ".join(f"{rng.choice('bdfgklmnprst')}{rng.choice('aeiou')}{rng.randrange(10**6)}" for _ in range(60)) for i in range(12)}
+    copies = {20: texts[3].replace(" ", "  "), 21: texts[4] + " once more", 22: texts[5].split(" ", 1)[1]}
+    dropped = {30: None, 31: "", 32: "12 34 - 56"}
+    rows = [(i, t, "en", "web") for i, t in (texts | copies | dropped).items()]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
+    got = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch_dir).collect()}
+    # Of exact copies the longer text stays, of near copies the smaller id.
+    assert sorted(got) == sorted(set(texts) - {3} | {20})
+    assert all(got[i].ids == _ids((texts | copies)[i]) for i in got)
+
+
 def test_languages_in_many_scripts(spark):
     """Made-up languages whose letters come from different scripts, three of them from the same one."""
     rng = random.Random(9)
@@ -276,6 +290,16 @@ def test_mixed_documents_keep_clashing_columns(spark):
     assert {i: sum(r.doc_id == i for r in rows) for i in taken} == taken and taken[0] == 3
 
 
+@pytest.mark.parametrize("drop", [trie_dedup.drop_duplicates, near_dup.drop_near_duplicates])
+def test_duplicate_stages_keep_clashing_columns(spark, drop):
+    """One row of each text stays; columns with the names of working columns stay as they are."""
+    names = ["_row", "_row_", "_digest", "digest", "of", "keep_id", "turn", "row", "component_id", "a.b"]
+    data = [(i, " ".join(f"word{i % 20}x{k}" for k in range(9)), *[i] * len(names)) for i in range(60)]
+    docs = spark.createDataFrame([*data, data[5]], "doc_id long, text string, " + ", ".join(f"`{n}` long" for n in names))
+    rows = drop(docs).collect()
+    assert rows[0].__fields__ == docs.columns and sorted(map(tuple, rows)) == data[:20]
+
+
 def test_backoff_scores_keep_ids(spark):
     docs = spark.createDataFrame([(-1, "a b"), (None, "a b"), (0, "c"), (None, None)], "doc_id long, text string")
     assert sorted(str(r.doc_id) for r in katz.score(docs, F.lit(True)).collect()) == ["-1", "0", "None", "None"]
