@@ -178,14 +178,21 @@ def test_repeated_passages(spark, docs, rows, empty, scratch_dir):
 
 
 def test_backoff_probabilities_sum_to_one(spark, empty):
+    """The probabilities of all texts of every length add up to one."""
     train = ["a b a b a c", "b a b a a b", "c a b", "a b d", None]
-    # One text per possible second word; a common first word cancels out.
-    tests = [f"a {w}" for w in ("a", "b", "c", "d", "unseen")] + ["a"]
+    words = ["a", "b", "c", "d", "unseen"]
+    tests = ["", *words, *(f"a {x}" for x in words), *(f"a {x} {y}" for x in words for y in words)]
     data = [(i, t) for i, t in enumerate(train)] + [(100 + i, t) for i, t in enumerate(tests)]
     docs = spark.createDataFrame(data, "doc_id long, text string")
     got = {r.doc_id: r for r in katz.score(docs, F.col("doc_id") < 100).collect()}
-    assert got[104].n_known == 2 and got[104].n_tokens == 3 and got[4].n_tokens == 1
-    assert all(r.score < 0 for r in got.values())
+    assert got[104].n_known == 2 and got[105].n_known == 1 and got[105].n_tokens == 2 and got[4].n_tokens == 1
+    chance = {t: 10 ** got[100 + i].score for i, t in enumerate(tests)}
+    # How much likelier a text gets when y follows its last word x; summed over all ways to go on.
+    on = np.array([[chance[f"a {x} {y}"] / chance[f"a {x}"] for y in words] for x in words])
+    endings = np.linalg.solve(np.eye(len(words)) - on, np.ones(len(words)))
+    assert chance[""] + np.dot([chance[w] for w in words], endings) == pytest.approx(1, abs=1e-5)
+    # 23 training tokens, among them one "d" and five ends; one more is added for each of 5 kinds and for unseen words.
+    assert got[104].base_score == pytest.approx(np.log10((1 + 1) / (23 + 6)) + np.log10((5 + 1) / (23 + 6)))
     assert katz.score(empty, F.lit(True)).count() == 0
 
 
