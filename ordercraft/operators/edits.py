@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+#: Groups of up to this many texts are compared pair by pair, larger ones through shortened forms.
+FEW = 256
+
 
 def fold_case(column: str) -> Column:
     """``column`` with A-Z in lower case and all other characters as they are."""
@@ -37,3 +40,17 @@ def within_one_edit(left: DataFrame, right: DataFrame, text: str, other: str, wi
     columns = [*within, *(c for c in left.columns if c not in within), *(c for c in right.columns if c not in within)]
     met = _signatures(left, text).join(_signatures(right, other), [*within, "_signature"])
     return met.where(F.levenshtein(text, other, 1) >= 0).select(*columns).distinct()
+
+
+def one_edit_apart(texts: DataFrame, text: str, other: str, group: str) -> DataFrame:
+    """All pairs of different texts of one group that are one edit apart, each in both orders.
+
+    ``texts`` holds ``group`` and ``text`` without repeated rows.  A shortened
+    form per character is many times the text itself, so only large groups,
+    where comparing all pairs would take longer, are matched by them.
+    """
+    sized = texts.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(group)))
+    few, many = (sized.where(kept).drop("_size") for kept in (F.col("_size") <= FEW, F.col("_size") > FEW))
+    pairs = few.join(few.withColumnRenamed(text, other), group).where(F.levenshtein(text, other, 1) == 1)
+    shortened = within_one_edit(many, many.withColumnRenamed(text, other), text, other, [group])
+    return pairs.select(group, text, other).unionByName(shortened.where(F.col(text) != F.col(other)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordercraft.functions.dates import day_of
 from ordercraft.functions.keys import strip_space
-from ordercraft.operators.edits import fold_case, within_one_edit
+from ordercraft.operators.edits import fold_case, one_edit_apart, within_one_edit
 
 
 def customer_key_suggestions(unmatched: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -20,6 +20,19 @@ def customer_key_suggestions(unmatched: DataFrame, lookup: DataFrame) -> DataFra
     )
 
 
+def _with_others_near(orders: DataFrame, days: int) -> DataFrame:
+    """The orders whose customer has another one at most ``days`` apart.
+
+    Days are cut into stretches, so a very large customer is spread over many
+    tasks.  An order near the edge of a stretch is looked at in both.
+    """
+    number, length = F.datediff("order_date", F.lit("1970-01-01")), 32 * (days + 1)
+    touched = F.sequence(*(F.floor((number + away) / length) for away in (-days, days)))
+    near = Window.partitionBy("customer", "stretch").orderBy(number).rangeBetween(-days, days)
+    counted = orders.withColumn("stretch", F.explode(touched)).withColumn("near", F.count(F.lit(1)).over(near))
+    return counted.where((F.col("near") > 1) & (F.col("stretch") == F.floor(number / length))).drop("stretch", "near")
+
+
 def probable_double_orders(surviving: DataFrame, days: int = 3) -> DataFrame:
     """Orders that probably repeat an earlier one of the same customer under another ID.
 
@@ -28,8 +41,9 @@ def probable_double_orders(surviving: DataFrame, days: int = 3) -> DataFrame:
     earlier one that it resembles most: equal name first, then fewest days,
     then smallest ID.
 
-    Names are compared once per customer and spelling.  Orders are never
-    paired: each stands under its own name and under the names close to it,
+    Most orders have no other of their customer within these days and are left
+    out first.  Names of the rest are compared once per customer and spelling.
+    Orders are never paired: each stands under its own name and under the names close to it,
     and running minima over these lists give the earlier order to name.
     """
     orders = surviving.select(
@@ -37,12 +51,12 @@ def probable_double_orders(surviving: DataFrame, days: int = 3) -> DataFrame:
         fold_case("customer_id").alias("customer"),
         strip_space(F.col("ship_name")).alias("name"),
         "order_date",
-        day_of("order_date").alias("day"),
-    ).where("order_id is not null and customer is not null and name != '' and order_date is not null")
-    names = orders.select("customer", "name").distinct()
-    close = within_one_edit(names, names.withColumnRenamed("name", "listed"), "name", "listed", ["customer"])
+    ).where("customer is not null and name != '' and order_date is not null")
+    # Asking for the order ID only now lets all later steps read the same shuffled orders.
+    orders = _with_others_near(orders, days).where("order_id is not null").withColumn("day", day_of("order_date"))
+    close = one_edit_apart(orders.select("customer", "name").distinct(), "name", "listed", "customer")
     listed = orders.withColumns({"listed": F.col("name"), "own": F.lit(True)}).unionByName(
-        orders.join(close.where("name != listed"), ["customer", "name"]).withColumn("own", F.lit(False))
+        orders.join(close, ["customer", "name"]).withColumn("own", F.lit(False))
     )
     own_id, other_id = F.when(F.col("own"), F.col("order_id")), F.when(~F.col("own"), F.col("order_id"))
     place = ["customer", "listed", "day"]

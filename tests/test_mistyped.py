@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordercraft import jobs
+from ordercraft.operators import edits, mistyped
 from ordercraft.operators.mistyped import customer_key_suggestions, probable_double_orders
 from ordercraft.plans import consolidate as C
 from ordercraft.sources.tables import load_feeds
@@ -56,6 +57,35 @@ def test_double_orders_equal_all_pairs(spark):
     assert {same for _, _, same in got.values()} == {True, False} and len(got) > 100
 
 
+def test_small_and_large_groups_of_names_are_matched_alike(spark, monkeypatch):
+    rng = random.Random(3)
+    # Made-up names: one group is larger than the number compared pair by pair.
+    groups = {"few": 9, "many": 60}
+    texts = {(g, "".join(rng.choices("abé", k=rng.randint(1, 5)))) for g, n in groups.items() for _ in range(n)}
+    monkeypatch.setattr(edits, "FEW", 12)
+    shortened, plain = [], edits.within_one_edit
+    monkeypatch.setattr(edits, "within_one_edit", lambda left, *rest: shortened.extend(left.collect()) or plain(left, *rest))
+    got = edits.one_edit_apart(spark.createDataFrame(sorted(texts), "g string, a string"), "a", "b", "g").collect()
+    assert sorted(map(tuple, got)) == sorted((g, a, b) for g, a in texts for h, b in texts if g == h and a != b and _near(a, b))
+    assert {g for g, _ in shortened} == {"many"}
+
+
+def test_only_names_of_orders_close_in_time_are_compared(spark, monkeypatch):
+    # Made-up orders: one customer orders every fourth day, the other twice around each new month.
+    start, compared = dt.datetime(2025, 1, 1), []
+    orders = [(f"a{i}", "K1", f"Dock {i}", start + dt.timedelta(days=4 * i)) for i in range(200)]
+    orders += [(f"b{i}{j}", "K2", f"Quai {i}", start + dt.timedelta(days=31 * i + 3 * j)) for i in range(40) for j in (0, 1)]
+
+    def one_edit_apart(texts, *columns):
+        compared.extend(texts.collect())
+        return edits.one_edit_apart(texts, *columns)
+
+    monkeypatch.setattr(mistyped, "one_edit_apart", one_edit_apart)
+    got = _check(spark.createDataFrame(orders, "order_id string, customer_id string, ship_name string, order_date timestamp_ntz"))
+    assert got == {f"b{i}1": (f"b{i}0", 3, True) for i in range(40)}
+    assert sorted(map(tuple, compared)) == sorted(("k2", f"Quai {i}") for i in range(40))
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_double_orders_of_stored_tables(spark, data_dir, folder):
     surviving = C.surviving_rows(load_feeds(spark, f"{data_dir}/{folder}"), ship_names=True)
