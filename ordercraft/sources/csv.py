@@ -16,6 +16,8 @@ STAGE_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # character and mapping it back keeps empty text apart from null.
 _EMPTY_MARK = "\u0001"
 EXPORT_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
+#: Fields may hold line breaks, so one task reads a whole file; this keeps files small.
+ROWS_PER_FILE = 250_000
 
 
 def csv_options(timestamp_format: str = STAGE_TIMESTAMP) -> dict[str, str]:
@@ -33,13 +35,14 @@ def csv_options(timestamp_format: str = STAGE_TIMESTAMP) -> dict[str, str]:
         "dateFormat": "yyyy-MM-dd",
         "multiLine": "true",
         "lineSep": "\n",
+        "maxRecordsPerFile": str(ROWS_PER_FILE),
     }
 
 
 def read_options(timestamp_format: str = STAGE_TIMESTAMP) -> dict[str, str]:
     opts = csv_options(timestamp_format)
     opts["emptyValue"] = _EMPTY_MARK
-    opts.pop("lineSep")
+    del opts["lineSep"], opts["maxRecordsPerFile"]
     return opts
 
 

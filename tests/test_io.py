@@ -9,6 +9,7 @@ from ordercraft.operators import reports as R
 from ordercraft.plans import publish as P
 from ordercraft.plans.clean import clean
 from ordercraft.plans.consolidate import consolidate
+from ordercraft.sources import csv
 from ordercraft.sources.csv import read_csv, write_csv
 from ordercraft.sources.stages import committed_versions, read_stage, write_stage
 from ordercraft.sources.tables import FINAL
@@ -34,6 +35,14 @@ def test_csv_stage_round_trip(spark, scratch_dir):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(AWKWARD, key=repr)
 
 
+def test_csv_files_stay_small_as_one_task_reads_each(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10, raising=False)
+    write_csv(spark.range(35).coalesce(1), f"{scratch_dir}/many")
+    back = spark.read.options(**csv.read_options()).csv(f"{scratch_dir}/many")
+    counts = back.groupBy(F.col("_metadata.file_path")).count().collect()
+    assert sorted(r["count"] for r in counts) == [5, 10, 10, 10]
+
+
 def test_csv_stage_job_round_trip(spark, scratch_dir):
     df = spark.createDataFrame(AWKWARD, FINAL)
     back = P.csv_stage_roundtrip(spark, df, f"{scratch_dir}/csv-stage")
