@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampNTZType
 
-from ordercraft.config import HEADER_ALIASES
+from ordercraft.config import HEADER_ALIASES, SOURCE_DB, SOURCE_PRIORITY
 from ordercraft.operators.dedupe import keep_first
 from ordercraft.plans.consolidate import (
     RANK_COLUMNS,
@@ -80,8 +80,19 @@ def ranked_sheet_rows(feeds: OrderFeeds, files: DataFrame, aliases: dict[str, st
 
 
 def merge_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Keep, per order ID, the better ranked of the stored and incoming rows."""
-    return keep_first(_stored(stored).unionByName(_stored(incoming)), ["order_id"], rank_order())
+    """Keep, per order ID, the better ranked of the stored and incoming rows.
+
+    Stored database rows, one per order ID, always win.  They pass through as
+    they are, and of them only the IDs are shuffled; all other rows are ranked.
+    """
+    stored, of_database = _stored(stored), F.col("_priority") == SOURCE_PRIORITY[SOURCE_DB]
+    others = keep_first(stored.where(~of_database).unionByName(_stored(incoming)), ["order_id"], rank_order())
+    return _with_new(stored.where(of_database), others, stored.where(of_database))
+
+
+def _with_new(winning: DataFrame, others: DataFrame, known: DataFrame) -> DataFrame:
+    """``winning`` and those of ``others`` whose order ID is not among the ``known`` ones."""
+    return winning.unionByName(others.join(known.select("order_id"), "order_id", "left_anti"))
 
 
 def _versions_after(spark: SparkSession, table: str, part: str, base_version: str) -> list[str]:
@@ -158,13 +169,14 @@ def build(spark: SparkSession, feeds: OrderFeeds, table: str, cutoff=None, with_
     A new base hides every earlier change set.
     """
     # order_history holds one row per order ID, so it needs no ranking of its own.
-    rows = _stored(add_names_to_winners(conform_history(feeds.history), feeds))
+    history = conform_history(feeds.history)
+    rows = _stored(add_names_to_winners(history, feeds))
     log = spark.createDataFrame([], FILE_LOG)
     if with_files:
         files = feeds.sheet_files
         if cutoff is not None:
             files = files.where(F.col("loaded_at") <= F.lit(str(cutoff)).cast("timestamp_ntz"))
-        rows, log = merge_rows(rows, ranked_sheet_rows(feeds, files)), files.select("file_id")
+        rows, log = _with_new(rows, ranked_sheet_rows(feeds, files), history), files.select("file_id")
     version = _write_base(spark, rows, table, committed_versions(spark, changes_path(table)))
     write_stage(log, _part(table, "files"))
     return version

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordercraft.plans import incremental as I
 from ordercraft.plans.consolidate import consolidate
 from ordercraft.sources.tables import load_feeds
+from tests.golden import golden_feeds
 
 
 def _sorted(df):
@@ -56,3 +57,14 @@ def test_changes_committed_during_a_compaction_are_read(spark, data_dir, scratch
     I.compact(spark, table)
     I.write_stage(I.ranked_sheet_rows(feeds, feeds.sheet_files), I.changes_path(table), path=late)
     assert _sorted(I.read_consolidated(spark, table)) == _sorted(consolidate(feeds))
+
+
+def test_stored_database_orders_are_not_ranked_again(spark, scratch_dir, monkeypatch):
+    feeds, table, ranked = golden_feeds(spark), f"{scratch_dir}/unranked", []
+    plain = I.keep_first
+    monkeypatch.setattr(I, "keep_first", lambda rows, *rest: ranked.extend(rows.select("source").collect()) or plain(rows, *rest))
+    I.build(spark, feeds, table, cutoff="1990-01-01")
+    I.upsert_files(spark, feeds, table, feeds.sheet_files)
+    got = I.read_consolidated(spark, table).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, consolidate(feeds).collect()), key=repr)
+    assert {r.source for r in ranked} == {"sheet"}
