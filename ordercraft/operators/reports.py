@@ -12,6 +12,7 @@ a per-task top-k followed by one small merge.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -493,18 +494,37 @@ def customer_retention_cohorts(final: DataFrame) -> DataFrame:
 VOLUME_LEVELS = ("month_end", "company_name", "employee_name", "status")
 
 
-def volume_totals(final: DataFrame) -> DataFrame:
+def volume_totals(final: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
     """Order counts for every selection of month, customer, employee and status.
 
     ``level`` names the columns that a row counts by, so a total is told apart
-    from a missing value.  Orders first collapse to one row per combination of
-    all four; only these rows are repeated for the sixteen levels.
+    from a missing value.  Orders first collapse to one row per month, customer
+    and employee, with both statuses side by side.  These rows already are the
+    finest level; they are repeated for the seven coarser ones, and each total
+    becomes rows per status only at the end.
     """
-    cells = final.groupBy(month_end("order_date").alias("month_end"), *VOLUME_LEVELS[1:]).agg(F.count(F.lit(1)).alias("n"))
-    counted_by = [F.when(F.grouping(c) == 0, F.lit(c)) for c in VOLUME_LEVELS]
-    totals = cells.cube(*VOLUME_LEVELS).agg(F.concat_ws(",", *counted_by).alias("level"), F.sum("n").alias("volume"))
-    # Without orders a cube still has its grand total; it counts nothing.
-    return totals.where(F.col("volume") > 0).select("level", *VOLUME_LEVELS, "volume")
+    names = VOLUME_LEVELS[:-1]
+    cells = final.groupBy(month_end("order_date").alias("month_end"), *names[1:]).agg(
+        _delivered(labels).alias("delivered"), F.count_if(F.col("status") == F.lit(labels.undelivered)).alias("undelivered")
+    )
+    coarser = [chosen for n in range(len(names)) for chosen in combinations(names, n)]
+    counted_by = [F.when(F.grouping(c) == 0, F.lit(c)) for c in names]
+    totals = cells.groupingSets(coarser, *names).agg(
+        F.concat_ws(",", *counted_by).alias("level"), *(F.sum(c).alias(c) for c in ("delivered", "undelivered"))
+    )
+    levels = totals.unionByName(cells.withColumn("level", F.lit(",".join(names))))
+    with_status = F.concat_ws(",", F.nullif("level", F.lit("")), F.lit("status"))
+
+    def total(level: Column, status: str | None, volume: Column) -> Column:
+        return F.struct(level.alias("level"), F.lit(status).cast("string").alias("status"), volume.alias("volume"))
+
+    rows = F.array(
+        total(F.col("level"), None, F.col("delivered") + F.col("undelivered")),
+        total(with_status, labels.delivered, F.col("delivered")),
+        total(with_status, labels.undelivered, F.col("undelivered")),
+    )
+    # Without orders there still is a grand total; it counts nothing.
+    return levels.select(*names, F.inline(rows)).where(F.col("volume") > 0).select("level", *VOLUME_LEVELS, "volume")
 
 
 def customer_order_bursts(final: DataFrame, gap_days: int = 7) -> DataFrame:

@@ -116,6 +116,14 @@ def test_delivery_times_and_waits(spark):
     assert [r[3] for r in curve] == pytest.approx([600 / 7, 600 / 7 * 3 / 5, 600 / 7 * 3 / 5 * 2 / 3])
 
 
+def test_totals_repeat_orders_only_for_coarser_levels(spark):
+    totals = reports.volume_totals(_final(spark, [("A", D(2025, 1, 3), None)]))
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    # Each line ends with the list of columns, after the lists of the levels.
+    repeated = [line.count("], [") for line in plan.splitlines() if "Expand" in line]
+    assert repeated == [7]
+
+
 def test_totals_tell_a_total_from_a_value(spark):
     totals = reports.volume_totals(_final(spark, [("A", D(2025, 1, 3), None), ("B", D(2025, 1, 9), D(2025, 1, 9))]))
     by_level = {}
