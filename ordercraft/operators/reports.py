@@ -247,16 +247,25 @@ def customer_activity_span(final: DataFrame) -> DataFrame:
     """Per customer key: order count, first and last day, active months, latest name.
 
     The name comes from the most recent order, ties by the smaller order ID;
-    the ranking key is (order time descending, order ID ascending).
+    the ranking key is (order time descending, order ID ascending).  Only the
+    orders at a customer's last order time are compared by it, since Spark sorts
+    all rows to find the first of several texts, but not to count or find dates.
     """
     keyed = final.where(F.col("customer_id").isNotNull())
-    recency = F.struct(-epoch_micros("order_date"), F.col("order_id"))
-    g = keyed.groupBy("customer_id").agg(
-        F.min_by("company_name", recency).alias("company_name"),
-        F.count(F.lit(1)).alias("orders"),
-        F.min("order_date").alias("_lo"),
-        F.max("order_date").alias("_hi"),
-        F.count_distinct(month_end("order_date")).alias("active_months"),
+    months = keyed.groupBy("customer_id", month_end("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi")
+    )
+    spans = months.groupBy("customer_id").agg(
+        F.sum("orders").alias("orders"),
+        F.min("_lo").alias("_lo"),
+        F.max("_hi").alias("order_date"),
+        F.count(F.lit(1)).alias("active_months"),
+    )
+    last = keyed.select("customer_id", "order_date", "order_id", "company_name").join(
+        spans.hint("shuffle_hash"), ["customer_id", "order_date"]
+    )
+    g = last.groupBy("customer_id", "orders", "_lo", F.col("order_date").alias("_hi"), "active_months").agg(
+        F.min_by("company_name", F.struct("order_id")).alias("company_name")
     )
     return g.select(
         "customer_id",

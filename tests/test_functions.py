@@ -5,6 +5,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ordercraft.functions import full_name, normalize_key, parse_timestamp, percent
 from ordercraft.operators.reports import customer_activity_span
+from ordercraft.sources.tables import FINAL
 
 
 def _one_col(spark, values, dtype=StringType()):
@@ -109,3 +110,9 @@ def test_latest_name_does_not_depend_on_summer_time(spark):
         assert customer_activity_span(orders).first().company_name == "Late"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_customer_spans_are_counted_without_sorting_all_orders(spark):
+    orders = spark.createDataFrame([], FINAL)
+    plan = customer_activity_span(orders)._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and not any("SortAggregate" in line and "count" in line for line in plan.splitlines())
