@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 _PREFIX = "v-"
 _MARKER = "_SUCCESS"
+#: Stages are written once and read a few times; Spark's default leaves them larger.
+STAGE_COMPRESSION = "zstd"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -69,6 +71,8 @@ def write_stage(
     """
     path = path or new_version_path(table)
     writer = df.write.format(fmt).mode("errorifexists")
+    if fmt == "parquet":
+        writer = writer.option("compression", STAGE_COMPRESSION)
     if options:
         writer = writer.options(**options)
     if partition_by:

@@ -11,7 +11,7 @@ from ordercraft.plans.clean import clean
 from ordercraft.plans.consolidate import consolidate
 from ordercraft.sources import csv
 from ordercraft.sources.csv import read_csv, write_csv
-from ordercraft.sources.stages import committed_versions, read_stage, write_stage
+from ordercraft.sources.stages import committed_versions, read_stage, stored_bytes, write_stage
 from ordercraft.sources.tables import FINAL
 from tests.golden import golden_feeds
 
@@ -43,6 +43,14 @@ def test_csv_files_stay_small_as_one_task_reads_each(spark, scratch_dir, monkeyp
     assert sorted(r["count"] for r in counts) == [5, 10, 10, 10]
 
 
+def test_stages_take_less_space_than_plain_parquet(spark, scratch_dir):
+    df = spark.range(0, 200_000, 1, 1).select((F.col("id") * 7919 % 100_003).cast("string").alias("order_id"))
+    df.write.parquet(f"{scratch_dir}/plain")
+    stage = write_stage(df, f"{scratch_dir}/stage")
+    assert stored_bytes(spark, stage) < 0.9 * stored_bytes(spark, f"{scratch_dir}/plain")
+    assert read_stage(spark, f"{scratch_dir}/stage").exceptAll(df).isEmpty()
+
+
 def test_csv_stage_job_round_trip(spark, scratch_dir):
     df = spark.createDataFrame(AWKWARD, FINAL)
     back = P.csv_stage_roundtrip(spark, df, f"{scratch_dir}/csv-stage")
