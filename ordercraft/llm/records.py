@@ -99,8 +99,8 @@ def write_records(docs: DataFrame, vocabulary: str, folder: str, end_id: int) ->
         store.create_dir(os.path.dirname(name), recursive=True)
         with store.open_output_stream(name) as data, store.open_output_stream(name[:-4] + ".idx") as offsets:
             for batch in parts:
-                for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                    record = frame(payload := cache.text(text.as_py()) + end)
+                for doc_id, ids in zip(batch.column(0), cache.texts(batch.column(1)), strict=True):
+                    record = frame(payload := ids + end)
                     data.write(record)
                     offsets.write(struct.pack("<qq", -1 if (i := doc_id.as_py()) is None else i, at))
                     at, n_docs, n_tokens = at + len(record), n_docs + 1, n_tokens + len(payload) // 2

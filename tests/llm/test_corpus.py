@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -312,6 +313,32 @@ def test_backoff_scores_keep_ids(spark):
     assert sorted(str(r.doc_id) for r in katz.score(docs, F.lit(True)).collect()) == ["-1", "0", "None", "None"]
 
 
+def test_texts_share_calls_of_the_library(monkeypatch):
+    """New words of many texts are encoded together; odd letters, signs and spaces (made up) give the library's ids."""
+    with open(VOCABULARY, encoding="utf-8") as f:
+        words = encoding.word_ids.__wrapped__(f.read(), "<u4")
+    calls = []
+
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(words, "tokenizer", Counted(words.tokenizer))
+    monkeypatch.setattr(words, "normal", Counted(words.normal))
+    signs = ["İ***", "é,", "H\u0331!", "ΣΑΣ.", "don't", "x'S", "<|endoftext|>.", "a\x0bb\x1cc\xa0d", "日本!", "0.5%", "-" * 90]
+    texts = [f"{chr(97 + i % 26)}{chr(97 + i // 26)}q {signs[i % 11]}\r\nThe, \tÉt{'é' * (i % 7)}" for i in range(400)]
+    texts += [None, "", " \n"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in words.texts(pa.array(texts))]
+    assert got == [_ids(t) for t in texts]
+    assert len(calls) < 10 and sum(calls) < 40
+    monkeypatch.setattr(encoding, "GROUP_BYTES", 100)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.texts(pa.array(texts))] == got
+
+
 def test_word_caches_stay_small(monkeypatch):
     """Caches forget old words when they turn over, and texts without spaces leave nothing behind."""
     with open(VOCABULARY, encoding="utf-8") as f:
